@@ -9,14 +9,20 @@ run against a long-lived store instead, as a scheduled deployment would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stakelens import schemas
+from stakelens.operators.joins import network_prefixes
+from stakelens.operators.incremental import high_water_mark, index_batches
 from stakelens.operators.keys import has_rows
 from stakelens.operators.staking import distinct_validators
+from stakelens.plans import analytics, ingest, network
 from stakelens.plans import dashboards as dash
 from stakelens.session import job_as_of, use_utc
-from stakelens.sources import remote
+from stakelens.sources import feeds, remote
+from stakelens.sources import pages as page_src
+from stakelens.sources import peers as peer_src
 from stakelens.sources.store import TableStore
 
 
@@ -189,3 +195,420 @@ def staking_totals(spark: SparkSession, source_dir: str, store: TableStore | Non
     run.store.overwrite("dn_total_validators", totals.select("num_validators"))
     run.store.overwrite("dn_total_depositors", totals.select("total_depositors"))
     return totals
+
+
+# Ingestion loads ------------------------------------------------------------------
+
+
+def _peer_cursor(run: JobRun):
+    return high_water_mark(run.table("peers"), "nw_last_updated", None) or ingest.EMPTY_PEER_CURSOR
+
+
+def _report_counts(run: JobRun, job: str, observation: Observation, extra: dict | None = None) -> None:
+    metrics = dict(observation.get) if observation is not None else {}
+    metrics.update(extra or {})
+    run.store.report(job, metrics)
+
+
+def ingest_peers(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Upsert newly crawled documents into ``peers`` (newest per node wins), as a new version."""
+    run = JobRun(spark, source_dir, store)
+    cursor = _peer_cursor(run)
+    docs = run.table("peer_docs")
+    read = Observation("peer_docs_read")
+    candidates = ingest.peer_candidates(docs.observe(read, F.count(F.lit(1)).alias("rows_read")), cursor, run.as_of)
+    candidates = run.store.overwrite("peer_candidates", candidates)
+    merged = run.store.overwrite("peers", ingest.merge_peers(run.table("peers"), candidates))
+    _report_counts(run, "ingest_peers", read, {"rows_changed": candidates.count(), "cursor": cursor})
+    return merged
+
+
+def ingest_peers_delta(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace ``peers`` with only the nodes changed since the cursor."""
+    run = JobRun(spark, source_dir, store)
+    cursor = _peer_cursor(run)
+    candidates = ingest.peer_candidates(run.table("peer_docs"), cursor, run.as_of).drop("_doc_updated")
+    return run.store.overwrite("peers", candidates.select(*schemas.PEERS.fieldNames()))
+
+
+def ingest_peers_snapshot(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild ``peers`` from the newest connectable document of every node."""
+    run = JobRun(spark, source_dir, store)
+    candidates = ingest.peer_candidates(run.table("peer_docs"), None, run.as_of).drop("_doc_updated")
+    return run.store.overwrite("peers", candidates.select(*schemas.PEERS.fieldNames()))
+
+
+def decode_peer_documents(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Connectable crawler documents as peer rows, no cursor, no merge."""
+    run = JobRun(spark, source_dir, store)
+    return peer_src.decode_documents(run.table("peer_docs"), run.as_of)
+
+
+def _quarantine_pages(run: JobRun, pages: DataFrame, feed: str) -> None:
+    bad = feeds.bad_pages(pages.where(F.col("feed") == feed))
+    run.store.append("quarantine_feed_pages", bad.withColumn("quarantined_at", F.lit(run.as_of).cast("timestamp")))
+
+
+def ingest_blocks(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Append new block predictions above the stored slot cursor; quarantine bad pages and keyless elements."""
+    run = JobRun(spark, source_dir, store)
+    cursor = high_water_mark(run.table("block_guesses"), "slot", ingest.EMPTY_SLOT_CURSOR)
+    pages = run.table("feed_pages").where(F.col("feed") == feeds.BLOCKS_FEED)
+    _quarantine_pages(run, pages, feeds.BLOCKS_FEED)
+    elements = ingest.block_elements(pages)
+    run.store.append("quarantine_block_elements", ingest.elements_without_keys(elements))
+    return run.store.append("block_guesses", ingest.new_blocks(elements, cursor, run.as_of))
+
+
+def _ingest_validator_feed(run: JobRun, feed: str, target: str) -> DataFrame:
+    cursor = high_water_mark(run.table(target), "validatorindex", ingest.EMPTY_INDEX_CURSOR)
+    pages = run.table("feed_pages").where(F.col("feed") == feed)
+    _quarantine_pages(run, pages, feed)
+    records = feeds.decode_validator_feed(pages, feed)
+    return run.store.append(target, ingest.new_validator_rows(records, feed, cursor))
+
+
+def ingest_validator_info(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Append validator records above the stored index cursor."""
+    run = JobRun(spark, source_dir, store)
+    return _ingest_validator_feed(run, feeds.VALIDATOR_INFO_FEED, "validator_records")
+
+
+def ingest_validator_performance(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    """Append validator performance records above the stored index cursor."""
+    run = JobRun(spark, source_dir, store)
+    return _ingest_validator_feed(run, feeds.VALIDATOR_PERFORMANCE_FEED, "validator_returns")
+
+
+def _deposit_table(run: JobRun) -> DataFrame:
+    """The normalized deposit table, backfilled from the legacy rows on first use."""
+    if run.store.version("dn_validators") == 0:
+        run.store.overwrite("dn_validators", dash.normalize_deposits(run.table("deposits")))
+    return run.table("dn_validators")
+
+
+def ingest_new_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Append completed deposit-query records above the stored block cursor to ``dn_validators``."""
+    run = JobRun(spark, source_dir, store)
+    cursor = high_water_mark(_deposit_table(run), "block_number", ingest.EMPTY_BLOCK_NUMBER_CURSOR)
+    new = ingest.new_deposits(run.table("remote_results"), cursor)
+    return run.store.append("dn_validators", new)
+
+
+def ingest_deposit_datasets(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Route every remote dataset to its table: deposits append, the rest replace.
+
+    Returns one row per dataset: ``query_id, target, mode, rows_written``.
+    """
+    run = JobRun(spark, source_dir, store)
+    results = run.table("remote_results")
+    builders = {
+        remote.WEEKLY_VALIDATOR_SIGNUPS: remote.weekly_validator_signups,
+        remote.WEEKLY_DEPOSITOR_SIGNUPS: remote.weekly_depositor_signups,
+        remote.DEPOSITOR_TOTALS: remote.depositor_totals,
+        remote.TOTAL_VALIDATORS: lambda r: remote.latest_rows(r, remote.TOTAL_VALIDATORS).select("num_validators"),
+        remote.TOTAL_DEPOSITORS: lambda r: remote.latest_rows(r, remote.TOTAL_DEPOSITORS).select("total_depositors"),
+    }
+    summary = []
+    for query_id, target, mode in remote.DATASETS:
+        if mode == "append":
+            cursor = high_water_mark(_deposit_table(run), "block_number", ingest.EMPTY_BLOCK_NUMBER_CURSOR)
+            written = run.store.append(target, ingest.new_deposits(results, cursor))
+        else:
+            written = run.store.overwrite(target, builders[query_id](results))
+        summary.append((query_id, target, mode, written.count()))
+    return spark.createDataFrame(summary, "query_id bigint, target string, mode string, rows_written bigint")
+
+
+def unmapped_ips(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Peer IPs never looked up for an execution client."""
+    run = JobRun(spark, source_dir, store)
+    return ingest.unmapped_ips(run.table("peers"), run.table("ip_clients"))
+
+
+def lookup_batch(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The next 150 unmapped IPs in byte order."""
+    run = JobRun(spark, source_dir, store)
+    return ingest.lookup_batch(ingest.unmapped_ips(run.table("peers"), run.table("ip_clients")))
+
+
+def map_execution_clients(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Resolve every unmapped IP from its latest landed page and append to ``ip_clients``."""
+    run = JobRun(spark, source_dir, store)
+    worklist = run.store.overwrite("lookup_worklist", ingest.unmapped_ips(run.table("peers"), run.table("ip_clients")))
+    resolved = ingest.resolve_clients(worklist, run.table("node_pages"), run.as_of)
+    appended = run.store.append("ip_clients", resolved)
+    stats = appended.agg(
+        F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("client_name") != "", F.lit(1))).alias("hits")
+    ).first()
+    run.store.report("map_execution_clients", stats.asDict())
+    return appended
+
+
+def page_client_fields(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Client id and name fields of every landed node page."""
+    run = JobRun(spark, source_dir, store)
+    return page_src.page_fields(run.table("node_pages"))
+
+
+# Hosting enrichment -------------------------------------------------------------
+
+
+def _prefixes(run: JobRun) -> DataFrame:
+    """Parsed networks, written once per run and reused by every lookup."""
+    return run.store.overwrite("asn_prefixes", network_prefixes(run.table("asn_ranges")))
+
+
+def _ip_asn(run: JobRun) -> DataFrame:
+    return network.enrich_asn(run.table("peers"), _prefixes(run))
+
+
+def enrich_asn(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace ``nodewatch_geo_info`` with one ASN row per distinct peer IP."""
+    run = JobRun(spark, source_dir, store)
+    written = run.store.overwrite("nodewatch_geo_info", _ip_asn(run))
+    run.store.report("enrich_asn", {"rows_written": written.count()})
+    return written
+
+
+def consensus_hosting_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Peers per consensus client and hosting provider, as ``ui_consensus_hosting_info``."""
+    run = JobRun(spark, source_dir, store)
+    ip_asn = run.store.overwrite("nodewatch_geo_info", _ip_asn(run))
+    result = dash.consensus_hosting_counts(run.table("peers"), ip_asn)
+    return run.store.overwrite("ui_consensus_hosting_info", result)
+
+
+def provider_share(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Share of peers per hosting provider."""
+    run = JobRun(spark, source_dir, store)
+    return network.provider_share(run.table("peers"), _ip_asn(run))
+
+
+def peer_network_match(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Most specific network of each stored peer."""
+    run = JobRun(spark, source_dir, store)
+    return network.peer_network_match(run.table("peers"), _prefixes(run))
+
+
+def parse_asn_ranges(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Networks parsed into family, prefix length and address bounds."""
+    run = JobRun(spark, source_dir, store)
+    return network.parse_asn_ranges(run.table("asn_ranges"))
+
+
+def hosting_provider_names(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Provider label of every organization in the network table."""
+    run = JobRun(spark, source_dir, store)
+    return network.hosting_provider_names(run.table("asn_ranges"))
+
+
+# Feeds and cursors ---------------------------------------------------------------
+
+
+def decode_block_feed(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return feeds.decode_block_feed(run.table("feed_pages"))
+
+
+def decode_validator_info_feed(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return feeds.decode_validator_feed(run.table("feed_pages"), feeds.VALIDATOR_INFO_FEED)
+
+
+def decode_validator_performance_feed(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return feeds.decode_validator_feed(run.table("feed_pages"), feeds.VALIDATOR_PERFORMANCE_FEED)
+
+
+def decode_query_results(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return remote.result_fields(run.table("remote_results"))
+
+
+def bad_feed_pages(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Landed feed pages that cannot load, written to ``quarantine_feed_pages``."""
+    run = JobRun(spark, source_dir, store)
+    bad = feeds.bad_pages(run.table("feed_pages"))
+    return run.store.overwrite("quarantine_feed_pages", bad)
+
+
+def block_key_violations(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.block_key_violations(run.table("block_guesses"), feeds.decode_block_feed(run.table("feed_pages")))
+
+
+def feed_cursors(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The load cursor of each incrementally loaded table, in one scan per table."""
+    run = JobRun(spark, source_dir, store)
+
+    def cursor(table: str, value, seed: int) -> DataFrame:
+        return run.table(table).agg(
+            F.lit(table).alias("target"), F.coalesce(F.max(value).cast("long"), F.lit(seed).cast("long")).alias("cursor_value")
+        )
+
+    parts = [
+        cursor("block_guesses", F.col("slot"), ingest.EMPTY_SLOT_CURSOR),
+        cursor("validator_records", F.col("validatorindex"), ingest.EMPTY_INDEX_CURSOR),
+        cursor("validator_returns", F.col("validatorindex"), ingest.EMPTY_INDEX_CURSOR),
+        cursor("deposits", F.col("block_number"), ingest.EMPTY_BLOCK_NUMBER_CURSOR),
+        cursor("peers", F.unix_seconds("nw_last_updated"), 0),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def validator_index_batches(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Next 40 request batches of 100 indexes for both validator feeds."""
+    run = JobRun(spark, source_dir, store)
+    parts = []
+    for target in ("validator_records", "validator_returns"):
+        start = high_water_mark(run.table(target), "validatorindex", ingest.EMPTY_INDEX_CURSOR) + 1
+        parts.append(index_batches(spark, start).select(F.lit(target).alias("target"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
+def validator_index_gaps(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.validator_index_gaps(run.table("validator_records"), "validator_records").unionByName(
+        analytics.validator_index_gaps(run.table("validator_returns"), "validator_returns")
+    )
+
+
+# Analytics ------------------------------------------------------------------------
+
+
+def daily_proposals_by_client(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return dash.daily_proposals_by_client(run.table("block_guesses"))
+
+
+def lookup_hit_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.lookup_hit_counts(run.table("ip_clients"))
+
+
+def current_ip_clients(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.current_ip_clients(run.table("ip_clients"))
+
+
+def entity_deposit_flow(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    cut = dash.one_month_before(run.as_of)
+    return analytics.entity_deposit_flow(run.table("deposits"), run.table("depositor_labels"), cut)
+
+
+def depositor_totals_from_deposits(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.depositor_totals_from_deposits(run.table("deposits"), run.as_of)
+
+
+def weekly_signups_from_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.weekly_signups_from_deposits(run.table("deposits"))
+
+
+def staking_totals_from_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.staking_totals_from_deposits(run.table("deposits"))
+
+
+def client_migrations(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.client_migrations(run.table("block_guesses"))
+
+
+def client_return_summary(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    returns = dash.validator_client_returns(run.latest_client(), run.table("validator_returns"), run.as_of)
+    return analytics.client_return_summary(returns)
+
+
+def entity_return_summary(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    returns = dash.depositor_returns(
+        run.table("deposits"),
+        run.table("depositor_labels"),
+        distinct_validators(run.table("validator_records")),
+        run.table("validator_returns"),
+        run.as_of,
+    )
+    return analytics.entity_return_summary(returns)
+
+
+def entity_validator_status(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.entity_validator_status(
+        run.table("deposits"), run.table("depositor_labels"), run.table("validator_records")
+    )
+
+
+def entity_balances(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.entity_balances(run.table("deposits"), run.table("depositor_labels"), run.table("validator_records"))
+
+
+def entity_proposals_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.entity_proposals_by_month(
+        run.table("block_guesses"), run.table("validator_records"), run.table("deposits"), run.table("depositor_labels")
+    )
+
+
+def peer_client_versions(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.peer_client_versions(run.table("peers"))
+
+
+def peer_country_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.peer_country_counts(run.table("peers"))
+
+
+def shared_ip_peers(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.shared_ip_peers(run.table("peers"))
+
+
+def departed_peers(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.departed_peers(run.table("peers"), run.table("peer_docs"))
+
+
+def top_depositors(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.top_depositors(run.table("deposits"))
+
+
+def approx_proposers_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.approx_proposers_by_month(run.table("block_guesses"))
+
+
+def approx_depositor_validators(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.approx_depositor_validators(run.table("deposits"))
+
+
+def label_conflicts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.label_conflicts(run.table("depositor_labels"))
+
+
+def deposits_without_validator(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.deposits_without_validator(run.table("deposits"), run.table("validator_records"))
+
+
+def activation_delay_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    run = JobRun(spark, source_dir, store)
+    return analytics.activation_delay_by_month(run.table("deposits"), run.table("validator_records"))
