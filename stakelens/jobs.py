@@ -24,6 +24,7 @@ from stakelens.sources import feeds, remote
 from stakelens.sources import pages as page_src
 from stakelens.sources import peers as peer_src
 from stakelens.sources.store import TableStore
+from stakelens.streaming import loads as streams
 
 
 class JobRun:
@@ -612,3 +613,106 @@ def deposits_without_validator(spark: SparkSession, source_dir: str, store: Tabl
 def activation_delay_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     run = JobRun(spark, source_dir, store)
     return analytics.activation_delay_by_month(run.table("deposits"), run.table("validator_records"))
+
+
+# Streams ------------------------------------------------------------------------
+#
+# Each stream job reads the landed table files of ``source_dir`` with the file
+# source (pass ``landing_dir`` and ``pattern`` to watch another folder), runs
+# until everything landed so far is merged, and returns what it added.
+
+
+def _landing(source_dir: str, landing_dir: str | None, pattern: str | None, table: str) -> tuple[str, str]:
+    return (landing_dir or source_dir, pattern or f"{table}.parquet")
+
+
+def stream_blocks(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None,
+    landing_dir: str | None = None, pattern: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append block predictions from arriving feed pages, exactly once across restarts."""
+    run = JobRun(spark, source_dir, store)
+    start = run.store.version("block_guesses") if run.store.version("_stream_blocks_state") == 0 else None
+    folder, glob = _landing(source_dir, landing_dir, pattern, "feed_pages")
+    streams.stream_blocks(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
+    return run.store.appended_since("block_guesses", start if start is not None else 0, schemas.BLOCKS)
+
+
+def stream_proposals_by_month(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None,
+    landing_dir: str | None = None, pattern: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep ``ui_proposals_by_client`` current while block-feed pages arrive."""
+    run = JobRun(spark, source_dir, store)
+    folder, glob = _landing(source_dir, landing_dir, pattern, "feed_pages")
+    streams.stream_blocks(
+        spark, run.store, folder, glob, run.as_of, max_files_per_trigger, keep_dashboard=True, name="blocks_dashboard"
+    )
+    return run.table("ui_proposals_by_client")
+
+
+def _stream_validators(run: JobRun, source_dir, landing_dir, pattern, max_files, feed, target, schema) -> DataFrame:
+    start = run.store.version(target) if run.store.version(f"_stream_{target}_feed_state") == 0 else 0
+    folder, glob = _landing(source_dir, landing_dir, pattern, "feed_pages")
+    streams.stream_validator_feed(run.spark, run.store, folder, glob, feed, target, max_files)
+    return run.store.appended_since(target, start, schema)
+
+
+def stream_validator_info(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None,
+    landing_dir: str | None = None, pattern: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append validator records from arriving pages, exactly once across restarts."""
+    run = JobRun(spark, source_dir, store)
+    return _stream_validators(
+        run, source_dir, landing_dir, pattern, max_files_per_trigger,
+        feeds.VALIDATOR_INFO_FEED, "validator_records", schemas.VALIDATOR_RECORDS,
+    )
+
+
+def stream_validator_performance(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None,
+    landing_dir: str | None = None, pattern: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append performance records from arriving pages, exactly once across restarts."""
+    run = JobRun(spark, source_dir, store)
+    return _stream_validators(
+        run, source_dir, landing_dir, pattern, max_files_per_trigger,
+        feeds.VALIDATOR_PERFORMANCE_FEED, "validator_returns", schemas.VALIDATOR_RETURNS,
+    )
+
+
+def stream_new_deposits(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None,
+    landing_dir: str | None = None, pattern: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append deposit records of arriving completed executions, each once."""
+    run = JobRun(spark, source_dir, store)
+    _deposit_table(run)
+    start = run.store.version("dn_validators") if run.store.version("_stream_new_deposits_state") == 0 else 0
+    folder, glob = _landing(source_dir, landing_dir, pattern, "remote_results")
+    streams.stream_new_deposits(spark, run.store, folder, glob, max_files_per_trigger)
+    return run.store.appended_since("dn_validators", start, schemas.NORMALIZED_DEPOSITS)
+
+
+def stream_peer_docs(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None,
+    landing_dir: str | None = None, pattern: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Upsert arriving crawler documents into ``peers``; returns the peer table."""
+    run = JobRun(spark, source_dir, store)
+    folder, glob = _landing(source_dir, landing_dir, pattern, "peer_docs")
+    streams.stream_peer_docs(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
+    return run.table("peers").select(*schemas.PEERS.fieldNames())
+
+
+def stream_node_pages(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None,
+    landing_dir: str | None = None, pattern: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Resolve execution clients from arriving node pages, one lookup per worklist IP."""
+    run = JobRun(spark, source_dir, store)
+    start = run.store.version("ip_clients") if run.store.version("_stream_node_pages_worklist") == 0 else 0
+    folder, glob = _landing(source_dir, landing_dir, pattern, "node_pages")
+    streams.stream_node_pages(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
+    return run.store.appended_since("ip_clients", start, schemas.IP_CLIENTS)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -37,6 +38,7 @@ _LOG = StructType(
         StructField("folder", StringType(), False),
         StructField("schema_json", StringType(), False),
         StructField("written_at", TimestampType(), False),
+        StructField("tag", StringType(), True),
     ]
 )
 
@@ -114,23 +116,47 @@ class TableStore:
                 result = result.unionByName(self._read_version(entry).select(schema.fieldNames()))
         return result
 
-    def _commit(self, name: str, df: DataFrame, kind: str) -> DataFrame:
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether a commit with ``tag`` exists (streams tag commits with their batch id)."""
+        return any(e.tag == tag for e in self._log(name))
+
+    def tagged(self, name: str, tag: str) -> DataFrame | None:
+        """The rows of the commit carrying ``tag``, if any."""
+        for entry in self._log(name):
+            if entry.tag == tag:
+                return self._read_version(entry)
+        return None
+
+    def _commit(self, name: str, df: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         version = self.version(name) + 1
-        folder = f"{self.folder(name)}/v{version:06d}"
+        # A unique folder per attempt: an attempt that died before its log row
+        # leaves an unreferenced folder behind and never blocks the next one.
+        folder = f"{self.folder(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
-        entry = (version, kind, folder, df.schema.json(), _dt.datetime.now(_dt.timezone.utc))
+        entry = (version, kind, folder, df.schema.json(), _dt.datetime.now(_dt.timezone.utc), tag)
         self.spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("append").parquet(
             self.folder(name) + "/_log"
         )
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
+    def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace ``name`` with ``df``; returns the rows as written."""
-        return self._commit(name, df, SNAPSHOT)
+        return self._commit(name, df, SNAPSHOT, tag)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows of ``df`` to ``name``; returns the appended rows."""
-        return self._commit(name, df, APPEND)
+        return self._commit(name, df, APPEND, tag)
+
+    def stream_checkpoint(self, stream: str) -> str:
+        """Checkpoint folder of a stream writing into this store.
+
+        Under the cluster's ``spark.checkpoint.dir`` when it is set, else
+        beside the tables.
+        """
+        shared = self.spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if shared:
+            return f"{shared.rstrip('/')}/stakelens/{self.root.rsplit('/', 1)[-1]}/{stream}"
+        return f"{self.root}/_streams/{stream}"
 
     def report(self, job: str, metrics: dict[str, object]) -> None:
         """Record load metrics of a job run in the ``load_reports`` table."""
