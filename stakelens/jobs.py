@@ -716,3 +716,108 @@ def stream_node_pages(
     folder, glob = _landing(source_dir, landing_dir, pattern, "node_pages")
     streams.stream_node_pages(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
     return run.store.appended_since("ip_clients", start, schemas.IP_CLIENTS)
+
+
+# Whole refreshes -------------------------------------------------------------------
+
+
+def _dataset(run: JobRun, table: str, build) -> DataFrame:
+    """A remote dataset's stored table, or its decode from the landed results."""
+    if run.store.version(table) > 0:
+        return run.table(table)
+    return run.store.overwrite(table, build(run.table("remote_results")))
+
+
+def _summary(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
+    rows = [(name, df.count()) for name, df in written.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+
+
+def refresh_all(run: JobRun) -> dict[str, DataFrame]:
+    """Rebuild the thirteen derived tables in dependency order on ``run.store``.
+
+    Shared inputs are written once and read back: the normalized deposits,
+    the deduplicated validators, the latest client per validator and the IP
+    to ASN table each feed several dashboards.
+    """
+    store, as_of = run.store, run.as_of
+    out: dict[str, DataFrame] = {}
+    out["dn_validators"] = _deposit_table(run)
+    records = run.table("validator_records")
+    violations = store.overwrite("validator_key_violations", dash.validator_key_violations(records))
+    distinct = dash.dedup_validator_info(records)
+    if has_rows(violations):
+        validators = store.overwrite("validators_distinct", distinct)
+    else:
+        validators = out["bc_validator_info"] = store.overwrite("bc_validator_info", distinct)
+    blocks = run.table("block_guesses")
+    out["blockprint_client"] = store.overwrite("blockprint_client", dash.latest_block_client(blocks))
+    latest = dash.validator_latest_client(blocks)
+    if has_rows(dash.latest_client_violations(latest)):
+        latest = store.overwrite("bp_client_violations_rows", latest)
+    else:
+        latest = out["bp_client"] = store.overwrite("bp_client", latest)
+    peers = run.table("peers")
+    out["ui_client_info"] = store.overwrite("ui_client_info", dash.client_pair_counts(peers, run.table("ip_clients")))
+    ip_asn = out["nodewatch_geo_info"] = store.overwrite("nodewatch_geo_info", _ip_asn(run))
+    out["ui_consensus_hosting_info"] = store.overwrite(
+        "ui_consensus_hosting_info", dash.consensus_hosting_counts(peers, ip_asn)
+    )
+    out["ui_validator_first_proposals"] = store.overwrite(
+        "ui_validator_first_proposals", dash.first_proposals_by_month(blocks, as_of)
+    )
+    out["ui_proposals_by_client"] = store.overwrite("ui_proposals_by_client", dash.proposals_by_month(blocks, as_of))
+    returns = run.table("validator_returns")
+    out["ui_client_performance"] = store.overwrite(
+        "ui_client_performance", dash.validator_client_returns(latest, returns, as_of)
+    )
+    labels = run.table("depositor_labels")
+    totals = _dataset(run, "dn_depositor_info", remote.depositor_totals)
+    out["ui_depositor_staking"] = store.overwrite("ui_depositor_staking", dash.depositor_staking(totals, labels))
+    deposits = out["dn_validators"]
+    out["ui_depositor_performance"] = store.overwrite(
+        "ui_depositor_performance", dash.depositor_returns(deposits, labels, validators, returns, as_of)
+    )
+    weekly_validators = _dataset(run, "dn_validators_signup_weekly", remote.weekly_validator_signups)
+    weekly_depositors = _dataset(run, "dn_depositors_signup_weekly", remote.weekly_depositor_signups)
+    num_validators = _dataset(
+        run, "dn_total_validators",
+        lambda r: remote.latest_rows(r, remote.TOTAL_VALIDATORS).where("row_pos = 0").select("num_validators"),
+    )
+    num_depositors = _dataset(
+        run, "dn_total_depositors",
+        lambda r: remote.latest_rows(r, remote.TOTAL_DEPOSITORS).where("row_pos = 0").select("total_depositors"),
+    )
+    # Both totals tables hold at most one row.
+    totals_row = num_validators.limit(1).crossJoin(num_depositors.limit(1))
+    out["ui_staking_overview"] = store.overwrite(
+        "ui_staking_overview", dash.staking_overview(weekly_validators, weekly_depositors, totals_row, as_of)
+    )
+    out["ui_staking_client_distribution"] = store.overwrite(
+        "ui_staking_client_distribution",
+        dash.staking_client_distribution(deposits, labels, validators, latest, as_of),
+    )
+    return out
+
+
+def refresh_dashboards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild every derived and dashboard table; returns rows written per table."""
+    run = JobRun(spark, source_dir, store)
+    return _summary(spark, refresh_all(run))
+
+
+def payloads_to_dashboards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Run every ingestion load over the landed payloads, then refresh all dashboards."""
+    run = JobRun(spark, source_dir, store)
+    loads = {
+        "peers": ingest_peers(spark, source_dir, run.store),
+        "ip_clients (appended)": map_execution_clients(spark, source_dir, run.store),
+        "block_guesses (appended)": ingest_blocks(spark, source_dir, run.store),
+        "validator_records (appended)": ingest_validator_info(spark, source_dir, run.store),
+        "validator_returns (appended)": ingest_validator_performance(spark, source_dir, run.store),
+    }
+    datasets = ingest_deposit_datasets(spark, source_dir, run.store)
+    summary = _summary(spark, {**loads, **refresh_all(run)})
+    return summary.unionByName(
+        datasets.select(F.concat(F.col("target"), F.lit(" ("), F.col("mode"), F.lit(")")).alias("table_name"), "rows_written")
+    )

@@ -18,7 +18,7 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import (
     IntegerType,
     StringType,
@@ -49,10 +49,15 @@ APPEND = "append"
 class TableStore:
     """Tables of one deployment, optionally seeded from stored tables."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
+        # Commit logs read or written through this instance. A store has one
+        # writer at a time, so the cache stays current; ``fresh`` says the
+        # root is new and holds no tables yet.
+        self._logs: dict[str, list] = {}
+        self._fresh = fresh
 
     @classmethod
     def for_run(cls, spark: SparkSession, seed_dir: str) -> "TableStore":
@@ -61,17 +66,21 @@ class TableStore:
         Each run writes into its own folder under the shared store root, so
         reruns of a job over the same inputs start from the same tables.
         """
-        return cls(spark, f"{store_root(spark)}/runs/{new_run_id()}", seed_dir)
+        return cls(spark, f"{store_root(spark)}/runs/{new_run_id()}", seed_dir, fresh=True)
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _log(self, name: str) -> list:
-        try:
-            rows = self.spark.read.schema(_LOG).parquet(self.folder(name) + "/_log").collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.version)
+        if name not in self._logs:
+            rows = []
+            if not self._fresh:
+                try:
+                    rows = self.spark.read.schema(_LOG).parquet(self.folder(name) + "/_log").collect()
+                except AnalysisException:
+                    rows = []
+            self._logs[name] = sorted(rows, key=lambda r: r.version)
+        return self._logs[name]
 
     def version(self, name: str) -> int:
         log = self._log(name)
@@ -134,9 +143,9 @@ class TableStore:
         folder = f"{self.folder(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
         entry = (version, kind, folder, df.schema.json(), _dt.datetime.now(_dt.timezone.utc), tag)
-        self.spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("append").parquet(
-            self.folder(name) + "/_log"
-        )
+        log_row = self.spark.createDataFrame([entry], _LOG)
+        log_row.coalesce(1).write.mode("append").parquet(self.folder(name) + "/_log")
+        self._logs[name] = self._log(name) + [Row(**dict(zip(_LOG.fieldNames(), entry)))]
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
