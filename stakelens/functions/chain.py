@@ -6,6 +6,7 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,13 +64,16 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col_(d), "MM")
 
 
+def never_epoch() -> Column:
+    """The "never" epoch as a ``decimal(20,0)`` literal."""
+    return F.lit(Decimal(FAR_FUTURE_EPOCH)).cast("decimal(20,0)")
+
+
 def epoch_to_timestamp(epoch: str | Column) -> Column:
     """Start of an epoch as a timestamp; the never epoch gives NULL."""
     e = col_(epoch)
-    seconds = F.lit(GENESIS_TIME) + F.lit(SECONDS_PER_EPOCH) * e.cast("decimal(20,0)")
-    return F.when(e == F.lit(FAR_FUTURE_EPOCH).cast("decimal(20,0)"), None).otherwise(
-        F.timestamp_seconds(seconds.cast("long"))
-    )
+    seconds = F.lit(GENESIS_TIME) + F.lit(SECONDS_PER_EPOCH) * e.cast("long")
+    return F.when(e == never_epoch(), None).otherwise(F.timestamp_seconds(seconds))
 
 
 def annualized_return(performance31d: str | Column) -> Column:

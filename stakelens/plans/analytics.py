@@ -109,15 +109,17 @@ def entity_validator_status(deposits: DataFrame, labels: DataFrame, records: Dat
 
 
 def entity_balances(deposits: DataFrame, labels: DataFrame, records: DataFrame) -> DataFrame:
-    """Validators and their summed greatest balance per entity, each validator once per entity."""
+    """Validators per entity and the sum of their greatest balances, each validator once per entity."""
     entity = staking.with_entity(staking.distinct_deposits(deposits), labels)
-    joined = staking.join_validators(
-        entity.select("validator", "staking_entity"), records.select("pubkey", "validatorindex", "balance")
+    reached = (
+        staking.join_validators(entity.select("validator", "staking_entity"), records.select("pubkey", "validatorindex"))
+        .select("staking_entity", "validatorindex")
+        .distinct()
     )
-    per_validator = joined.groupBy("staking_entity", "validatorindex").agg(F.max("balance").alias("balance"))
-    return per_validator.groupBy("staking_entity").agg(
-        F.count("validatorindex").alias("validators"),
-        (F.sum(F.col("balance").cast("decimal(38,0)")) / F.lit(1e9)).cast("double").alias("balance_eth"),
+    per_index = records.groupBy("validatorindex").agg(F.max("balance").alias("balance"))
+    return reached.join(per_index, "validatorindex").groupBy("staking_entity").agg(
+        F.count(F.lit(1)).alias("validators"),
+        chain.gwei_to_eth(F.sum(F.col("balance").cast("decimal(38,0)"))).alias("balance_eth"),
     )
 
 
@@ -128,7 +130,7 @@ def activation_delay_by_month(deposits: DataFrame, records: DataFrame) -> DataFr
         .groupBy("validator")
         .agg(F.min("block_time").alias("first_deposit"))
     )
-    never = F.lit(chain.FAR_FUTURE_EPOCH).cast("decimal(20,0)")
+    never = chain.never_epoch()
     activations = (
         staking.validator_keys(staking.distinct_validators(records))
         .where(F.col("activationepoch") != never)
@@ -263,13 +265,15 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
 
 
 def peer_client_versions(peers: DataFrame) -> DataFrame:
+    """Peers per (client, version) and the version's share of its client.
+
+    The share's window runs over the aggregated counts, one row per version,
+    so a dominant client adds only its version count to one task.
+    """
     counts = peers.groupBy("user_agent_name", "user_agent_version").agg(F.count(F.lit(1)).alias("nodes"))
-    per_client = counts.groupBy("user_agent_name").agg(F.sum("nodes").alias("_client_nodes"))
-    return counts.join(per_client, counts["user_agent_name"].eqNullSafe(per_client["user_agent_name"])).select(
-        counts["user_agent_name"],
-        "user_agent_version",
-        "nodes",
-        (F.col("nodes") / F.col("_client_nodes")).cast("double").alias("share_of_client"),
+    per_client = F.sum("nodes").over(Window.partitionBy("user_agent_name"))
+    return counts.select(
+        "user_agent_name", "user_agent_version", "nodes", (F.col("nodes") / per_client).cast("double").alias("share_of_client")
     )
 
 
