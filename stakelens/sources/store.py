@@ -90,6 +90,15 @@ class TableStore:
         schema = StructType.fromJson(json.loads(entry.schema_json))
         return self.spark.read.schema(schema).parquet(entry.folder)
 
+    def _has_seed(self, name: str) -> bool:
+        if self.seed_dir is None:
+            return False
+        try:
+            self.spark.read.parquet(f"{self.seed_dir}/{name}.parquet").schema
+            return True
+        except AnalysisException:
+            return False
+
     def _seed(self, name: str, schema: StructType | None) -> DataFrame:
         schema = schema or STORED.get(name)
         if self.seed_dir is not None:
@@ -110,8 +119,13 @@ class TableStore:
         log = self._log(name)
         snapshots = [e for e in log if e.kind == SNAPSHOT]
         start = snapshots[-1].version if snapshots else 0
-        parts = [self._read_version(snapshots[-1])] if snapshots else [self._seed(name, schema)]
-        parts += [self._read_version(e) for e in log if e.kind == APPEND and e.version > start]
+        appends = [self._read_version(e) for e in log if e.kind == APPEND and e.version > start]
+        if snapshots:
+            parts = [self._read_version(snapshots[-1])] + appends
+        elif appends and schema is None and name not in STORED and not self._has_seed(name):
+            parts = appends
+        else:
+            parts = [self._seed(name, schema)] + appends
         result = parts[0]
         for part in parts[1:]:
             result = result.unionByName(part, allowMissingColumns=True)
