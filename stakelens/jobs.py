@@ -821,3 +821,25 @@ def payloads_to_dashboards(spark: SparkSession, source_dir: str, store: TableSto
     return summary.unionByName(
         datasets.select(F.concat(F.col("target"), F.lit(" ("), F.col("mode"), F.lit(")")).alias("table_name"), "rows_written")
     )
+
+
+# Further client-diversity views ----------------------------------------------------
+
+
+def client_share_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Blocks and block share per month and predicted client, over all stored blocks."""
+    run = JobRun(spark, source_dir, store)
+    return analytics.client_share_by_month(run.table("block_guesses"))
+
+
+def client_hosting_share(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Share of each consensus client's peers per hosting provider."""
+    run = JobRun(spark, source_dir, store)
+    return analytics.client_hosting_share(run.table("peers"), _ip_asn(run))
+
+
+def validator_status_changes(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stored validators whose newest landed record differs in status, slashed or balance."""
+    run = JobRun(spark, source_dir, store)
+    landed = feeds.decode_validator_feed(run.table("feed_pages"), feeds.VALIDATOR_INFO_FEED)
+    return analytics.validator_status_changes(run.table("validator_records"), landed)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stakelens.functions import chain
+from stakelens.functions.hosting import hosting_provider
 from stakelens.operators import staking
 from stakelens.operators.incremental import missing_runs
 from stakelens.operators.ranking import first_and_last_value
@@ -314,3 +315,62 @@ def current_ip_clients(ip_clients: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("client_id", "client_name", "last_updated"), order).alias("r"))
         .select("ip", "r.client_id", "r.client_name", "r.last_updated")
     )
+
+
+# Client-diversity headline series -------------------------------------------------
+
+
+def client_share_by_month(blocks: DataFrame) -> DataFrame:
+    """Blocks per month and client with the client's share of the month's blocks.
+
+    The share's window runs over the aggregated counts (one row per client
+    and month), never over the block rows.
+    """
+    counts = blocks.groupBy(chain.month_start(chain.slot_to_date("slot")).alias("month"), "predicted_client").agg(
+        F.count(F.lit(1)).alias("blocks")
+    )
+    month_total = F.sum("blocks").over(Window.partitionBy("month"))
+    return counts.select("month", "predicted_client", "blocks", (F.col("blocks") / month_total).cast("double").alias("share"))
+
+
+def client_hosting_share(peers: DataFrame, ip_asn: DataFrame) -> DataFrame:
+    """For each consensus client, the share of its peers on each hosting provider."""
+    with_provider = peers.select("ip", "user_agent_name").join(ip_asn.select("ip", "asn_name"), "ip", "left")
+    counts = with_provider.groupBy(
+        F.col("user_agent_name").alias("consensus_client"),
+        hosting_provider("asn_name").alias("hosting_provider_name"),
+    ).agg(F.count(F.lit(1)).alias("nodes"))
+    client_total = F.sum("nodes").over(Window.partitionBy("consensus_client"))
+    return counts.select(
+        "consensus_client", "hosting_provider_name", "nodes", (F.col("nodes") / client_total).cast("double").alias("share")
+    )
+
+
+def validator_status_changes(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Indexes whose newest landed record differs from the stored one in status, slashed or balance.
+
+    ``landed`` is the decoded validator-info feed (``page_id`` per record); the
+    newest record per index is the one from the greatest page_id. Stored
+    indexes are never re-fetched by the cursor load, so this shows how stale
+    the stored records are.
+    """
+    newest = landed.where(F.col("validatorindex").isNotNull()).groupBy("validatorindex").agg(
+        F.max_by(F.struct("status", "slashed", "balance"), "page_id").alias("n")
+    )
+    stored = records.groupBy("validatorindex").agg(
+        F.max_by(F.struct("status", "slashed", "balance"), "balance").alias("s")
+    )
+    joined = stored.join(newest, "validatorindex")
+    changed = (
+        ~F.col("s.status").eqNullSafe(F.col("n.status"))
+        | ~F.col("s.slashed").eqNullSafe(F.col("n.slashed"))
+        | ~F.col("s.balance").eqNullSafe(F.col("n.balance"))
+    )
+    return joined.where(changed).select(
+        "validatorindex",
+        F.col("s.status").alias("stored_status"),
+        F.col("n.status").alias("landed_status"),
+        F.col("s.slashed").alias("stored_slashed"),
+        F.col("n.slashed").alias("landed_slashed"),
+        (F.col("n.balance") - F.col("s.balance")).alias("balance_change_gwei"),
+    )
