@@ -220,7 +220,7 @@ def ingest_peers(spark: SparkSession, source_dir: str, store: TableStore | None
     candidates = ingest.peer_candidates(docs.observe(read, F.count(F.lit(1)).alias("rows_read")), cursor, run.as_of)
     candidates = run.store.overwrite("peer_candidates", candidates)
     merged = run.store.overwrite("peers", ingest.merge_peers(run.table("peers"), candidates))
-    _report_counts(run, "ingest_peers", read, {"rows_changed": candidates.count(), "cursor": cursor})
+    _report_counts(run, "ingest_peers", read, {"rows_changed": run.store.rows_written("peer_candidates"), "cursor": cursor})
     return merged
 
 
@@ -319,7 +319,7 @@ def ingest_deposit_datasets(spark: SparkSession, source_dir: str, store: TableSt
             written = run.store.append(target, ingest.new_deposits(results, cursor))
         else:
             written = run.store.overwrite(target, builders[query_id](results))
-        summary.append((query_id, target, mode, written.count()))
+        summary.append((query_id, target, mode, run.store.rows_written(target)))
     return spark.createDataFrame(summary, "query_id bigint, target string, mode string, rows_written bigint")
 
 
@@ -370,7 +370,7 @@ def enrich_asn(spark: SparkSession, source_dir: str, store: TableStore | None =
     """Replace ``nodewatch_geo_info`` with one ASN row per distinct peer IP."""
     run = JobRun(spark, source_dir, store)
     written = run.store.overwrite("nodewatch_geo_info", _ip_asn(run))
-    run.store.report("enrich_asn", {"rows_written": written.count()})
+    run.store.report("enrich_asn", {"rows_written": run.store.rows_written("nodewatch_geo_info")})
     return written
 
 
@@ -728,12 +728,13 @@ def _dataset(run: JobRun, table: str, build) -> DataFrame:
     return run.store.overwrite(table, build(run.table("remote_results")))
 
 
-def _summary(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, df.count()) for name, df in written.items()]
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+def _summary(run: JobRun, written: dict[str, str]) -> DataFrame:
+    """Rows written per table, from the counts observed during the writes."""
+    rows = [(label, run.store.rows_written(table)) for label, table in written.items()]
+    return run.spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
-def refresh_all(run: JobRun) -> dict[str, DataFrame]:
+def refresh_all(run: JobRun) -> dict[str, str]:
     """Rebuild the thirteen derived tables in dependency order on ``run.store``.
 
     Shared inputs are written once and read back: the normalized deposits,
@@ -797,27 +798,32 @@ def refresh_all(run: JobRun) -> dict[str, DataFrame]:
         "ui_staking_client_distribution",
         dash.staking_client_distribution(deposits, labels, validators, latest, as_of),
     )
-    return out
+    return {name: name for name in out}
 
 
 def refresh_dashboards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rebuild every derived and dashboard table; returns rows written per table."""
     run = JobRun(spark, source_dir, store)
-    return _summary(spark, refresh_all(run))
+    return _summary(run, refresh_all(run))
 
 
 def payloads_to_dashboards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run every ingestion load over the landed payloads, then refresh all dashboards."""
     run = JobRun(spark, source_dir, store)
+    ingest_peers(spark, source_dir, run.store)
+    map_execution_clients(spark, source_dir, run.store)
+    ingest_blocks(spark, source_dir, run.store)
+    ingest_validator_info(spark, source_dir, run.store)
+    ingest_validator_performance(spark, source_dir, run.store)
+    datasets = ingest_deposit_datasets(spark, source_dir, run.store)
     loads = {
-        "peers": ingest_peers(spark, source_dir, run.store),
-        "ip_clients (appended)": map_execution_clients(spark, source_dir, run.store),
-        "block_guesses (appended)": ingest_blocks(spark, source_dir, run.store),
-        "validator_records (appended)": ingest_validator_info(spark, source_dir, run.store),
-        "validator_returns (appended)": ingest_validator_performance(spark, source_dir, run.store),
+        "peers": "peers",
+        "ip_clients (appended)": "ip_clients",
+        "block_guesses (appended)": "block_guesses",
+        "validator_records (appended)": "validator_records",
+        "validator_returns (appended)": "validator_returns",
     }
-    datasets = ingest_deposit_datasets(spark, source_dir, run.store)
-    summary = _summary(spark, {**loads, **refresh_all(run)})
+    summary = _summary(run, {**loads, **refresh_all(run)})
     return summary.unionByName(
         datasets.select(F.concat(F.col("target"), F.lit(" ("), F.col("mode"), F.lit(")")).alias("table_name"), "rows_written")
     )

@@ -18,9 +18,11 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -39,6 +41,7 @@ _LOG = StructType(
         StructField("schema_json", StringType(), False),
         StructField("written_at", TimestampType(), False),
         StructField("tag", StringType(), True),
+        StructField("rows", LongType(), True),
     ]
 )
 
@@ -139,6 +142,11 @@ class TableStore:
                 result = result.unionByName(self._read_version(entry).select(schema.fieldNames()))
         return result
 
+    def rows_written(self, name: str) -> int | None:
+        """Rows of the latest commit of ``name``, as counted while it was written."""
+        log = self._log(name)
+        return log[-1].rows if log else None
+
     def has_tag(self, name: str, tag: str) -> bool:
         """Whether a commit with ``tag`` exists (streams tag commits with their batch id)."""
         return any(e.tag == tag for e in self._log(name))
@@ -155,8 +163,11 @@ class TableStore:
         # A unique folder per attempt: an attempt that died before its log row
         # leaves an unreferenced folder behind and never blocks the next one.
         folder = f"{self.folder(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(folder)
-        entry = (version, kind, folder, df.schema.json(), _dt.datetime.now(_dt.timezone.utc), tag)
+        # The row count is observed while writing, so reports cost no extra pass.
+        observed = Observation()
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+        rows = observed.get.get("rows")
+        entry = (version, kind, folder, df.schema.json(), _dt.datetime.now(_dt.timezone.utc), tag, rows)
         log_row = self.spark.createDataFrame([entry], _LOG)
         log_row.coalesce(1).write.mode("append").parquet(self.folder(name) + "/_log")
         self._logs[name] = self._log(name) + [Row(**dict(zip(_LOG.fieldNames(), entry)))]
