@@ -9,6 +9,9 @@ run against a long-lived store instead, as a scheduled deployment would.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -734,53 +737,14 @@ def _summary(run: JobRun, written: dict[str, str]) -> DataFrame:
     return run.spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
-def refresh_all(run: JobRun) -> dict[str, str]:
-    """Rebuild the thirteen derived tables in dependency order on ``run.store``.
+def _in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent writes as concurrent Spark jobs and wait for all of them."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
 
-    Shared inputs are written once and read back: the normalized deposits,
-    the deduplicated validators, the latest client per validator and the IP
-    to ASN table each feed several dashboards.
-    """
-    store, as_of = run.store, run.as_of
-    out: dict[str, DataFrame] = {}
-    out["dn_validators"] = _deposit_table(run)
-    records = run.table("validator_records")
-    violations = store.overwrite("validator_key_violations", dash.validator_key_violations(records))
-    distinct = dash.dedup_validator_info(records)
-    if has_rows(violations):
-        validators = store.overwrite("validators_distinct", distinct)
-    else:
-        validators = out["bc_validator_info"] = store.overwrite("bc_validator_info", distinct)
-    blocks = run.table("block_guesses")
-    out["blockprint_client"] = store.overwrite("blockprint_client", dash.latest_block_client(blocks))
-    latest = dash.validator_latest_client(blocks)
-    if has_rows(dash.latest_client_violations(latest)):
-        latest = store.overwrite("bp_client_violations_rows", latest)
-    else:
-        latest = out["bp_client"] = store.overwrite("bp_client", latest)
-    peers = run.table("peers")
-    out["ui_client_info"] = store.overwrite("ui_client_info", dash.client_pair_counts(peers, run.table("ip_clients")))
-    ip_asn = out["nodewatch_geo_info"] = store.overwrite("nodewatch_geo_info", _ip_asn(run))
-    out["ui_consensus_hosting_info"] = store.overwrite(
-        "ui_consensus_hosting_info", dash.consensus_hosting_counts(peers, ip_asn)
-    )
-    out["ui_validator_first_proposals"] = store.overwrite(
-        "ui_validator_first_proposals", dash.first_proposals_by_month(blocks, as_of)
-    )
-    out["ui_proposals_by_client"] = store.overwrite("ui_proposals_by_client", dash.proposals_by_month(blocks, as_of))
-    returns = run.table("validator_returns")
-    out["ui_client_performance"] = store.overwrite(
-        "ui_client_performance", dash.validator_client_returns(latest, returns, as_of)
-    )
-    labels = run.table("depositor_labels")
-    totals = _dataset(run, "dn_depositor_info", remote.depositor_totals)
-    out["ui_depositor_staking"] = store.overwrite("ui_depositor_staking", dash.depositor_staking(totals, labels))
-    deposits = out["dn_validators"]
-    out["ui_depositor_performance"] = store.overwrite(
-        "ui_depositor_performance", dash.depositor_returns(deposits, labels, validators, returns, as_of)
-    )
-    weekly_validators = _dataset(run, "dn_validators_signup_weekly", remote.weekly_validator_signups)
-    weekly_depositors = _dataset(run, "dn_depositors_signup_weekly", remote.weekly_depositor_signups)
+
+def _totals_row(run: JobRun) -> DataFrame:
     num_validators = _dataset(
         run, "dn_total_validators",
         lambda r: remote.latest_rows(r, remote.TOTAL_VALIDATORS).where("row_pos = 0").select("num_validators"),
@@ -790,15 +754,67 @@ def refresh_all(run: JobRun) -> dict[str, str]:
         lambda r: remote.latest_rows(r, remote.TOTAL_DEPOSITORS).where("row_pos = 0").select("total_depositors"),
     )
     # Both totals tables hold at most one row.
-    totals_row = num_validators.limit(1).crossJoin(num_depositors.limit(1))
-    out["ui_staking_overview"] = store.overwrite(
-        "ui_staking_overview", dash.staking_overview(weekly_validators, weekly_depositors, totals_row, as_of)
-    )
-    out["ui_staking_client_distribution"] = store.overwrite(
-        "ui_staking_client_distribution",
-        dash.staking_client_distribution(deposits, labels, validators, latest, as_of),
-    )
-    return {name: name for name in out}
+    return num_validators.limit(1).crossJoin(num_depositors.limit(1))
+
+
+def _distinct_validators(run: JobRun) -> tuple[str, DataFrame]:
+    records = run.table("validator_records")
+    violations = run.store.overwrite("validator_key_violations", dash.validator_key_violations(records))
+    name = "validators_distinct" if has_rows(violations) else "bc_validator_info"
+    return name, run.store.overwrite(name, dash.dedup_validator_info(records))
+
+
+def _latest_clients(run: JobRun) -> tuple[str, DataFrame]:
+    latest = dash.validator_latest_client(run.table("block_guesses"))
+    name = "bp_client_violations_rows" if has_rows(dash.latest_client_violations(latest)) else "bp_client"
+    return name, run.store.overwrite(name, latest)
+
+
+def refresh_all(run: JobRun) -> dict[str, str]:
+    """Rebuild the thirteen derived tables in dependency order on ``run.store``.
+
+    First the shared inputs are written (normalized deposits, deduplicated
+    validators, latest client per validator, IP to ASN, the remote datasets),
+    each once, concurrently; then every dashboard is built from them,
+    concurrently. Returns the written table names.
+    """
+    store, as_of = run.store, run.as_of
+    shared = _in_parallel({
+        "deposits": lambda: _deposit_table(run),
+        "validators": lambda: _distinct_validators(run),
+        "latest": lambda: _latest_clients(run),
+        "ip_asn": lambda: store.overwrite("nodewatch_geo_info", _ip_asn(run)),
+        "totals": lambda: _dataset(run, "dn_depositor_info", remote.depositor_totals),
+        "weekly_validators": lambda: _dataset(run, "dn_validators_signup_weekly", remote.weekly_validator_signups),
+        "weekly_depositors": lambda: _dataset(run, "dn_depositors_signup_weekly", remote.weekly_depositor_signups),
+        "totals_row": lambda: _totals_row(run),
+    })
+    validators_table, validators = shared["validators"]
+    latest_table, latest = shared["latest"]
+    deposits, ip_asn = shared["deposits"], shared["ip_asn"]
+    blocks, peers = run.table("block_guesses"), run.table("peers")
+    labels, returns = run.table("depositor_labels"), run.table("validator_returns")
+    dashboards = {
+        "blockprint_client": lambda: dash.latest_block_client(blocks),
+        "ui_client_info": lambda: dash.client_pair_counts(peers, run.table("ip_clients")),
+        "ui_consensus_hosting_info": lambda: dash.consensus_hosting_counts(peers, ip_asn),
+        "ui_validator_first_proposals": lambda: dash.first_proposals_by_month(blocks, as_of),
+        "ui_proposals_by_client": lambda: dash.proposals_by_month(blocks, as_of),
+        "ui_client_performance": lambda: dash.validator_client_returns(latest, returns, as_of),
+        "ui_depositor_staking": lambda: dash.depositor_staking(shared["totals"], labels),
+        "ui_depositor_performance": lambda: dash.depositor_returns(deposits, labels, validators, returns, as_of),
+        "ui_staking_overview": lambda: dash.staking_overview(
+            shared["weekly_validators"], shared["weekly_depositors"], shared["totals_row"], as_of
+        ),
+        "ui_staking_client_distribution": lambda: dash.staking_client_distribution(
+            deposits, labels, validators, latest, as_of
+        ),
+    }
+    _in_parallel({name: (lambda n=name, build=build: store.overwrite(n, build())) for name, build in dashboards.items()})
+    written = ["dn_validators"]
+    written += [t for t in (validators_table, latest_table) if t in ("bc_validator_info", "bp_client")]
+    written += ["nodewatch_geo_info", *dashboards]
+    return {name: name for name in written}
 
 
 def refresh_dashboards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -63,11 +63,19 @@ def completed(results: DataFrame, query_id: int | None = None) -> DataFrame:
 
 
 def latest_completed(results: DataFrame, query_id: int) -> DataFrame:
-    """The latest completed execution of ``query_id`` (greatest submitted_at, then execution_id)."""
+    """The latest completed execution of ``query_id`` (greatest submitted_at, then execution_id).
+
+    The latest id is found on the small columns first and the body is then
+    fetched with a semi-join, so result bodies never pass through an
+    aggregation.
+    """
     done = completed(results, query_id)
-    return done.groupBy("query_id").agg(
-        F.max_by(F.struct("execution_id", "submitted_at", "body"), F.struct("submitted_at", "execution_id")).alias("x")
-    ).select("query_id", "x.execution_id", "x.submitted_at", "x.body")
+    latest_id = done.groupBy("query_id").agg(
+        F.max_by("execution_id", F.struct("submitted_at", "execution_id")).alias("execution_id")
+    )
+    return done.join(latest_id, ["query_id", "execution_id"], "left_semi").select(
+        "query_id", "execution_id", "submitted_at", "body"
+    )
 
 
 def latest_rows(results: DataFrame, query_id: int) -> DataFrame:
