@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +19,9 @@ def high_water_mark(df: DataFrame, column: str | Column, seed) -> object:
     one row.
     """
     value = df.agg(F.max(col_(column)).alias("cursor")).first()["cursor"]
+    if isinstance(value, _dt.datetime) and value.tzinfo is None:
+        # Collected timestamps are naive local time; make the instant explicit.
+        value = value.astimezone(_dt.timezone.utc)
     return seed if value is None else value
 
 

@@ -45,6 +45,16 @@ _LOG = StructType(
     ]
 )
 
+# Tables written sorted within each file by their load cursor, so Parquet
+# row-group statistics let cursor and range filters skip most of the data.
+CLUSTER_COLUMNS = {
+    "block_guesses": "slot",
+    "validator_records": "validatorindex",
+    "validator_returns": "validatorindex",
+    "dn_validators": "block_number",
+    "peers": "nw_last_updated",
+}
+
 SNAPSHOT = "snapshot"
 APPEND = "append"
 
@@ -165,6 +175,8 @@ class TableStore:
         folder = f"{self.folder(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         # The row count is observed while writing, so reports cost no extra pass.
         observed = Observation()
+        if name in CLUSTER_COLUMNS and CLUSTER_COLUMNS[name] in df.columns:
+            df = df.sortWithinPartitions(CLUSTER_COLUMNS[name])
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
         rows = observed.get.get("rows")
         entry = (version, kind, folder, df.schema.json(), _dt.datetime.now(_dt.timezone.utc), tag, rows)
@@ -192,6 +204,14 @@ class TableStore:
             return f"{shared.rstrip('/')}/stakelens/{self.root.rsplit('/', 1)[-1]}/{stream}"
         return f"{self.root}/_streams/{stream}"
 
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite the current rows of ``name`` (snapshot plus appends) as one snapshot.
+
+        Appends accumulate as small versions; compacting keeps reads to one
+        folder. Old versions stay on disk until an operator removes them.
+        """
+        return self.overwrite(name, self.table(name))
+
     def report(self, job: str, metrics: dict[str, object]) -> None:
         """Record load metrics of a job run in the ``load_reports`` table."""
         now = _dt.datetime.now(_dt.timezone.utc)
