@@ -413,11 +413,13 @@ def hosting_provider_names(spark: SparkSession, source_dir: str, store: TableSto
 
 
 def decode_block_feed(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One row per block prediction of every loadable block-feed page, repeats across pages kept."""
     run = JobRun(spark, source_dir, store)
     return feeds.decode_block_feed(run.table("feed_pages"))
 
 
 def decode_validator_info_feed(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Typed validator records of every loadable validator-info page; epochs exact."""
     run = JobRun(spark, source_dir, store)
     return feeds.decode_validator_feed(run.table("feed_pages"), feeds.VALIDATOR_INFO_FEED)
 
@@ -425,11 +427,13 @@ def decode_validator_info_feed(spark: SparkSession, source_dir: str, store: Tabl
 def decode_validator_performance_feed(
     spark: SparkSession, source_dir: str, store: TableStore | None = None
 ) -> DataFrame:
+    """Typed performance records of every loadable validator-performance page."""
     run = JobRun(spark, source_dir, store)
     return feeds.decode_validator_feed(run.table("feed_pages"), feeds.VALIDATOR_PERFORMANCE_FEED)
 
 
 def decode_query_results(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Completed remote executions unpacked into (row position, field, JSON value text)."""
     run = JobRun(spark, source_dir, store)
     return remote.result_fields(run.table("remote_results"))
 
@@ -442,6 +446,7 @@ def bad_feed_pages(spark: SparkSession, source_dir: str, store: TableStore | Non
 
 
 def block_key_violations(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Block keys that appending the landed pages as-is would repeat, with how many clients disagree."""
     run = JobRun(spark, source_dir, store)
     return analytics.block_key_violations(run.table("block_guesses"), feeds.decode_block_feed(run.table("feed_pages")))
 
@@ -479,6 +484,7 @@ def validator_index_batches(spark: SparkSession, source_dir: str, store: TableSt
 
 
 def validator_index_gaps(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Runs of validator indexes missing below each table's cursor (failed pages never reloaded)."""
     run = JobRun(spark, source_dir, store)
     return analytics.validator_index_gaps(run.table("validator_records"), "validator_records").unionByName(
         analytics.validator_index_gaps(run.table("validator_returns"), "validator_returns")
@@ -489,21 +495,25 @@ def validator_index_gaps(spark: SparkSession, source_dir: str, store: TableStore
 
 
 def daily_proposals_by_client(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Blocks per UTC day and predicted client over all stored blocks."""
     run = JobRun(spark, source_dir, store)
     return dash.daily_proposals_by_client(run.table("block_guesses"))
 
 
 def lookup_hit_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Attempts, hits and distinct IPs of each stored execution-client lookup run."""
     run = JobRun(spark, source_dir, store)
     return analytics.lookup_hit_counts(run.table("ip_clients"))
 
 
 def current_ip_clients(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The latest stored lookup per IP; a hit wins a tie."""
     run = JobRun(spark, source_dir, store)
     return analytics.current_ip_clients(run.table("ip_clients"))
 
 
 def entity_deposit_flow(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """ETH deposited per staking entity in the last calendar month versus before it."""
     run = JobRun(spark, source_dir, store)
     cut = dash.one_month_before(run.as_of)
     return analytics.entity_deposit_flow(run.table("deposits"), run.table("depositor_labels"), cut)
@@ -512,32 +522,38 @@ def entity_deposit_flow(spark: SparkSession, source_dir: str, store: TableStore
 def depositor_totals_from_deposits(
     spark: SparkSession, source_dir: str, store: TableStore | None = None
 ) -> DataFrame:
+    """Per-depositor ETH, all time and last 30 days, recomputed from the stored deposits."""
     run = JobRun(spark, source_dir, store)
     return analytics.depositor_totals_from_deposits(run.table("deposits"), run.as_of)
 
 
 def weekly_signups_from_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """New validators and new depositors per week of their first deposit."""
     run = JobRun(spark, source_dir, store)
     return analytics.weekly_signups_from_deposits(run.table("deposits"))
 
 
 def staking_totals_from_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Validator, depositor and ETH totals recomputed from the stored deposits."""
     run = JobRun(spark, source_dir, store)
     return analytics.staking_totals_from_deposits(run.table("deposits"))
 
 
 def client_migrations(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Validators per pair of first and latest predicted client (client switches)."""
     run = JobRun(spark, source_dir, store)
     return analytics.client_migrations(run.table("block_guesses"))
 
 
 def client_return_summary(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Average, lowest and highest annualized return per latest predicted client."""
     run = JobRun(spark, source_dir, store)
     returns = dash.validator_client_returns(run.latest_client(), run.table("validator_returns"), run.as_of)
     return analytics.client_return_summary(returns)
 
 
 def entity_return_summary(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Average, lowest and highest annualized return per depositor label."""
     run = JobRun(spark, source_dir, store)
     returns = dash.depositor_returns(
         run.table("deposits"),
@@ -550,6 +566,7 @@ def entity_return_summary(spark: SparkSession, source_dir: str, store: TableStor
 
 
 def entity_validator_status(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Validators per staking entity and status, with slashed counts."""
     run = JobRun(spark, source_dir, store)
     return analytics.entity_validator_status(
         run.table("deposits"), run.table("depositor_labels"), run.table("validator_records")
@@ -557,11 +574,13 @@ def entity_validator_status(spark: SparkSession, source_dir: str, store: TableSt
 
 
 def entity_balances(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Validators and their summed current balance per staking entity."""
     run = JobRun(spark, source_dir, store)
     return analytics.entity_balances(run.table("deposits"), run.table("depositor_labels"), run.table("validator_records"))
 
 
 def entity_proposals_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Blocks per month and staking entity of the proposer."""
     run = JobRun(spark, source_dir, store)
     return analytics.entity_proposals_by_month(
         run.table("block_guesses"), run.table("validator_records"), run.table("deposits"), run.table("depositor_labels")
@@ -569,51 +588,61 @@ def entity_proposals_by_month(spark: SparkSession, source_dir: str, store: Table
 
 
 def peer_client_versions(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Peers per client name and version, with each version's share of its client."""
     run = JobRun(spark, source_dir, store)
     return analytics.peer_client_versions(run.table("peers"))
 
 
 def peer_country_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Peers per country and consensus client."""
     run = JobRun(spark, source_dir, store)
     return analytics.peer_country_counts(run.table("peers"))
 
 
 def shared_ip_peers(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """IP addresses held by several peers, with how many clients run behind them."""
     run = JobRun(spark, source_dir, store)
     return analytics.shared_ip_peers(run.table("peers"))
 
 
 def departed_peers(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stored peers that no connectable crawl document reports any more."""
     run = JobRun(spark, source_dir, store)
     return analytics.departed_peers(run.table("peers"), run.table("peer_docs"))
 
 
 def top_depositors(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The 20 depositors funding the most distinct validators, ties at the cut kept."""
     run = JobRun(spark, source_dir, store)
     return analytics.top_depositors(run.table("deposits"))
 
 
 def approx_proposers_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Approximate distinct proposers per month and client (HyperLogLog++)."""
     run = JobRun(spark, source_dir, store)
     return analytics.approx_proposers_by_month(run.table("block_guesses"))
 
 
 def approx_depositor_validators(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Approximate distinct validators funded per depositor (HyperLogLog++)."""
     run = JobRun(spark, source_dir, store)
     return analytics.approx_depositor_validators(run.table("deposits"))
 
 
 def label_conflicts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Depositor addresses carrying more than one distinct label or type."""
     run = JobRun(spark, source_dir, store)
     return analytics.label_conflicts(run.table("depositor_labels"))
 
 
 def deposits_without_validator(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Deposited validator keys without any stored validator record."""
     run = JobRun(spark, source_dir, store)
     return analytics.deposits_without_validator(run.table("deposits"), run.table("validator_records"))
 
 
 def activation_delay_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Mean days from first deposit to activation, by month of first deposit."""
     run = JobRun(spark, source_dir, store)
     return analytics.activation_delay_by_month(run.table("deposits"), run.table("validator_records"))
 
