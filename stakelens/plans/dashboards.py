@@ -130,12 +130,28 @@ def daily_proposals_by_client(blocks: DataFrame) -> DataFrame:
 
 
 def client_pair_counts(peers: DataFrame, ip_clients: DataFrame) -> DataFrame:
-    """Peers per (consensus client, execution client); unpaired peers get NULL."""
-    lookups = ip_clients.select("ip", "client_name").where(F.col("ip").isNotNull())
-    paired = peers.select("ip", "user_agent_name", "last_updated").join(lookups, "ip", "left")
+    """Peers per (consensus client, execution client); unpaired peers get NULL.
+
+    Every peer row pairs with every lookup row of its ip. Both sides are
+    first counted per (ip, name), and the pair count is the product of the
+    two counts, so an ip shared by many peers and looked up many times never
+    expands into all its pairs.
+    """
+    per_peer = peers.groupBy("ip", "user_agent_name").agg(
+        F.count(F.lit(1)).alias("_peers"), F.max("last_updated").alias("_last_updated")
+    )
+    per_lookup = (
+        ip_clients.where(F.col("ip").isNotNull())
+        .groupBy("ip", "client_name")
+        .agg(F.count(F.lit(1)).alias("_lookups"))
+    )
+    paired = per_peer.join(per_lookup, "ip", "left")
     return paired.groupBy(
         F.col("user_agent_name").alias("consensus_client"), F.col("client_name").alias("execution_client")
-    ).agg(F.count(F.lit(1)).alias("total_nodes"), F.max("last_updated").alias("last_updated"))
+    ).agg(
+        F.sum(F.col("_peers") * F.coalesce(F.col("_lookups"), F.lit(1))).alias("total_nodes"),
+        F.max("_last_updated").alias("last_updated"),
+    )
 
 
 def consensus_hosting_counts(peers: DataFrame, ip_asn: DataFrame) -> DataFrame:
@@ -235,15 +251,23 @@ def staking_overview(
 def staking_client_distribution(
     deposits: DataFrame, labels: DataFrame, validators: DataFrame, latest: DataFrame, as_of: _dt.datetime
 ) -> DataFrame:
-    """Joined deposits per staking entity and latest client, sorted by entity."""
-    entity = staking.with_entity(staking.normalized_deposits(deposits), labels, "Unknown")
+    """Joined deposits per staking entity and latest client, sorted by entity.
+
+    Deposits are first counted per (depositor, validator key), so the joins
+    carry one row per funded key instead of one per deposit, and the result
+    sums those counts.
+    """
+    per_key = staking.normalized_deposits(deposits).groupBy("depositor", "validator").agg(
+        F.count(F.lit(1)).alias("_deposits")
+    )
+    entity = staking.with_entity(per_key, labels, "Unknown")
     with_index = staking.join_validators(
-        entity.select("validator", "staking_entity"), validators.select("pubkey", "validatorindex")
+        entity.select("validator", "staking_entity", "_deposits"), validators.select("pubkey", "validatorindex")
     )
     joined = with_index.join(latest, with_index["validatorindex"] == latest["validator_index"])
     return (
         joined.groupBy("staking_entity", "client")
-        .agg(F.count(F.lit(1)).alias("tot_validators"))
+        .agg(F.sum("_deposits").alias("tot_validators"))
         .withColumn("last_updated", _as_of(as_of))
         .orderBy(F.lower("staking_entity"), "staking_entity", "client")
     )
