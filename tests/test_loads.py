@@ -11,6 +11,7 @@ import pytest
 from stakelens import jobs
 from stakelens.sources.store import TableStore
 from tests.conftest import data_dir
+from tests.test_pages import reference_fields
 
 
 def _store(spark, folder):
@@ -102,10 +103,19 @@ def test_stream_node_pages_one_row_per_ip(spark):
     landing, _ = _land(spark, folder, "node_pages", [("fetched_at", "ascending"), ("html", "ascending")], 3)
     store = _store(spark, folder)
     got = jobs.stream_node_pages(spark, folder, store, landing_dir=landing, pattern="node_pages-*", max_files_per_trigger=1)
-    ips = [r.ip for r in got.collect()]
+    rows = got.collect()
+    ips = [r.ip for r in rows]
     assert len(ips) == len(set(ips))
     worklist = {r.ip for r in jobs.unmapped_ips(spark, folder).collect()}
-    assert set(ips) <= worklist
+    first = {}
+    for page in sorted(spark.read.parquet(f"{folder}/node_pages.parquet").collect(), key=lambda p: (p.fetched_at, p.html)):
+        if page.ip in worklist and page.ip not in first:
+            first[page.ip] = page.html
+    expected = {}
+    for ip, html in first.items():
+        _, client_id, client_name = reference_fields(html)
+        expected[ip] = (client_id or "", client_name or "")
+    assert {r.ip: (r.client_id, r.client_name) for r in rows} == expected
 
 
 def test_stream_dashboard_equals_batch(spark):

@@ -93,4 +93,12 @@ def test_map_execution_clients(spark):
     appended = jobs.map_execution_clients(spark, folder).collect()
     worklist = {r.ip for r in jobs.unmapped_ips(spark, folder).collect()}
     assert {r.ip for r in appended} == worklist
-    assert all(r.client_id is not None and r.client_name is not None for r in appended)
+    latest = {}
+    for page in spark.read.parquet(f"{folder}/node_pages.parquet").collect():
+        if page.ip in worklist and (page.ip not in latest or (page.fetched_at, page.html) > latest[page.ip]):
+            latest[page.ip] = (page.fetched_at, page.html)
+    expected = {}
+    for ip in worklist:
+        _, client_id, client_name = reference_fields(latest[ip][1]) if ip in latest else (False, None, None)
+        expected[ip] = (client_id or "", client_name or "")
+    assert {r.ip: (r.client_id, r.client_name) for r in appended} == expected
