@@ -138,3 +138,39 @@ def test_peer_documents(spark):
     by_status = Counter(r.sync_status for r in got)
     expected_y = sum(1 for s in connectable["sync"] if s is not None and s["status"] is True)
     assert by_status["Y"] == expected_y
+
+
+def test_peer_document_mapping_matches_pandas(spark):
+    docs = spark.read.parquet(f"{data_dir('odd')}/peer_docs.parquet").toPandas()
+    import datetime as dt
+
+    def text(v):
+        return None if v is None else v.replace("�", "")
+
+    def get(struct, *path):
+        for p in path:
+            if struct is None:
+                return None
+            struct = struct[p]
+        return struct
+
+    def ts(v):
+        return None if v is None else dt.datetime.fromtimestamp(int(v), dt.timezone.utc).replace(tzinfo=None)
+
+    want = Counter()
+    for d in docs.itertuples():
+        if d.is_connectable is not True:
+            continue
+        want[(
+            text(d.node_id), text(d.pubkey), text(d.ip), d.tcp_port if d.tcp_port == d.tcp_port else None,
+            text(d.user_agent_raw), ts(d.last_connected), ts(d.last_updated),
+            text(get(d.user_agent, "name")), text(get(d.user_agent, "version")), text(get(d.geo_location, "asn", "name")),
+            text(get(d.geo_location, "city")), get(d.geo_location, "latitude"),
+            "Y" if get(d.sync, "status") is True else "N",
+        )] += 1
+    got = Counter()
+    for r in jobs.decode_peer_documents(spark, data_dir("odd")).collect():
+        got[(r.node_id, r.pubkey, r.ip, r.tcp_port, r.user_agent_raw, r.nw_last_connected, r.nw_last_updated,
+             r.user_agent_name, r.user_agent_version, r.geo_location_name, r.geo_location_city,
+             r.geo_location_latitude, r.sync_status)] += 1
+    assert got == want

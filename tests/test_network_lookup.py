@@ -6,6 +6,8 @@ import ipaddress
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from stakelens import jobs
 from stakelens.functions import ip as ipf
@@ -113,3 +115,23 @@ def test_parse_asn_ranges_bounds(spark):
         assert r.family == net.version and r.prefix_length == net.prefixlen
         assert ipaddress.ip_address(r.first_address) == net.network_address
         assert ipaddress.ip_address(r.last_address) == net.broadcast_address
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.ip_addresses(), min_size=50, max_size=200))
+def test_random_addresses_round_trip(spark, addresses):
+    texts = []
+    for a in addresses:
+        texts.append(str(a))
+        if a.version == 6:
+            texts.append(a.exploded)
+            texts.append(a.exploded.upper())
+    df = spark.createDataFrame([(t,) for t in texts], "ip string")
+    rows = ipf.with_ip_text(ipf.with_ip_bits(df, "ip", "b"), "b", "t").collect()
+    for r in rows:
+        a = ipaddress.ip_address(r.ip)
+        assert r.b == _python_bits(r.ip)
+        canonical = str(a) if a.version == 4 else str(ipaddress.IPv6Address(int(a).to_bytes(16, "big")))
+        if a.version == 6 and "." in canonical:
+            continue
+        assert r.t == canonical
