@@ -49,10 +49,6 @@ def slot_to_date(slot: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(slot_seconds(slot) / F.lit(86400)).cast("int"))
 
 
-def slot_to_timestamp(slot: str | Column) -> Column:
-    return F.timestamp_seconds(slot_seconds(slot))
-
-
 def first_slot_on_or_after(day: _dt.date) -> int:
     """Smallest slot whose UTC day is ``day`` or later (for scan pruning)."""
     seconds = int(_dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc).timestamp())
@@ -69,13 +65,6 @@ def never_epoch() -> Column:
     return F.lit(Decimal(FAR_FUTURE_EPOCH)).cast("decimal(20,0)")
 
 
-def epoch_to_timestamp(epoch: str | Column) -> Column:
-    """Start of an epoch as a timestamp; the never epoch gives NULL."""
-    e = col_(epoch)
-    seconds = F.lit(GENESIS_TIME) + F.lit(SECONDS_PER_EPOCH) * e.cast("long")
-    return F.when(e == never_epoch(), None).otherwise(F.timestamp_seconds(seconds))
-
-
 def annualized_return(performance31d: str | Column) -> Column:
     """31-day reward in gwei as a yearly fraction of a 32 ETH stake (a double)."""
     return (col_(performance31d) * F.lit(12)).cast("double") / F.lit(float(STAKE_GWEI))
@@ -94,16 +83,6 @@ def growth_ratio(new: str | Column, prev: str | Column) -> Column:
     return F.try_divide(col_(new).cast("double"), col_(prev).cast("double"))
 
 
-def months_before(ts: Column, months: int) -> Column:
-    """Calendar subtraction that keeps the time of day and clamps at month end."""
-    return ts - F.make_ym_interval(F.lit(0), F.lit(months))
-
-
-def trailing_months_start(as_of: Column, months: int = 6) -> Column:
-    """First day of ``as_of``'s month, ``months`` months back."""
-    return F.add_months(F.trunc(F.to_date(as_of), "MM"), -months)
-
-
 def yes_no(flag: str | Column) -> Column:
     """'Y' for true, 'N' for false or NULL."""
     return F.when(col_(flag), F.lit("Y")).otherwise(F.lit("N"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DecimalType,
     DoubleType,
@@ -205,7 +204,3 @@ STORED = {
     "depositor_labels": DEPOSITOR_LABELS,
     "remote_results": REMOTE_RESULTS,
 }
-
-
-def array_of(schema: StructType) -> ArrayType:
-    return ArrayType(schema, True)

@@ -63,21 +63,6 @@ def store_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/stakelens"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder (``spark.checkpoint.dir``).
-
-    When the session names none (local runs and tests), one is set under the
-    store folder so ``DataFrame.checkpoint`` and stream checkpoints work.
-    """
-    current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    path = store_root(spark) + "/_checkpoints"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -174,3 +174,24 @@ def test_peer_document_mapping_matches_pandas(spark):
              r.user_agent_name, r.user_agent_version, r.geo_location_name, r.geo_location_city,
              r.geo_location_latitude, r.sync_status)] += 1
     assert got == want
+
+
+def test_json_lines_documents_with_bad_bytes(spark, tmp_path):
+    # Made-up crawler documents as JSON lines; the second has an invalid UTF-8 byte.
+    from stakelens.sources.peers import read_documents, decode_documents
+    import datetime as dt
+
+    lines = [
+        b'{"node_id":"n1","ip":"10.0.0.1","is_connectable":true,"last_updated":1673740800,'
+        b'"user_agent":{"name":"teku"},"sync":{"status":true}}',
+        b'{"node_id":"n2","ip":"10.0.0.2","is_connectable":true,"last_updated":1673740801,'
+        b'"user_agent_raw":"lighthouse\xff/v3","sync":{"status":null}}',
+        b'{"node_id":"n3","ip":"10.0.0.3","is_connectable":false,"last_updated":1673740802}',
+    ]
+    path = tmp_path / "docs.json"
+    path.write_bytes(b"\n".join(lines) + b"\n")
+    docs = read_documents(spark, str(path), fmt="json")
+    rows = {r.node_id: r for r in decode_documents(docs, dt.datetime(2023, 1, 15, 12, tzinfo=dt.timezone.utc)).collect()}
+    assert set(rows) == {"n1", "n2"}
+    assert rows["n1"].user_agent_name == "teku" and rows["n1"].sync_status == "Y"
+    assert rows["n2"].user_agent_raw == "lighthouse/v3" and rows["n2"].sync_status == "N"
