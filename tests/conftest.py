@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -59,8 +60,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        value = value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "to_pydatetime"):
         value = value.to_pydatetime()
     if isinstance(value, float):
@@ -77,7 +78,7 @@ def normalized_rows(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-def assert_same_rows(spark_df, expected_rows, columns=None):
+def assert_same_rows(spark_df, expected_rows):
     got = normalized_rows(spark_df.collect())
     want = normalized_rows(expected_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
