@@ -894,3 +894,15 @@ def validator_status_changes(spark: SparkSession, source_dir: str, store: TableS
     run = JobRun(spark, source_dir, store)
     landed = feeds.decode_validator_feed(run.table("feed_pages"), feeds.VALIDATOR_INFO_FEED)
     return analytics.validator_status_changes(run.table("validator_records"), landed)
+
+
+def client_concentration_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Client-diversity concentration per month: leading client, its share and the HHI."""
+    run = JobRun(spark, source_dir, store)
+    return analytics.client_concentration_by_month(run.table("block_guesses"))
+
+
+def hosting_concentration(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Hosting concentration of the stored peers: leading provider, its share and the HHI."""
+    run = JobRun(spark, source_dir, store)
+    return analytics.hosting_concentration(run.table("peers"), _ip_asn(run))

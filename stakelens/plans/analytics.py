@@ -18,6 +18,7 @@ from stakelens.functions.hosting import hosting_provider
 from stakelens.operators import staking
 from stakelens.operators.incremental import missing_runs
 from stakelens.operators.ranking import first_and_last_value
+from stakelens.plans.network import provider_share
 
 # Relative error target of the approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
@@ -374,3 +375,28 @@ def validator_status_changes(records: DataFrame, landed: DataFrame) -> DataFrame
         F.col("n.slashed").alias("landed_slashed"),
         (F.col("n.balance") - F.col("s.balance")).alias("balance_change_gwei"),
     )
+
+
+def client_concentration_by_month(blocks: DataFrame) -> DataFrame:
+    """Per month: clients seen, the leading client and its share, and the
+    Herfindahl-Hirschman index (sum of squared block shares; 1 means a single
+    client, 1/n an even split over n clients)."""
+    shares = client_share_by_month(blocks)
+    return shares.groupBy("month").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.max_by("predicted_client", F.struct("share", "predicted_client")).alias("top_client"),
+        F.max("share").alias("top_share"),
+        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+    )
+
+
+def hosting_concentration(peers: DataFrame, ip_asn: DataFrame) -> DataFrame:
+    """One row: providers seen, the leading provider and its share of peers,
+    and the Herfindahl-Hirschman index of the provider shares."""
+    shares = provider_share(peers, ip_asn)
+    return shares.agg(
+        F.count(F.lit(1)).alias("providers"),
+        F.max_by("hosting_provider_name", F.struct("share", "hosting_provider_name")).alias("top_provider"),
+        F.max("share").alias("top_share"),
+        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+    )

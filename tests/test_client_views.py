@@ -42,3 +42,13 @@ def test_validator_status_changes_match_pandas(spark):
             want.add(index)
     got = {r.validatorindex for r in jobs.validator_status_changes(spark, folder).collect()}
     assert got == want
+
+
+def test_hosting_concentration_matches_shares(spark):
+    folder = data_dir("odd")
+    shares = [r.share for r in jobs.provider_share(spark, folder).collect()]
+    row = jobs.hosting_concentration(spark, folder).first()
+    assert row.providers == len(shares)
+    assert abs(row.hhi - sum(s * s for s in shares)) < 1e-12
+    assert abs(row.top_share - max(shares)) < 1e-12
+    assert 1.0 / len(shares) - 1e-12 <= row.hhi <= 1.0
