@@ -312,8 +312,8 @@ def ingest_deposit_datasets(spark: SparkSession, source_dir: str, store: TableSt
         remote.WEEKLY_VALIDATOR_SIGNUPS: remote.weekly_validator_signups,
         remote.WEEKLY_DEPOSITOR_SIGNUPS: remote.weekly_depositor_signups,
         remote.DEPOSITOR_TOTALS: remote.depositor_totals,
-        remote.TOTAL_VALIDATORS: lambda r: remote.latest_rows(r, remote.TOTAL_VALIDATORS).select("num_validators"),
-        remote.TOTAL_DEPOSITORS: lambda r: remote.latest_rows(r, remote.TOTAL_DEPOSITORS).select("total_depositors"),
+        remote.TOTAL_VALIDATORS: lambda r: remote.staking_totals_part(r, remote.TOTAL_VALIDATORS),
+        remote.TOTAL_DEPOSITORS: lambda r: remote.staking_totals_part(r, remote.TOTAL_DEPOSITORS),
     }
     summary = []
     for query_id, target, mode in remote.DATASETS:
@@ -774,16 +774,10 @@ def _in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> di
 
 
 def _totals_row(run: JobRun) -> DataFrame:
-    num_validators = _dataset(
-        run, "dn_total_validators",
-        lambda r: remote.latest_rows(r, remote.TOTAL_VALIDATORS).where("row_pos = 0").select("num_validators"),
-    )
-    num_depositors = _dataset(
-        run, "dn_total_depositors",
-        lambda r: remote.latest_rows(r, remote.TOTAL_DEPOSITORS).where("row_pos = 0").select("total_depositors"),
-    )
-    # Both totals tables hold at most one row.
-    return num_validators.limit(1).crossJoin(num_depositors.limit(1))
+    num_validators = _dataset(run, "dn_total_validators", lambda r: remote.staking_totals_part(r, remote.TOTAL_VALIDATORS))
+    num_depositors = _dataset(run, "dn_total_depositors", lambda r: remote.staking_totals_part(r, remote.TOTAL_DEPOSITORS))
+    # Both totals tables hold at most one row (the first record of their result).
+    return num_validators.crossJoin(num_depositors)
 
 
 def _distinct_validators(run: JobRun) -> tuple[str, DataFrame]:

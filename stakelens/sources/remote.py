@@ -108,10 +108,16 @@ def depositor_totals(results: DataFrame) -> DataFrame:
     return rows.select("depositor", "eth_deposited", "eth_deposited_last_30days")
 
 
+def staking_totals_part(results: DataFrame, query_id: int) -> DataFrame:
+    """The first record of a one-row totals dataset (at most one row)."""
+    column = ROW_SCHEMAS[query_id].fieldNames()[0]
+    return latest_rows(results, query_id).where("row_pos = 0").select(column)
+
+
 def staking_totals(results: DataFrame) -> DataFrame:
     """One row from the first record of each totals dataset; none if either is missing."""
-    validators = latest_rows(results, TOTAL_VALIDATORS).where("row_pos = 0").select("num_validators")
-    depositors = latest_rows(results, TOTAL_DEPOSITORS).where("row_pos = 0").select("total_depositors")
+    validators = staking_totals_part(results, TOTAL_VALIDATORS)
+    depositors = staking_totals_part(results, TOTAL_DEPOSITORS)
     # Both sides hold at most one row, so this cross join pairs single rows.
     return validators.crossJoin(depositors)
 
