@@ -55,6 +55,9 @@ CLUSTER_COLUMNS = {
     "peers": "nw_last_updated",
 }
 
+# Appends allowed after the latest snapshot before a table is compacted.
+COMPACT_AFTER = 64
+
 SNAPSHOT = "snapshot"
 APPEND = "append"
 
@@ -190,8 +193,24 @@ class TableStore:
         return self._commit(name, df, SNAPSHOT, tag)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add the rows of ``df`` to ``name``; returns the appended rows."""
-        return self._commit(name, df, APPEND, tag)
+        """Add the rows of ``df`` to ``name``; returns the appended rows.
+
+        Once more than ``COMPACT_AFTER`` appends follow the latest snapshot,
+        the table is compacted, so readers never union an unbounded number of
+        small versions (a long-running stream appends once per batch).
+        """
+        appended = self._commit(name, df, APPEND, tag)
+        if self._appends_since_snapshot(name) > COMPACT_AFTER:
+            self.compact(name)
+        return appended
+
+    def _appends_since_snapshot(self, name: str) -> int:
+        count = 0
+        for entry in reversed(self._log(name)):
+            if entry.kind == SNAPSHOT:
+                break
+            count += 1
+        return count
 
     def stream_checkpoint(self, stream: str) -> str:
         """Checkpoint folder of a stream writing into this store.

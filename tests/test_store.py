@@ -54,3 +54,14 @@ def test_reopened_store_sees_commits(spark, store):
     again = TableStore(spark, store.root, store.seed_dir)
     assert again.version("load_reports_probe") == 1
     assert _ids(again.table("load_reports_probe")) == [1]
+
+
+def test_appends_compact_automatically(spark, store, monkeypatch):
+    import stakelens.sources.store as store_module
+
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    row = spark.createDataFrame([(1,)], "x int")
+    appended = [store.append("probe", row) for _ in range(5)]
+    assert all(a.count() == 1 for a in appended)
+    assert store.table("probe").count() == 5
+    assert store._appends_since_snapshot("probe") <= 3
