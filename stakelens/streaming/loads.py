@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from stakelens import schemas
 from stakelens.operators.incremental import high_water_mark
+from stakelens.operators.keys import has_rows
 from stakelens.plans import dashboards as dash
 from stakelens.plans import ingest
 from stakelens.sources import feeds, pages as page_src
@@ -223,6 +224,9 @@ def stream_peer_docs(
         if b.done("peers"):
             return
         candidates = ingest.peer_candidates(batch, cursor, as_of)
+        if not has_rows(candidates):
+            # Only unchanged or unconnectable documents: the table stays as it is.
+            return
         merged = ingest.merge_newest(store.table("peers").select(*schemas.PEERS.fieldNames()), candidates)
         store.overwrite("peers", merged, b.tag)
 
