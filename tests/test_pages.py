@@ -102,3 +102,10 @@ def test_map_execution_clients(spark):
         _, client_id, client_name = reference_fields(latest[ip][1]) if ip in latest else (False, None, None)
         expected[ip] = (client_id or "", client_name or "")
     assert {r.ip: (r.client_id, r.client_name) for r in appended} == expected
+
+
+def test_character_references(spark):
+    from stakelens.functions.html import decode_entities
+
+    df = spark.createDataFrame([("a&#65;b&#x42;c&#128512;d&amp;lt;e&#233;",)], "s string")
+    assert df.select(decode_entities("s").alias("d")).first().d == "aAbBc\U0001F600d&lt;eé"
