@@ -9,6 +9,9 @@ keeps its last value. Nested tables are not supported.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,38 +21,27 @@ _TABLE = r"(?is)<table\b[^>]*>(.*?)(?:</table\s*>|$)"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)(?:</tr\s*>|(?=<tr\b)|$)"
 _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|$)"
 
-# Named HTML entities decoded in cell text; '&amp;' is decoded last so that
-# '&amp;lt;' becomes the text '&lt;'.
-NAMED_ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&copy;", "©"),
-    ("&reg;", "®"),
-]
-
-
-def _decode_numeric(text: Column) -> Column:
-    """Replace decimal ``&#NN;`` and hex ``&#xHH;`` references by their characters."""
-
-    def one(acc: Column, ref: Column) -> Column:
-        body = F.regexp_extract(ref, r"^&#([xX]?)([0-9A-Fa-f]+);$", 2)
-        is_hex = F.regexp_extract(ref, r"^&#([xX]?)", 1) != ""
-        code = F.when(is_hex, F.conv(body, 16, 10)).otherwise(body).cast("long")
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        return F.when(code.between(1, 0x10FFFF), F.replace(acc, ref, char)).otherwise(acc)
+# The standard named references, such as 'amp;', as a map from name to text.
+_NAMES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
 
-    refs = F.array_distinct(F.regexp_extract_all(text, F.lit(r"&#(?:[0-9]+|[xX][0-9A-Fa-f]+);"), 0))
-    return F.aggregate(refs, text, one)
+_REFERENCE_OR_TEXT = r"&#[0-9]+;|&#[xX][0-9A-Fa-f]+;|&[A-Za-z][A-Za-z0-9]*;|[^&]+|&"
 
 
 def decode_entities(text: str | Column) -> Column:
-    out = _decode_numeric(col_(text))
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Replace each character reference by its text, once; unknown ones stay."""
+    names = F.from_json(F.lit(_NAMES), "map<string,string>")
+
+    def one(part: Column) -> Column:
+        body = F.substring_index(F.substr(part, F.lit(2)), ";", 1)
+        hexadecimal = F.lower(body).startswith("#x")
+        digits = F.ltrim(F.translate(F.lower(body), "#x", "  "))
+        code = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        numeric = F.when(code.between(1, 0x10FFFF), char)
+        known = F.when(body.startswith("#"), numeric).otherwise(F.try_element_at(names, body))
+        return F.when(part.startswith("&") & part.endswith(";"), F.coalesce(known, part)).otherwise(part)
+
+    return F.array_join(F.transform(F.regexp_extract_all(col_(text), F.lit(_REFERENCE_OR_TEXT), 0), one), "")
 
 
 def cell_text(cell: Column) -> Column:

@@ -664,10 +664,9 @@ def stream_blocks(
 ) -> DataFrame:
     """Append block predictions from arriving feed pages, exactly once across restarts."""
     run = JobRun(spark, source_dir, store)
-    start = run.store.version("block_guesses") if run.store.version("_stream_blocks_state") == 0 else None
     folder, glob = _landing(source_dir, landing_dir, pattern, "feed_pages")
     streams.stream_blocks(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
-    return run.store.appended_since("block_guesses", start if start is not None else 0, schemas.BLOCKS)
+    return streams.taken_rows(run.store, "blocks", "block_guesses", streams.BLOCK_KEYS).select(*schemas.BLOCKS.fieldNames())
 
 
 def stream_proposals_by_month(
@@ -684,10 +683,9 @@ def stream_proposals_by_month(
 
 
 def _stream_validators(run: JobRun, source_dir, landing_dir, pattern, max_files, feed, target, schema) -> DataFrame:
-    start = run.store.version(target) if run.store.version(f"_stream_{target}_feed_state") == 0 else 0
     folder, glob = _landing(source_dir, landing_dir, pattern, "feed_pages")
     streams.stream_validator_feed(run.spark, run.store, folder, glob, feed, target, max_files)
-    return run.store.appended_since(target, start, schema)
+    return streams.taken_rows(run.store, f"{target}_feed", target, ["validatorindex"]).select(*schema.fieldNames())
 
 
 def stream_validator_info(
@@ -721,10 +719,9 @@ def stream_new_deposits(
     """Append deposit records of arriving completed executions, each once."""
     run = JobRun(spark, source_dir, store)
     _deposit_table(run)
-    start = run.store.version("dn_validators") if run.store.version("_stream_new_deposits_state") == 0 else 0
     folder, glob = _landing(source_dir, landing_dir, pattern, "remote_results")
     streams.stream_new_deposits(spark, run.store, folder, glob, max_files_per_trigger)
-    return run.store.appended_since("dn_validators", start, schemas.NORMALIZED_DEPOSITS)
+    return run.store.tagged_rows("dn_validators", "new_deposits:", schemas.NORMALIZED_DEPOSITS)
 
 
 def stream_peer_docs(
@@ -744,10 +741,9 @@ def stream_node_pages(
 ) -> DataFrame:
     """Resolve execution clients from arriving node pages, one lookup per worklist IP."""
     run = JobRun(spark, source_dir, store)
-    start = run.store.version("ip_clients") if run.store.version("_stream_node_pages_worklist") == 0 else 0
     folder, glob = _landing(source_dir, landing_dir, pattern, "node_pages")
     streams.stream_node_pages(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
-    return run.store.appended_since("ip_clients", start, schemas.IP_CLIENTS)
+    return streams.taken_rows(run.store, "node_pages", "ip_clients", ["ip"]).select(*schemas.IP_CLIENTS.fieldNames())
 
 
 # Whole refreshes -------------------------------------------------------------------

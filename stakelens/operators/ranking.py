@@ -1,14 +1,13 @@
 """Rows at a group's extreme (latest or earliest per key), ties kept.
 
-Implemented as an aggregate plus a semi-join on ``keys + [order]`` rather
-than a window: the aggregate combines map-side, and the join hashes on the
-key *and* the order column, so a proposer with a third of all blocks is
-spread over many tasks instead of landing in one window partition.
+A filter on the rank within the key. Spark keeps only the top rows of each
+task before the shuffle, so one scan is enough and a proposer with a third of
+all blocks sends a few rows from each task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,9 +25,8 @@ def rows_at_extreme(df: DataFrame, keys: list[str], order: str, largest: bool =
     ``order IN (SELECT max(order) ... same key)`` subquery.
     """
     rows = _non_null(df, keys, order)
-    pick = F.max if largest else F.min
-    extremes = rows.groupBy(*keys).agg(pick(order).alias(order))
-    return rows.join(extremes, on=[*keys, order], how="left_semi")
+    ends = Window.partitionBy(*keys).orderBy(F.desc(order) if largest else F.asc(order))
+    return rows.withColumn("_rank", F.rank().over(ends)).where("_rank = 1").drop("_rank")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:

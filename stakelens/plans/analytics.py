@@ -21,7 +21,7 @@ from stakelens.operators.ranking import first_and_last_value
 from stakelens.plans.network import provider_share
 
 # Relative error target of the approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.01
+SKETCH_BITS = 12
 
 
 # Blocks ------------------------------------------------------------------------
@@ -38,7 +38,7 @@ def client_migrations(blocks: DataFrame) -> DataFrame:
 def approx_proposers_by_month(blocks: DataFrame) -> DataFrame:
     rows = blocks.where(F.col("proposer_index").isNotNull() & F.col("slot").isNotNull())
     return rows.groupBy(chain.month_start(chain.slot_to_date("slot")).alias("month"), "predicted_client").agg(
-        F.approx_count_distinct("proposer_index", APPROX_RSD).alias("approx_proposers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("proposer_index", F.lit(SKETCH_BITS))).alias("approx_proposers")
     )
 
 
@@ -245,7 +245,7 @@ def top_depositors(deposits: DataFrame, k: int = 20) -> DataFrame:
 def approx_depositor_validators(deposits: DataFrame) -> DataFrame:
     rows = staking.normalized_deposits(deposits)
     return rows.groupBy("depositor").agg(
-        F.approx_count_distinct("validator", APPROX_RSD).alias("approx_validators")
+        F.hll_sketch_estimate(F.hll_sketch_agg("validator", F.lit(SKETCH_BITS))).alias("approx_validators")
     )
 
 

@@ -230,8 +230,8 @@ def staking_overview(
     def split_sum(df: DataFrame, time_col: str, count_col: str, prefix: str) -> DataFrame:
         t, n = F.col(time_col), F.col(count_col)
         return df.agg(
-            F.sum(F.when(t >= cut, n)).alias(f"new_{prefix}"),
-            F.sum(F.when(t < cut, n)).alias(f"prev_{prefix}"),
+            F.sum(F.when(t >= cut, n).otherwise(0)).alias(f"new_{prefix}"),
+            F.sum(F.when(t < cut, n).otherwise(0)).alias(f"prev_{prefix}"),
         )
 
     deps = split_sum(weekly_depositors, "week", "depositor_count", "depositors")

@@ -9,10 +9,10 @@ d AS (SELECT CAST(strptime(regexp_replace(trim(r.week), '\s*UTC$', ''), '%Y-%m-%
   WHERE query_id = 4100913 AND state = 'QUERY_STATE_COMPLETED'
   ORDER BY submitted_at DESC, execution_id DESC LIMIT 1) l
   WHERE json_valid(body)) x),
-vs AS (SELECT sum(n) FILTER (WHERE w >= TIMESTAMP '2022-12-15 12:00:00') AS new_v,
-              sum(n) FILTER (WHERE w < TIMESTAMP '2022-12-15 12:00:00') AS prev_v FROM v),
-ds AS (SELECT sum(n) FILTER (WHERE w >= TIMESTAMP '2022-12-15 12:00:00') AS new_d,
-              sum(n) FILTER (WHERE w < TIMESTAMP '2022-12-15 12:00:00') AS prev_d FROM d),
+vs AS (SELECT sum(CASE WHEN w >= TIMESTAMP '2022-12-15 12:00:00' THEN n ELSE 0 END) AS new_v,
+              sum(CASE WHEN w < TIMESTAMP '2022-12-15 12:00:00' THEN n ELSE 0 END) AS prev_v FROM v),
+ds AS (SELECT sum(CASE WHEN w >= TIMESTAMP '2022-12-15 12:00:00' THEN n ELSE 0 END) AS new_d,
+              sum(CASE WHEN w < TIMESTAMP '2022-12-15 12:00:00' THEN n ELSE 0 END) AS prev_d FROM d),
 t AS (SELECT v.n AS num_validators, d.n AS total_depositors
       FROM (SELECT CAST(json_extract(body, '$.result.rows[0].num_validators') AS BIGINT) AS n FROM (SELECT body FROM remote_results
   WHERE query_id = 4101106 AND state = 'QUERY_STATE_COMPLETED'

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,9 +12,8 @@ from pyspark.sql import SparkSession
 STORE_DIR_CONF = "stakelens.store.dir"
 AS_OF_CONF = "stakelens.as_of"
 
-# The landed snapshot ends at this instant; jobs that stamp rows or cut
-# windows use it unless ``stakelens.as_of`` names another instant.
-SNAPSHOT_AS_OF = _dt.datetime(2023, 1, 15, 12, 0, 0, tzinfo=_dt.timezone.utc)
+# Gives the clock where the session doesn't, for processes that replay old data.
+AS_OF_VARIABLE = "STAKELENS_AS_OF"
 
 
 def local_session(app: str = "stakelens", cores: str = "*", partitions: int = 8) -> SparkSession:
@@ -42,12 +42,12 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def job_as_of(spark: SparkSession) -> _dt.datetime:
-    """The clock of a job run: ``stakelens.as_of`` if set, else the snapshot end."""
-    text = spark.conf.get(AS_OF_CONF, None)
+    """The clock of a job run: ``stakelens.as_of`` or the environment's ``STAKELENS_AS_OF``, else now."""
+    text = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
     if text:
         parsed = _dt.datetime.fromisoformat(text)
         return parsed if parsed.tzinfo else parsed.replace(tzinfo=_dt.timezone.utc)
-    return SNAPSHOT_AS_OF
+    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
 
 
 def store_root(spark: SparkSession) -> str:

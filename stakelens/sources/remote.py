@@ -135,14 +135,26 @@ def new_deposit_records(results: DataFrame) -> DataFrame:
     )
 
 
+# A number outside strings, found from the end of the one before.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def result_fields(results: DataFrame) -> DataFrame:
     """Completed executions' records as (execution_id, query_id, submitted_at, row_pos, field, value).
 
-    Values are the JSON text of each field: strings unquoted, nested values as
-    compact JSON, JSON null as NULL.
+    Values are the JSON text of each field: numbers as written, strings
+    unquoted, nested values as compact JSON, JSON null as NULL.
     """
     done = completed(results)
-    rows = _rows_of(F.col("body"), MapType(StringType(), StringType()))
+    record = MapType(StringType(), StringType())
+    # A reader prints numbers anew and may lose digits, so they are read as text;
+    # nested values come from the body as it is, where their numbers have no quotes.
+    quoted = _rows_of(F.regexp_replace("body", _BARE_NUMBER, '$1"$2"'), record)
+    rows = F.zip_with(
+        quoted,
+        _rows_of(F.col("body"), record),
+        lambda text, plain: F.map_zip_with(text, plain, lambda _, a, b: F.when(b.rlike(r"^[\[{]"), b).otherwise(a)),
+    )
     per_row = done.select(
         "execution_id", "query_id", "submitted_at", F.posexplode(rows).alias("row_pos", "record")
     )

@@ -55,9 +55,6 @@ CLUSTER_COLUMNS = {
     "peers": "nw_last_updated",
 }
 
-# Appends allowed after the latest snapshot before a table is compacted.
-COMPACT_AFTER = 64
-
 SNAPSHOT = "snapshot"
 APPEND = "append"
 
@@ -135,7 +132,12 @@ class TableStore:
         log = self._log(name)
         snapshots = [e for e in log if e.kind == SNAPSHOT]
         start = snapshots[-1].version if snapshots else 0
-        appends = [self._read_version(e) for e in log if e.kind == APPEND and e.version > start]
+        # Appends of one schema are read together, so many of them are still one scan.
+        folders: dict[str, list[str]] = {}
+        for e in log:
+            if e.kind == APPEND and e.version > start:
+                folders.setdefault(e.schema_json, []).append(e.folder)
+        appends = [self.spark.read.schema(StructType.fromJson(json.loads(s))).parquet(*f) for s, f in folders.items()]
         if snapshots:
             parts = [self._read_version(snapshots[-1])] + appends
         elif appends and schema is None and name not in STORED and not self._has_seed(name):
@@ -147,13 +149,12 @@ class TableStore:
             result = result.unionByName(part, allowMissingColumns=True)
         return result
 
-    def appended_since(self, name: str, version: int, schema: StructType) -> DataFrame:
-        """Rows appended to ``name`` after ``version`` (empty if none)."""
-        result = self.spark.createDataFrame([], schema)
-        for entry in self._log(name):
-            if entry.kind == APPEND and entry.version > version:
-                result = result.unionByName(self._read_version(entry).select(schema.fieldNames()))
-        return result
+    def tagged_rows(self, name: str, prefix: str, schema: StructType) -> DataFrame:
+        """Rows of the appends to ``name`` whose tags start with ``prefix``."""
+        entries = [e for e in self._log(name) if e.kind == APPEND and (e.tag or "").startswith(prefix)]
+        if not entries:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[e.folder for e in entries])
 
     def rows_written(self, name: str) -> int | None:
         """Rows of the latest commit of ``name``, as counted while it was written."""
@@ -193,24 +194,8 @@ class TableStore:
         return self._commit(name, df, SNAPSHOT, tag)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add the rows of ``df`` to ``name``; returns the appended rows.
-
-        Once more than ``COMPACT_AFTER`` appends follow the latest snapshot,
-        the table is compacted, so readers never union an unbounded number of
-        small versions (a long-running stream appends once per batch).
-        """
-        appended = self._commit(name, df, APPEND, tag)
-        if self._appends_since_snapshot(name) > COMPACT_AFTER:
-            self.compact(name)
-        return appended
-
-    def _appends_since_snapshot(self, name: str) -> int:
-        count = 0
-        for entry in reversed(self._log(name)):
-            if entry.kind == SNAPSHOT:
-                break
-            count += 1
-        return count
+        """Add the rows of ``df`` to ``name``; returns the appended rows."""
+        return self._commit(name, df, APPEND, tag)
 
     def stream_checkpoint(self, stream: str) -> str:
         """Checkpoint folder of a stream writing into this store.
@@ -226,8 +211,8 @@ class TableStore:
     def compact(self, name: str) -> DataFrame:
         """Rewrite the current rows of ``name`` (snapshot plus appends) as one snapshot.
 
-        Appends accumulate as small versions; compacting keeps reads to one
-        folder. Old versions stay on disk until an operator removes them.
+        For an operator to call when a table has gathered many small files; no
+        job does it by itself. Old versions stay on disk until an operator removes them.
         """
         return self.overwrite(name, self.table(name))
 

@@ -5,8 +5,10 @@ files were consumed; each micro-batch is merged into the table store with
 ``foreachBatch``. A micro-batch can run twice (a failure between the store
 commit and the checkpoint commit replays it), so every merge is idempotent:
 commits carry the stream name and batch id as a tag and a replayed batch is
-skipped, and rows are anti-joined against what earlier batches appended.
-Cursors are fixed at the first start and kept in the store, so restarts and
+skipped. Where several landed rows hold one key, the first in page order
+counts, however the files were split or timed: batches only stage their first
+rows with the order, and the target is brought up to date when the run has
+read everything. Cursors are fixed at the first start and kept in the store, so restarts and
 any split into micro-batches give the rows of one batch load over all files.
 """
 
@@ -81,8 +83,60 @@ class _Batch:
         return self.store.has_tag(table, self.tag)
 
 
+# First row per key, whatever the batches ------------------------------------------
+
+
+def first_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """For each key the row that comes first in ``order``."""
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("r")).select(*keys, "r.*")
+
+
+def taken_rows(store: TableStore, stream: str, target: str, keys: list[str]) -> DataFrame:
+    """The rows of ``target`` that the stream put there."""
+    rows = store.table(target)
+    taken = f"_stream_{stream}_taken"
+    return rows.join(store.table(taken), keys, "left_semi") if store.version(taken) else rows.limit(0)
+
+
+def publish(
+    store: TableStore, stream: str, target: str, keys: list[str], order: list[str],
+    finish: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Append the staged first rows whose keys are new to ``target``.
+
+    If a row from before an appended one has landed since, it takes its place;
+    only then is the table rewritten. Rows that other jobs stored stay.
+    """
+    staged, taken = f"_stream_{stream}_rows", f"_stream_{stream}_taken"
+    version = store.version(staged)
+    tag = f"{stream}:to:{version}"
+    if version == 0 or store.has_tag(taken, tag):
+        return
+    rows = store.table(staged)
+    winners = finish(first_rows(rows, keys, order))
+    low, high = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+    stored = store.table(target)
+    near = stored.where(F.col(keys[-1]).between(low, high)) if low is not None else stored.limit(0)
+    own = taken_rows(store, stream, target, keys)
+    values = [c for c in stored.columns if c not in keys and c != "last_updated"]
+    if store.version(taken):
+        changed = winners.join(own.select(*keys, F.struct(*values).alias("_old")), keys).where(
+            ~F.struct(*values).eqNullSafe(F.col("_old"))
+        ).drop("_old")
+        if has_rows(changed):
+            stored = store.overwrite(target, stored.join(changed, keys, "left_anti").unionByName(changed.select(stored.columns)))
+            near = stored.where(F.col(keys[-1]).between(low, high))
+    fresh = store.tagged(target, tag)
+    if fresh is None:
+        fresh = store.append(target, winners.join(near.select(*keys), keys, "left_anti").select(stored.columns), tag)
+    store.append(taken, fresh.select(*keys), tag)
+
+
 # Block predictions ------------------------------------------------------------
 
+BLOCK_KEYS = ["proposer_index", "slot"]
+
 
 def stream_blocks(
     spark: SparkSession,
@@ -94,39 +148,31 @@ def stream_blocks(
     keep_dashboard: bool = False,
     name: str = "blocks",
 ) -> None:
-    """Append new block predictions from arriving pages; optionally keep the monthly counts current."""
+    """Append new block predictions from arriving pages; optionally bring the monthly counts up to date."""
     cursor = int(
         fixed_value(store, name, "slot_cursor", lambda: high_water_mark(store.table("block_guesses"), "slot", -1))
     )
-    if keep_dashboard and store.version("ui_proposals_by_client") == 0:
-        store.overwrite("ui_proposals_by_client", dash.proposals_by_month(store.table("block_guesses"), as_of))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         b = _Batch(store, name, batch_id)
         pages = batch.where(F.col("feed") == feeds.BLOCKS_FEED)
         if not b.done("quarantine_feed_pages"):
             store.append("quarantine_feed_pages", feeds.bad_pages(pages), b.tag)
-        appended = store.tagged("block_guesses", b.tag)
-        if appended is None:
-            elements = ingest.block_elements(pages)
+        elements = ingest.block_elements(pages)
+        if not b.done("quarantine_block_elements"):
             store.append("quarantine_block_elements", ingest.elements_without_keys(elements), b.tag)
-            candidates = ingest.new_blocks(elements, cursor, as_of)
-            seen = store.table("block_guesses").where(F.col("slot") > F.lit(cursor)).select("proposer_index", "slot")
-            fresh = candidates.join(seen, ["proposer_index", "slot"], "left_anti")
-            appended = store.append("block_guesses", fresh, b.tag)
-        if keep_dashboard and not b.done("ui_proposals_by_client"):
-            delta = dash.proposals_by_month(appended, as_of).drop("last_updated")
-            current = store.table("ui_proposals_by_client").drop("last_updated")
-            merged = (
-                current.unionByName(delta)
-                .groupBy("proposal_month", "predicted_client")
-                .agg(F.sum("total_proposals").alias("total_proposals"))
-                .withColumn("last_updated", F.lit(as_of).cast("timestamp"))
-            )
-            store.overwrite("ui_proposals_by_client", merged, b.tag)
+        if not b.done(f"_stream_{name}_rows"):
+            keyed = elements.where(F.col("proposer_index").isNotNull() & (F.col("slot") > F.lit(cursor)))
+            rows = keyed.select(*BLOCK_KEYS, "page_id", F.col("best_guess_single").alias("predicted_client"))
+            store.append(f"_stream_{name}_rows", first_rows(rows, BLOCK_KEYS, ["page_id"]), b.tag)
 
     stream = read_landed(spark, landing_dir, pattern, schemas.FEED_PAGES, max_files_per_trigger)
     run_to_end(stream, name, store, merge)
+    stamp = F.lit(as_of).cast("timestamp")
+    publish(store, name, "block_guesses", BLOCK_KEYS, ["page_id"], lambda rows: rows.drop("page_id").withColumn("last_updated", stamp))
+    if keep_dashboard:
+        # Counted from the table, so blocks that other loads stored count and past months leave the window.
+        store.overwrite("ui_proposals_by_client", dash.proposals_by_month(store.table("block_guesses"), as_of))
 
 
 # Validator feeds ----------------------------------------------------------------
@@ -146,21 +192,21 @@ def stream_validator_feed(
     cursor = int(
         fixed_value(store, name, "index_cursor", lambda: high_water_mark(store.table(target), "validatorindex", -1))
     )
+    columns = schemas.STORED[target].fieldNames()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         b = _Batch(store, name, batch_id)
         pages = batch.where(F.col("feed") == feed)
         if not b.done("quarantine_feed_pages"):
             store.append("quarantine_feed_pages", feeds.bad_pages(pages), b.tag)
-        if b.done(target):
-            return
-        records = feeds.decode_validator_feed(pages, feed)
-        candidates = ingest.new_validator_rows(records, feed, cursor)
-        seen = store.table(target).where(F.col("validatorindex") > F.lit(cursor)).select("validatorindex")
-        store.append(target, candidates.join(seen, "validatorindex", "left_anti"), b.tag)
+        if not b.done(f"_stream_{name}_rows"):
+            above = feeds.decode_validator_feed(pages, feed).where(F.col("validatorindex") > F.lit(cursor))
+            rows = above.select(*columns, "page_id")
+            store.append(f"_stream_{name}_rows", first_rows(rows, ["validatorindex"], ["page_id"]), b.tag)
 
     stream = read_landed(spark, landing_dir, pattern, schemas.FEED_PAGES, max_files_per_trigger)
     run_to_end(stream, name, store, merge)
+    publish(store, name, target, ["validatorindex"], ["page_id"], lambda rows: rows.drop("page_id"))
 
 
 # Deposits ----------------------------------------------------------------------
@@ -191,8 +237,10 @@ def stream_new_deposits(
         if b.done("dn_validators"):
             return
         candidates = ingest.new_deposits(batch, cursor)
-        seen = store.table("dn_validators").where(F.col("block_number") > F.lit(cursor))
-        fresh = candidates.join(seen, candidates.columns, "left_anti")
+        seen = store.table("dn_validators").where(F.col("block_number") > F.lit(cursor)).alias("seen")
+        # A record with a NULL field equals its repetition too.
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in candidates.columns]
+        fresh = candidates.alias("new").join(seen, same, "left_anti")
         store.append("dn_validators", fresh, b.tag)
 
     stream = read_landed(spark, landing_dir, pattern, schemas.REMOTE_RESULTS, max_files_per_trigger)
@@ -245,7 +293,7 @@ def stream_node_pages(
     as_of: _dt.datetime,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Resolve each worklist IP from the first page that arrives for it, once."""
+    """Resolve each worklist IP from its first fetched page, once."""
     name = "node_pages"
     worklist_table = "_stream_node_pages_worklist"
     if store.version(worklist_table) == 0:
@@ -254,23 +302,18 @@ def stream_node_pages(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         b = _Batch(store, name, batch_id)
-        if b.done("ip_clients"):
-            return
-        wanted = batch.join(worklist, "ip", "left_semi")
-        first = (
-            wanted.groupBy("ip")
-            .agg(F.min_by(F.struct("fetched_at", "html"), F.struct("fetched_at", "html")).alias("p"))
-            .select("ip", "p.fetched_at", "p.html")
-        )
-        fields = page_src.page_fields(first)
-        resolved = fields.select(
+        if not b.done(f"_stream_{name}_rows"):
+            wanted = batch.select("ip", "fetched_at", "html").join(worklist, "ip", "left_semi")
+            store.append(f"_stream_{name}_rows", first_rows(wanted, ["ip"], ["fetched_at", "html"]), b.tag)
+
+    def resolve(pages: DataFrame) -> DataFrame:
+        return page_src.page_fields(pages).select(
             "ip",
             F.coalesce("client_id", F.lit("")).alias("client_id"),
             F.coalesce("client_name", F.lit("")).alias("client_name"),
             F.lit(as_of).cast("timestamp").alias("last_updated"),
         )
-        done_ips = store.table("ip_clients").select("ip").where(F.col("ip").isNotNull())
-        store.append("ip_clients", resolved.join(done_ips, "ip", "left_anti"), b.tag)
 
     stream = read_landed(spark, landing_dir, pattern, schemas.NODE_PAGES, max_files_per_trigger)
     run_to_end(stream, name, store, merge)
+    publish(store, name, "ip_clients", ["ip"], ["fetched_at", "html"], resolve)

@@ -33,6 +33,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("stakelens.store.dir", store)
+        .config("stakelens.as_of", "2023-01-15T12:00:00")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

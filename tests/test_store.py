@@ -56,12 +56,11 @@ def test_reopened_store_sees_commits(spark, store):
     assert _ids(again.table("load_reports_probe")) == [1]
 
 
-def test_appends_compact_automatically(spark, store, monkeypatch):
-    import stakelens.sources.store as store_module
-
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+def test_many_appends_are_one_scan(spark, store):
     row = spark.createDataFrame([(1,)], "x int")
-    appended = [store.append("probe", row) for _ in range(5)]
-    assert all(a.count() == 1 for a in appended)
-    assert store.table("probe").count() == 5
-    assert store._appends_since_snapshot("probe") <= 3
+    for _ in range(12):
+        store.append("probe", row)
+        assert store.rows_written("probe") == 1
+    table = store.table("probe")
+    assert table.count() == 12
+    assert table._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
