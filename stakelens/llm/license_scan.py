@@ -63,15 +63,15 @@ LICENSES = [
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in lower case, words only, one spelling each, without copyright lines.
 
-    A copyright line starts with the word or the sign, perhaps after marks.
+    A copyright line starts with the word and has the sign or a year.
     """
     lower = F.lower(text)
     for other, usual in SPELLINGS:
         lower = F.replace(lower, F.lit(other), F.lit(usual))
     marked = F.replace(F.replace(lower, F.lit("(c)"), F.lit("copyright")), F.lit("©"), F.lit("copyright"))
     words = F.regexp_replace(marked, r"[^\p{L}\p{N}\n]+", " ")
-    lines = F.transform(F.split(words, "\n"), F.trim)
-    return F.filter(lines, lambda line: (line != "") & ~line.startswith("copyright"))
+    lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
+    return F.filter(lines, lambda line: (line != "") & ~line.rlike(r"^copyright (copyright\b|.*\b\d{4}\b)"))
 
 
 def _whole(lines: Column) -> Column:
