@@ -31,7 +31,7 @@ MOST_DIFFERENT = 2 * (PLACES // CHUNK) - 1
 # Members of a key are compared in blocks of this many, pairs of blocks being
 # dealt to different tasks; small keys are handed over together, about
 # BUCKET rows at a time.
-BLOCK = 128
+BLOCK = 512
 BUCKET = 1024
 
 _MULTIPLIERS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
