@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,6 @@ from stakelens.llm.words import text_slices
 
 SPACE = "▁"
 
-# A new line is in no piece, so it is a word of its own. Where no piece goes on
-# with a mark after a letter or digit, marks begin a new word, which leaves far
-# fewer different words.
-_WORDS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-_SHORT_WORDS = re.compile(rf"\n|{SPACE}*[^\w{SPACE}\n]*\w+|{SPACE}*[^\w{SPACE}\n]+|{SPACE}+")
-_LETTER_MARK = re.compile(r"\w\W")
-
 # Words this frequent are looked up in memory; the others are joined.
 FREQUENT = 300_000
 
@@ -44,6 +38,22 @@ FREQUENT = 300_000
 LONG_WORD = 48
 
 
+def word_pattern(pairs: frozenset[str]) -> re.Pattern:
+    """Matches the words of a text, given all pairs of neighbours that pieces contain.
+
+    A new line is in no piece, so it is a word of its own. A mark begins a new
+    word unless some piece joins it to a letter like the one before; digits
+    are apart if no piece has them next to anything. This leaves far fewer
+    different words.
+    """
+    joining = {pair[0] for pair in pairs if re.fullmatch(rf"\w[^\w{SPACE}]", pair)} | {"_"}
+    joint = "".join(map(re.escape, sorted(joining)))
+    digits = "" if any(re.search("[0-9]", pair) for pair in pairs) else "0-9"
+    letter, mark = rf"[^\W{digits}{joint}]", rf"(?:[^\w{SPACE}\n]|[{joint}])"
+    word = rf"{SPACE}*{mark}*{letter}+(?:[{joint}]{mark}*{letter}*)*|{SPACE}*{mark}+|{SPACE}+|\n"
+    return re.compile(word + ("|[0-9]+" if digits else ""))
+
+
 @dataclass
 class Pieces:
     """The piece table of a model: texts and scores by id, and the ids of single bytes."""
@@ -66,14 +76,9 @@ class Pieces:
         names = [model.id_to_piece(i) for i in ids]
         special = frozenset(i for i in ids if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
         pairs = frozenset(name[k : k + 2] for i, name in enumerate(names) if i not in special for k in range(len(name) - 1))
-        split = _WORDS if any(map(_LETTER_MARK.match, pairs)) else _SHORT_WORDS
         first = names.index("<0x00>")
         raw = [bytes([i - first]) if model.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
-        return cls(names, [model.get_score(i) for i in ids], first, special, pairs, split, raw)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(name, i, -score) for i, (name, score) in enumerate(zip(self.names, self.scores)) if i not in self.unused]
-        return spark.createDataFrame(rows, "piece string, id int, rank double")
+        return cls(names, [model.get_score(i) for i in ids], first, special, pairs, word_pattern(pairs), raw)
 
     def words(self, text: str) -> list[str]:
         """The words of a text as the model sees it: a space is put in front, and spaces are marked."""
@@ -97,18 +102,58 @@ class Pieces:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def _fold(edges: Column, length: Column) -> Column:
-    """Merge the characters of a word along its edges, best rank first; gives the start of each piece and the end.
+class Edges:
+    """Edges of a lattice as single numbers, which sort in merge order.
 
-    An edge is taken if both its ends still are borders with one border between.
+    From the top: rank of the piece, end of the edge, its length, piece id.
+    Among equal ranks the leftmost merge comes first, and what it makes
+    possible right after it.
     """
 
-    def merge(borders: Column, edge: Column) -> Column:
-        place = F.array_position(borders, edge["start"]).cast("int")
-        fits = (place > 0) & F.get(borders, place + 1).eqNullSafe(edge["end"])
-        return F.when(fits, F.array_remove(borders, F.get(borders, place))).otherwise(borders)
+    def __init__(self, pieces: Pieces):
+        self.usable = [i for i in range(len(pieces.names)) if i not in pieces.unused]
+        self.pieces = pieces
+        self.longest = max(len(pieces.names[i]) for i in self.usable)
+        self.id_bits = len(pieces.names).bit_length()
+        self.end_from = self.id_bits + self.longest.bit_length()
+        self.rank_from = 63 - self.id_bits
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The piece table: ``piece`` and its ``edge`` with an end of 0."""
+        scores = self.pieces.scores
+        ranks = {score: rank for rank, score in enumerate(sorted({scores[i] for i in self.usable}, reverse=True))}
+        names = [(self.pieces.names[i], i) for i in self.usable]
+        rows = [(name, ranks[scores[i]] << self.rank_from | len(name) << self.id_bits | i) for name, i in names]
+        return spark.createDataFrame(rows, "piece string, edge long")
+
+    def id(self, edge: Column) -> Column:
+        return edge.bitwiseAND(F.lit((1 << self.id_bits) - 1)).cast("int")
+
+    def without_rank(self, edge: Column) -> Column:
+        return edge.bitwiseAND(F.lit((1 << self.rank_from) - 1))
+
+    def size(self, edge: Column) -> Column:
+        return F.shiftright(edge, self.id_bits).bitwiseAND(F.lit((1 << self.end_from - self.id_bits) - 1)).cast("int")
 
-    return F.aggregate(edges, F.sequence(F.lit(0), length), merge)
+    def end(self, edge: Column) -> Column:
+        return F.shiftright(self.without_rank(edge), self.end_from).cast("int")
+
+    def start_place(self, borders: Column, edge: Column) -> Column:
+        """Where the start of the edge stands among the borders, from 1; 0 if it is none."""
+        return F.array_position(borders, self.end(edge) - self.size(edge)).cast("int")
+
+    def fold(self, edges: Column, length: Column) -> Column:
+        """Merge the characters of a word along its sorted edges; gives the start of each piece and the end.
+
+        An edge is taken if both its ends still are borders with one border between.
+        """
+
+        def merge(borders: Column, edge: Column) -> Column:
+            place = self.start_place(borders, edge)
+            fits = (place > 0) & F.get(borders, place + 1).eqNullSafe(self.end(edge))
+            return F.when(fits, F.array_remove(borders, F.get(borders, place))).otherwise(borders)
+
+        return F.aggregate(F.filter(edges, lambda edge: self.size(edge) > 1), F.sequence(F.lit(0), length), merge)
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -116,34 +161,49 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
     Characters that are no piece become the pieces of their UTF-8 bytes.
     """
-    longest = max(len(name) for i, name in enumerate(pieces.names) if i not in pieces.unused)
+    lattice = Edges(pieces)
     length = F.length("word")
-    starts = words.select("word", "uses", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-    ends = F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, length)))
-    parts = starts.select("word", "uses", "start", ends.alias("end")).withColumn(
-        "piece", F.substr("word", F.col("start") + 1, F.col("end") - F.col("start"))
-    )
-    # Among equal ranks the leftmost merge comes first, and what it makes possible right after it.
-    edge = F.struct("rank", "end", (-F.col("start")).alias("back"), "start", "id")
-    lattice = (
-        parts.join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left")
-        .where("id is not null or end = start + 1")
-        .groupBy("word", "uses")
-        .agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    # Numbered rows come to the grouping in its order, which makes its sort cheap.
+    numbered = words.select(F.monotonically_increasing_id().alias("row"), "word", "uses")
+    starts = numbered.select("*", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+    ends = F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + lattice.longest, length)))
+    parts = starts.select("*", ends.alias("end")).withColumn("piece", F.substr("word", F.col("start") + 1, F.col("end") - F.col("start")))
+    edge = F.col("edge") + F.shiftleft(F.col("end").cast("long"), lattice.end_from)
+    folded = (
+        parts.join(F.broadcast(lattice.table(words.sparkSession)), "piece", "left")
+        .where("edge is not null or end = 1")  # the first character keeps a word without edges
+        .groupBy("row", "word", "uses")
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        .withColumn("borders", lattice.fold(F.col("edges"), length))
     )
-    folded = lattice.withColumn("borders", _fold(F.filter("edges", lambda e: e["end"] - e["start"] > 1), length))
 
-    def ids(start: Column, place: Column) -> Column:
-        end = F.get("borders", place + 1)
-        found = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end) & e["id"].isNotNull())
+    def taken(edge: Column) -> Column:
+        place = lattice.start_place(F.col("borders"), edge)
+        return (place > 0) & F.get("borders", place).eqNullSafe(lattice.end(edge))
+
+    path = F.sort_array(F.transform(F.filter("edges", taken), lattice.without_rank))
+
+    def ids(start: Column) -> Column:
+        found = F.filter("path", lambda edge: lattice.end(edge) - lattice.size(edge) == start)
         raw = F.hex(F.encode(F.substr("word", start + 1, F.lit(1)), "utf-8"))
         byte = F.transform(
             F.sequence(F.lit(1), F.length(raw) - 1, F.lit(2)),
             lambda k: F.conv(F.substr(raw, k, F.lit(2)), 16, 10).cast("int") + pieces.bytes_from,
         )
-        return F.when(F.size(found) > 0, F.transform(found, lambda e: e["id"])).otherwise(byte)
+        return F.when(F.size(found) > 0, F.transform(found, lattice.id)).otherwise(byte)
+
+    complete = F.size("path") == F.size("borders") - 1
+    with_bytes = F.flatten(F.transform(F.slice("borders", F.lit(1), F.size("borders") - 1), ids))
+    return folded.withColumn("path", path).select(
+        "word", "uses", F.when(complete, F.transform("path", lattice.id)).otherwise(with_bytes).alias("ids")
+    )
+
 
-    return folded.select("word", "uses", F.flatten(F.transform(F.slice("borders", F.lit(1), F.size("borders") - 1), ids)).alias("ids"))
+def known_ids(words: pa.Array, ids: pa.ListArray) -> dict[str, bytes]:
+    """The ids of each word as the bytes of 32-bit numbers."""
+    values = np.asarray(ids.flatten(), np.int32).tobytes()
+    bounds = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids)))]) * 4
+    return {word: values[a:b] for word, a, b in zip(words.to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist())}
 
 
 def _count_words(pieces: Pieces):
@@ -180,12 +240,10 @@ def _put_together(pieces: Pieces, known: dict[str, bytes]):
             for start, texts in text_slices(batch.column("text")):
                 part = batch.slice(start, len(texts))
                 encoded, exact = [], []
-                for text, rare in zip(texts.to_pylist(), part.column("rare")):
-                    words = pieces.words(text)
-                    own = {}
-                    if rare.is_valid:
-                        own = {x["word"].as_py(): np.asarray(x["ids"].values, np.int32).tobytes() for x in rare}
-                    encoded.append(np.frombuffer(b"".join([known.get(word) or own[word] for word in words]), np.int32))
+                found = part.column("rare").flatten()
+                own = known_ids(found.field("word"), found.field("ids"))
+                for text in texts.to_pylist():
+                    encoded.append(np.frombuffer(b"".join([known.get(word) or own[word] for word in pieces.words(text)]), np.int32))
                     exact.append(pieces.decode(encoded[-1]) == text.replace(SPACE, " "))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(encoded, pa.list_(pa.int32())), pa.array(exact)], names=["doc_id", "ids", "round_trip"]
@@ -207,7 +265,7 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
     counted = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
     encoded = saved(encode_words(counted, pieces))
     top = encoded.orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word", "ids").toArrow()
-    known = {word: np.asarray(ids.values, np.int32).tobytes() for word, ids in zip(top.column("word").to_pylist(), top.column("ids"))}
+    known = known_ids(top.column("word").combine_chunks(), top.column("ids").combine_chunks())
 
     named = F.coalesce("doc_id", F.lit(-1))
     rare = (
