@@ -248,8 +248,10 @@ def decode_peer_documents(spark: SparkSession, source_dir: str, store: TableStor
     return peer_src.decode_documents(run.table("peer_docs"), run.as_of)
 
 
-def _quarantine_pages(run: JobRun, pages: DataFrame, feed: str) -> None:
-    bad = feeds.bad_pages(pages.where(F.col("feed") == feed))
+def _quarantine_pages(run: JobRun, pages: DataFrame) -> None:
+    """Add pages that cannot load to ``quarantine_feed_pages``, each page once over all runs."""
+    known = run.store.table("quarantine_feed_pages", schemas.QUARANTINED_PAGES).select("page_id")
+    bad = feeds.bad_pages(pages).join(known, "page_id", "left_anti")
     run.store.append("quarantine_feed_pages", bad.withColumn("quarantined_at", F.lit(run.as_of).cast("timestamp")))
 
 
@@ -258,7 +260,7 @@ def ingest_blocks(spark: SparkSession, source_dir: str, store: TableStore | None
     run = JobRun(spark, source_dir, store)
     cursor = high_water_mark(run.table("block_guesses"), "slot", ingest.EMPTY_SLOT_CURSOR)
     pages = run.table("feed_pages").where(F.col("feed") == feeds.BLOCKS_FEED)
-    _quarantine_pages(run, pages, feeds.BLOCKS_FEED)
+    _quarantine_pages(run, pages)
     elements = ingest.block_elements(pages)
     run.store.append("quarantine_block_elements", ingest.elements_without_keys(elements))
     return run.store.append("block_guesses", ingest.new_blocks(elements, cursor, run.as_of))
@@ -267,7 +269,7 @@ def ingest_blocks(spark: SparkSession, source_dir: str, store: TableStore | None
 def _ingest_validator_feed(run: JobRun, feed: str, target: str) -> DataFrame:
     cursor = high_water_mark(run.table(target), "validatorindex", ingest.EMPTY_INDEX_CURSOR)
     pages = run.table("feed_pages").where(F.col("feed") == feed)
-    _quarantine_pages(run, pages, feed)
+    _quarantine_pages(run, pages)
     records = feeds.decode_validator_feed(pages, feed)
     return run.store.append(target, ingest.new_validator_rows(records, feed, cursor))
 
@@ -286,6 +288,15 @@ def ingest_validator_performance(
     return _ingest_validator_feed(run, feeds.VALIDATOR_PERFORMANCE_FEED, "validator_returns")
 
 
+def validator_balance_refresh(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace ``validator_records`` with the newest landed record of every validator."""
+    run = JobRun(spark, source_dir, store)
+    again = run.table("refetched_pages").withColumn("feed", F.lit(feeds.VALIDATOR_INFO_FEED))
+    pages = run.table("feed_pages").where(F.col("feed") == feeds.VALIDATOR_INFO_FEED).unionByName(again)
+    _quarantine_pages(run, pages)
+    return run.store.overwrite("validator_records", ingest.refreshed_validators(run.table("validator_records"), pages))
+
+
 def _deposit_table(run: JobRun) -> DataFrame:
     """The normalized deposit table, backfilled from the legacy rows on first use."""
     if run.store.version("dn_validators") == 0:
@@ -293,18 +304,52 @@ def _deposit_table(run: JobRun) -> DataFrame:
     return run.table("dn_validators")
 
 
+def _whole_deposit_table(run: JobRun) -> DataFrame:
+    """The normalized deposit table as one version, so its row count is that of the table."""
+    return run.store.compact("dn_validators") if run.store.version("dn_validators") else _deposit_table(run)
+
+
 def ingest_new_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Append completed deposit-query records above the stored block cursor to ``dn_validators``."""
     run = JobRun(spark, source_dir, store)
+    return _append_deposits(run, run.table("remote_results"))
+
+
+def _append_deposits(run: JobRun, results: DataFrame) -> DataFrame:
     cursor = high_water_mark(_deposit_table(run), "block_number", ingest.EMPTY_BLOCK_NUMBER_CURSOR)
-    new = ingest.new_deposits(run.table("remote_results"), cursor)
-    return run.store.append("dn_validators", new)
+    return run.store.append("dn_validators", ingest.new_deposits(results, cursor))
+
+
+def _append_legacy_deposits(run: JobRun, results: DataFrame) -> DataFrame:
+    cursor = high_water_mark(run.table("deposits"), "block_number", ingest.EMPTY_BLOCK_NUMBER_CURSOR)
+    return run.store.append("deposits", ingest.new_legacy_deposits(results, cursor))
+
+
+def _replace_labels(run: JobRun, results: DataFrame) -> DataFrame:
+    """Without a completed execution the stored labels stay, and no rows are returned."""
+    rows = remote.depositor_labels(results)
+    if remote.completed(results, remote.LABELS).isEmpty():
+        return rows
+    return run.store.overwrite("depositor_labels", rows)
+
+
+def ingest_legacy_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Append completed legacy-deposit records above the stored block cursor to ``deposits``."""
+    run = JobRun(spark, source_dir, store)
+    return _append_legacy_deposits(run, run.table("large_results"))
+
+
+def ingest_depositor_labels(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace ``depositor_labels`` with the latest completed result."""
+    run = JobRun(spark, source_dir, store)
+    return _replace_labels(run, run.table("large_results"))
 
 
 def ingest_deposit_datasets(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Route every remote dataset to its table: deposits append, the rest replace.
 
-    Returns one row per dataset: ``query_id, target, mode, rows_written``.
+    Returns one row per dataset: ``query_id, target, mode, rows_written``. A
+    dataset that was never completed writes nothing to its table.
     """
     run = JobRun(spark, source_dir, store)
     results = run.table("remote_results")
@@ -315,14 +360,16 @@ def ingest_deposit_datasets(spark: SparkSession, source_dir: str, store: TableSt
         remote.TOTAL_VALIDATORS: lambda r: remote.staking_totals_part(r, remote.TOTAL_VALIDATORS),
         remote.TOTAL_DEPOSITORS: lambda r: remote.staking_totals_part(r, remote.TOTAL_DEPOSITORS),
     }
+    loads = {remote.NEW_DEPOSITS: _append_deposits, remote.LEGACY_DEPOSITS: _append_legacy_deposits, remote.LABELS: _replace_labels}
     summary = []
     for query_id, target, mode in remote.DATASETS:
-        if mode == "append":
-            cursor = high_water_mark(_deposit_table(run), "block_number", ingest.EMPTY_BLOCK_NUMBER_CURSOR)
-            written = run.store.append(target, ingest.new_deposits(results, cursor))
+        before = run.store.version(target)
+        if query_id in loads:
+            loads[query_id](run, results)
         else:
-            written = run.store.overwrite(target, builders[query_id](results))
-        summary.append((query_id, target, mode, run.store.rows_written(target)))
+            run.store.overwrite(target, builders[query_id](results))
+        rows = run.store.rows_written(target) if run.store.version(target) > before else 0
+        summary.append((query_id, target, mode, rows))
     return spark.createDataFrame(summary, "query_id bigint, target string, mode string, rows_written bigint")
 
 
@@ -438,11 +485,31 @@ def decode_query_results(spark: SparkSession, source_dir: str, store: TableStore
     return remote.result_fields(run.table("remote_results"))
 
 
+def validator_client_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Periods of equal predicted client of every proposer."""
+    run = JobRun(spark, source_dir, store)
+    return analytics.validator_client_history(run.table("block_guesses"))
+
+
+def validator_profile(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Record, deposits, staking entity, return and client of every stored validator."""
+    run = JobRun(spark, source_dir, store)
+    tables = ("validator_records", "deposits", "depositor_labels", "validator_returns", "block_guesses")
+    return analytics.validator_profile(*[run.table(name) for name in tables])
+
+
+def entity_concentration(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The fewest entities that hold more than a third, half and two thirds of all validators."""
+    run = JobRun(spark, source_dir, store)
+    return analytics.entity_concentration(run.table("deposits"), run.table("depositor_labels"))
+
+
 def bad_feed_pages(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Landed feed pages that cannot load, written to ``quarantine_feed_pages``."""
+    """Landed feed pages that cannot load; those not in ``quarantine_feed_pages`` yet are added."""
     run = JobRun(spark, source_dir, store)
-    bad = feeds.bad_pages(run.table("feed_pages"))
-    return run.store.overwrite("quarantine_feed_pages", bad)
+    pages = run.table("feed_pages")
+    _quarantine_pages(run, pages)
+    return feeds.bad_pages(pages)
 
 
 def block_key_violations(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -799,7 +866,7 @@ def refresh_all(run: JobRun) -> dict[str, str]:
     """
     store, as_of = run.store, run.as_of
     shared = _in_parallel({
-        "deposits": lambda: _deposit_table(run),
+        "deposits": lambda: _whole_deposit_table(run),
         "validators": lambda: _distinct_validators(run),
         "latest": lambda: _latest_clients(run),
         "ip_asn": lambda: store.overwrite("nodewatch_geo_info", _ip_asn(run)),

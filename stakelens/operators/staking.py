@@ -38,6 +38,11 @@ def distinct_deposits(deposits: DataFrame) -> DataFrame:
     return normalized_deposits(deposits, keep_amount=True).distinct()
 
 
+def depositor_validators(deposits: DataFrame) -> DataFrame:
+    """Distinct pairs of depositor and validator key, for views that ignore the deposits between them."""
+    return deposits.select(hex_key("depositor").alias("depositor"), hex_key("validator").alias("validator")).distinct()
+
+
 def label_keys(labels: DataFrame) -> DataFrame:
     """Labels keyed by lower-case depositor address."""
     return labels.select(

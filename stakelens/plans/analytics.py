@@ -58,21 +58,137 @@ def entity_proposals_by_month(
     blocks: DataFrame, records: DataFrame, deposits: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """Blocks per month and staking entity of the proposer (each entity of a proposer once)."""
-    entity = staking.with_entity(staking.distinct_deposits(deposits), labels)
+    entity = staking.with_entity(staking.depositor_validators(deposits), labels)
     index_entities = (
         staking.join_validators(entity.select("validator", "staking_entity"), records.select("pubkey", "validatorindex"))
         .select("validatorindex", "staking_entity")
         .distinct()
     )
-    joined = blocks.join(index_entities, blocks["proposer_index"] == index_entities["validatorindex"])
-    return joined.groupBy(chain.month_start(chain.slot_to_date("slot")).alias("month"), "staking_entity").agg(
-        F.count(F.lit(1)).alias("proposals")
+    month = chain.month_start(chain.slot_to_date("slot")).alias("month")
+    counts = blocks.groupBy(F.col("proposer_index").alias("validatorindex"), month).agg(F.count(F.lit(1)).alias("blocks"))
+    return counts.join(index_entities, "validatorindex").groupBy("month", "staking_entity").agg(F.sum("blocks").alias("proposals"))
+
+
+def _client_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows of equal client that follow each other within ``keys``; ``slot`` becomes the first of the run."""
+    place = Window.partitionBy(*keys).orderBy("slot", "client")
+    changes = (F.row_number().over(place) == 1) | ~F.col("client").eqNullSafe(F.lag("client").over(place))
+    return (
+        rows.withColumn("changes", changes.cast("int"))
+        .withColumn("run", F.sum("changes").over(place))
+        .groupBy(*keys, "run", "client")
+        .agg(F.min("slot").alias("slot"), F.sum("blocks").alias("blocks"))
+        .drop("run")
+    )
+
+
+def validator_client_history(blocks: DataFrame) -> DataFrame:
+    """Periods in which a proposer's blocks had the same predicted client.
+
+    Runs are found within stretches of 65,536 slots first and joined over the
+    stretches after, so a proposer with most of the blocks is spread over many
+    tasks and only its runs meet in one.
+    """
+    rows = blocks.where("proposer_index is not null and slot is not null").select(
+        F.col("proposer_index").alias("validator_index"),
+        F.shiftright("slot", 16).alias("stretch"),
+        F.col("predicted_client").alias("client"),
+        "slot",
+        F.lit(1).alias("blocks"),
+    )
+    runs = _client_runs(_client_runs(rows, ["validator_index", "stretch"]).drop("stretch"), ["validator_index"])
+    following = F.lead("slot").over(Window.partitionBy("validator_index").orderBy("slot", "client"))
+    return runs.select("validator_index", "client", F.col("slot").alias("from_slot"), following.alias("until_slot"), "blocks")
+
+
+def entity_concentration(deposits: DataFrame, labels: DataFrame) -> DataFrame:
+    """How few entities hold more than a third, half and two thirds of all validators.
+
+    Entities are counted by their number of validators first. There are few
+    different numbers, so the running totals go over a short table however
+    many depositors there are.
+    """
+    pairs = staking.depositor_validators(deposits).where("depositor is not null and validator is not null")
+    known = labels.where("label is not null").distinct()
+    entity = F.struct("label", F.when(F.col("label").isNull(), F.col("depositor")).alias("depositor"))
+    held = staking.with_labels(pairs, known).select(entity.alias("entity"), "validator").distinct().groupBy("entity").count()
+    sizes = held.groupBy(F.col("count").alias("size")).agg(F.count(F.lit(1)).alias("entities"))
+    larger = Window.orderBy(F.desc("size"))
+    before, everything = larger.rowsBetween(Window.unboundedPreceding, -1), larger.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = F.col("size") * F.col("entities")
+    summed = sizes.select(
+        "size",
+        own.alias("own"),
+        F.coalesce(F.sum("entities").over(before), F.lit(0)).alias("entities_before"),
+        F.coalesce(F.sum(own).over(before), F.lit(0)).alias("held_before"),
+        F.sum(own).over(everything).alias("total"),
+    )
+    shares = F.array(*[F.struct(F.lit(a).alias("part"), F.lit(b).alias("of")) for a, b in ((1, 3), (1, 2), (2, 3))])
+    goal, of = F.col("share.part") * F.col("total"), F.col("share.of")
+    reached = summed.select("*", F.explode(shares).alias("share")).where(
+        (of * F.col("held_before") <= goal) & (of * (F.col("held_before") + F.col("own")) > goal)
+    )
+    # Whole entities of this size until the sum is above the goal.
+    more = F.expr("(share.part * total - share.of * held_before) div (share.of * size) + 1")
+    return reached.select(
+        F.concat_ws("/", "share.part", "share.of").alias("threshold"),
+        (F.col("entities_before") + more).alias("entities"),
+        ((F.col("held_before") + more * F.col("size")) / F.col("total")).alias("share"),
     )
 
 
 # Validators --------------------------------------------------------------------
 
 
+def validator_profile(
+    records: DataFrame, deposits: DataFrame, labels: DataFrame, returns: DataFrame, blocks: DataFrame
+) -> DataFrame:
+    """One row per stored validator with its record, deposits, entity, return and client.
+
+    Every table is reduced to one row per validator before it is joined.
+    """
+    best = F.struct(F.col("balance").isNull(), -F.col("balance"), F.col("pubkey").isNull(), "pubkey", "status")
+    validators = (
+        records.where("validatorindex is not null")
+        .groupBy(F.col("validatorindex").alias("validator_index"))
+        .agg(F.min_by(F.struct("pubkey", "status", "balance"), best).alias("r"))
+        .select("validator_index", "r.*", chain.hex_key("pubkey").alias("validator"))
+    )
+    made = (
+        deposits.distinct()
+        .groupBy(chain.hex_key("validator").alias("validator"))
+        .agg(
+            F.min("block_time").alias("first_deposit"),
+            chain.gwei_to_eth(F.sum("amount_gwei")).alias("deposited_eth"),
+            F.min_by(chain.hex_key("depositor"), F.struct("block_number", chain.hex_key("depositor"))).alias("depositor"),
+        )
+    )
+    entities = labels.groupBy(F.lower("depositor").alias("depositor")).agg(F.min("label").alias("label"))
+    returned = returns.groupBy(F.col("validatorindex").alias("validator_index")).agg(F.max("performance31d").alias("month"))
+    proposed = blocks.groupBy(F.col("proposer_index").alias("validator_index")).agg(
+        F.max_by("predicted_client", "slot").alias("client"), F.count(F.lit(1)).alias("blocks")
+    )
+    joined = (
+        validators.join(made, "validator", "left")
+        .join(entities, "depositor", "left")
+        .join(returned, "validator_index", "left")
+        .join(proposed, "validator_index", "left")
+    )
+    return joined.select(
+        "validator_index",
+        "pubkey",
+        "status",
+        (F.col("balance") / 1e9).alias("balance_eth"),
+        "first_deposit",
+        F.col("deposited_eth").cast("double").alias("deposited_eth"),
+        "depositor",
+        F.coalesce("label", F.lit("Unknown")).alias("staking_entity"),
+        (F.col("month") * 12 / F.lit(32_000_000_000)).alias("apr"),
+        "client",
+        F.coalesce("blocks", F.lit(0)).alias("blocks"),
+    )
+
+
 def validator_index_gaps(records: DataFrame, target: str) -> DataFrame:
     return missing_runs(records.select("validatorindex"), "validatorindex").select(
         F.lit(target).alias("target"), "first_missing", "last_missing", "missing"
@@ -99,7 +215,7 @@ def entity_return_summary(depositor_returns: DataFrame) -> DataFrame:
 
 
 def entity_validator_status(deposits: DataFrame, labels: DataFrame, records: DataFrame) -> DataFrame:
-    entity = staking.with_entity(staking.distinct_deposits(deposits), labels)
+    entity = staking.with_entity(staking.depositor_validators(deposits), labels)
     joined = staking.join_validators(
         entity.select("validator", "staking_entity"),
         staking.distinct_validators(records).select("pubkey", "validatorindex", "status", "slashed"),
@@ -112,7 +228,7 @@ def entity_validator_status(deposits: DataFrame, labels: DataFrame, records: Dat
 
 def entity_balances(deposits: DataFrame, labels: DataFrame, records: DataFrame) -> DataFrame:
     """Validators per entity and the sum of their greatest balances, each validator once per entity."""
-    entity = staking.with_entity(staking.distinct_deposits(deposits), labels)
+    entity = staking.with_entity(staking.depositor_validators(deposits), labels)
     reached = (
         staking.join_validators(entity.select("validator", "staking_entity"), records.select("pubkey", "validatorindex"))
         .select("staking_entity", "validatorindex")

@@ -91,9 +91,32 @@ def new_validator_rows(records: DataFrame, feed: str, cursor: int) -> DataFrame:
     )
 
 
+def refreshed_validators(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each validator's newest landed record, whole; without one, its stored record.
+
+    Later pages win, and later records within a page. Of stored records that
+    differ, the one with the greatest balance stays. Landed and stored records
+    meet in one aggregation, which keeps one record per validator and task
+    before the shuffle.
+    """
+    fields = VALIDATOR_RECORDS.fieldNames()
+    landed = feeds.validator_feed_elements(pages, feeds.VALIDATOR_INFO_FEED).select(
+        "r", F.struct(F.lit(True).alias("landed"), "fetched_at", "page_id", "place", F.lit(None).cast("long").alias("balance")).alias("age")
+    )
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("fetched_at", "timestamp"), ("page_id", "long"), ("place", "int"))]
+    kept = stored.select(F.struct(*fields).alias("r"), F.struct(F.lit(False).alias("landed"), *none, "balance").alias("age"))
+    records = landed.union(kept).where("r.validatorindex is not null")
+    return records.groupBy(F.col("r.validatorindex").alias("index")).agg(F.max_by("r", "age").alias("r")).select("r.*")
+
+
 # Deposits ----------------------------------------------------------------------
 
 
+def new_legacy_deposits(results: DataFrame, cursor: int) -> DataFrame:
+    """Distinct legacy deposit records of completed executions above the block cursor."""
+    return remote.legacy_deposit_records(results).where(F.col("block_number") > F.lit(cursor)).distinct()
+
+
 def new_deposits(results: DataFrame, cursor: int) -> DataFrame:
     """Distinct deposit records of completed executions above the block cursor."""
     return remote.new_deposit_records(results).where(F.col("block_number") > F.lit(cursor)).distinct()

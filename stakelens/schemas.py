@@ -103,6 +103,18 @@ FEED_PAGES = _struct(
     ("body", StringType()),
 )
 
+# Validator-info pages fetched again for validators already stored.
+REFETCHED_PAGES = _struct(*[(f.name, f.dataType) for f in FEED_PAGES.fields if f.name != "feed"])
+
+# Pages that could not be loaded.
+QUARANTINED_PAGES = _struct(
+    ("page_id", LongType()),
+    ("feed", StringType()),
+    ("http_status", IntegerType()),
+    ("reason", StringType()),
+    ("quarantined_at", TimestampType()),
+)
+
 # One element of a block-feed page.
 BLOCK_PREDICTION = _struct(
     ("proposer_index", LongType()),
@@ -182,6 +194,8 @@ NEW_DEPOSIT_ROW = _struct(
     ("withdrawal_credential", StringType()),
 )
 
+LEGACY_DEPOSIT_ROW = _struct(*[(f.name, f.dataType) for f in NEW_DEPOSIT_ROW.fields], ("amount_gwei", LongType()))
+
 WEEKLY_VALIDATORS = _struct(("first_deposit_week", TimestampType()), ("validator_count", LongType()))
 WEEKLY_DEPOSITORS = _struct(("week", TimestampType()), ("depositor_count", LongType()))
 DEPOSITOR_TOTALS = _struct(
@@ -203,4 +217,6 @@ STORED = {
     "deposits": DEPOSITS,
     "depositor_labels": DEPOSITOR_LABELS,
     "remote_results": REMOTE_RESULTS,
+    "large_results": REMOTE_RESULTS,
+    "refetched_pages": REFETCHED_PAGES,
 }

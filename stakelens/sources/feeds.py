@@ -84,8 +84,8 @@ def decode_block_feed(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_validator_feed(pages: DataFrame, feed: str) -> DataFrame:
-    """Typed records of every loadable page of a validator feed.
+def validator_feed_elements(pages: DataFrame, feed: str) -> DataFrame:
+    """Records of every loadable page of a validator feed: ``page_id, fetched_at, place, r``.
 
     ``data`` may be an array of records or a single record object. Epochs
     decode into ``decimal(20,0)``, so the "never" epoch 2**64-1 is exact.
@@ -98,5 +98,9 @@ def decode_validator_feed(pages: DataFrame, feed: str) -> DataFrame:
         F.when(F.col("data").startswith("["), F.from_json("data", ArrayType(schema)))
         .when(F.col("data").startswith("{"), F.array(F.from_json("data", schema)))
     )
-    exploded = ok.select("page_id", "fetched_at", F.explode(records).alias("r"))
-    return exploded.select("page_id", "fetched_at", *[F.col(f"r.{f}").alias(f) for f in schema.fieldNames()])
+    return ok.select("page_id", "fetched_at", F.posexplode(records).alias("place", "r"))
+
+
+def decode_validator_feed(pages: DataFrame, feed: str) -> DataFrame:
+    """Typed records of every loadable page of a validator feed."""
+    return validator_feed_elements(pages, feed).select("page_id", "fetched_at", "r.*")

@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from stakelens.functions.chain import hex_key, utc_text_to_timestamp
 from stakelens.schemas import (
+    DEPOSITOR_LABELS,
     DEPOSITOR_TOTALS_ROW,
+    LEGACY_DEPOSIT_ROW,
     NEW_DEPOSIT_ROW,
     TOTAL_DEPOSITORS_ROW,
     TOTAL_VALIDATORS_ROW,
@@ -32,6 +34,8 @@ DEPOSITOR_TOTALS = 4100742
 TOTAL_VALIDATORS = 4101106
 TOTAL_DEPOSITORS = 4101131
 NEW_DEPOSITS = 4100587
+LEGACY_DEPOSITS = 4100978
+LABELS = 4101184
 
 DATASETS = [
     (WEEKLY_VALIDATOR_SIGNUPS, "dn_validators_signup_weekly", "replace"),
@@ -39,7 +43,9 @@ DATASETS = [
     (DEPOSITOR_TOTALS, "dn_depositor_info", "replace"),
     (TOTAL_VALIDATORS, "dn_total_validators", "replace"),
     (TOTAL_DEPOSITORS, "dn_total_depositors", "replace"),
+    (LABELS, "depositor_labels", "replace"),
     (NEW_DEPOSITS, "dn_validators", "append"),
+    (LEGACY_DEPOSITS, "deposits", "append"),
 ]
 
 ROW_SCHEMAS = {
@@ -49,6 +55,8 @@ ROW_SCHEMAS = {
     TOTAL_VALIDATORS: TOTAL_VALIDATORS_ROW,
     TOTAL_DEPOSITORS: TOTAL_DEPOSITORS_ROW,
     NEW_DEPOSITS: NEW_DEPOSIT_ROW,
+    LEGACY_DEPOSITS: LEGACY_DEPOSIT_ROW,
+    LABELS: DEPOSITOR_LABELS,
 }
 
 
@@ -135,6 +143,18 @@ def new_deposit_records(results: DataFrame) -> DataFrame:
     )
 
 
+def legacy_deposit_records(results: DataFrame) -> DataFrame:
+    """Deposit records of every completed legacy execution, hex as given."""
+    done = completed(results, LEGACY_DEPOSITS)
+    rows = done.select(F.explode(_rows_of(F.col("body"), LEGACY_DEPOSIT_ROW)).alias("r")).select("r.*")
+    return rows.where(F.col("block_number").isNotNull()).withColumn("block_time", utc_text_to_timestamp("block_time"))
+
+
+def depositor_labels(results: DataFrame) -> DataFrame:
+    """Depositor labels of the latest completed execution, repeats kept."""
+    return latest_rows(results, LABELS).drop("row_pos")
+
+
 # A number outside strings, found from the end of the one before.
 _BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
