@@ -200,7 +200,11 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def known_ids(words: pa.Array, ids: pa.ListArray) -> dict[str, bytes]:
-    """The ids of each word as the bytes of 32-bit numbers."""
+    """The ids of each word as the bytes of 32-bit numbers.
+
+    Tasks make this from the Arrow columns that they are sent, so the driver
+    never holds an object for each word.
+    """
     values = np.asarray(ids.flatten(), np.int32).tobytes()
     bounds = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids)))]) * 4
     return {word: values[a:b] for word, a, b in zip(words.to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist())}
@@ -221,8 +225,9 @@ def _count_words(pieces: Pieces):
     return run
 
 
-def _rare_words(pieces: Pieces, known: dict[str, bytes]):
+def _rare_words(pieces: Pieces, frequent: pa.RecordBatch):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = known_ids(*frequent.columns)
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
                 ids = batch.column("doc_id").slice(start, len(texts)).to_pylist()
@@ -234,8 +239,9 @@ def _rare_words(pieces: Pieces, known: dict[str, bytes]):
     return run
 
 
-def _put_together(pieces: Pieces, known: dict[str, bytes]):
+def _put_together(pieces: Pieces, frequent: pa.RecordBatch):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = known_ids(*frequent.columns)
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
                 part = batch.slice(start, len(texts))
@@ -265,17 +271,17 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
     counted = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
     encoded = saved(encode_words(counted, pieces))
     top = encoded.orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word", "ids").toArrow()
-    known = known_ids(top.column("word").combine_chunks(), top.column("ids").combine_chunks())
+    frequent = pa.RecordBatch.from_arrays([column.combine_chunks() for column in top.columns], names=top.column_names)
 
     named = F.coalesce("doc_id", F.lit(-1))
     rare = (
-        texts.withColumn("doc_id", named).mapInArrow(_rare_words(pieces, known), "doc_id long, word string").distinct()
+        texts.withColumn("doc_id", named).mapInArrow(_rare_words(pieces, frequent), "doc_id long, word string").distinct()
         .join(encoded.select("word", "ids"), "word")
         .groupBy(F.col("doc_id").alias("name"))
         .agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     )
     joined = texts.join(rare, named == F.col("name"), "left").select("doc_id", "text", "rare")
-    return joined.mapInArrow(_put_together(pieces, known), "doc_id long, ids array<int>, round_trip boolean").select(
+    return joined.mapInArrow(_put_together(pieces, frequent), "doc_id long, ids array<int>, round_trip boolean").select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids", "round_trip"
     )
 
