@@ -15,6 +15,7 @@ from stakelens.llm.words import byte_sums, mix, range_hashes, split_words, windo
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
+SALTS = 32
 
 # The statistics of a text that are compared, and for each the spread that is
 # ordinary in any group of texts however alike the rest of the group is.
@@ -113,6 +114,12 @@ def _precisions(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"group": frame["group"], "centre": centres, "precision": precisions})
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join each row to the row of its group; a group's rows are spread over ``SALTS`` tasks."""
+    spread = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(spread, ["group", "salt"])
+
+
 def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> DataFrame:
     """Minimum-covariance-determinant estimates of each ``group``: ``group, centre, precision``.
 
@@ -126,10 +133,11 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
         F.array(*[F.percentile_approx(name, 0.5, 1000) for name in names]).alias("centre"),
         F.array(*diagonal).alias("precision"),
     )
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*names), F.lit(SALTS)).cast("int"))
     for _ in range(steps):
-        measured = rows.join(estimates, "group").withColumn("distance", _distance("centre", "precision")).drop("centre", "precision")
+        measured = _with_group(salted, estimates).withColumn("distance", _distance("centre", "precision")).drop("centre", "precision")
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
-        nearest = measured.join(limits, "group").where("distance <= limit")
+        nearest = _with_group(measured, limits).where("distance <= limit")
         sums = nearest.groupBy("group").agg(
             F.count(F.lit(1)).alias("count"),
             F.array(*[F.sum(name) for name in names]).alias("sums"),
