@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,6 +183,34 @@ def test_licenses(spark):
     assert [(rows[i].license, rows[i].notices) for i in (1, 2, 3, 4)] == [("MIT", []), (None, ["MIT"]), (None, []), (None, [])]
 
 
+def test_whole_license_files_and_wrapped_headers(spark):
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+    gnu = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+"""
+    tag = "// SPDX-License-Identifier: "
+    stating = {apache: ["Apache-2.0"], gnu: ["GPL-3.0-or-later"], tag + "BSD-3-Clause": ["BSD-3-Clause"], tag + "GPL-2.0+ OR MIT": ["GPL-2.0-or-later", "MIT"]}
+    mit = dict(license_scan.LICENSES[:1])["MIT"]
+    whole = [("MIT", "MIT License\n\nCopyright (c) 2020 Someone\nAll rights reserved.\n\n" + mit)]
+    folder = Path(license_scan.__file__).parent / "licenses"
+    whole += [(file.parent.name, file.read_text()) for file in sorted(folder.glob("*/*.txt"))]
+    bsd = (folder / "BSD-3-Clause" / "1.txt").read_text()
+    whole.append(("BSD-3-Clause", "BSD 3-Clause License\n\n" + bsd.replace("the University", "Some Company").replace("REGENTS", "COPYRIGHT HOLDERS")))
+    whole.append(("Apache-2.0", (folder / "Apache-2.0" / "1.txt").read_text().replace("[yyyy] [name of copyright owner]", "2020 Someone")))
+    texts = [text for _, text in whole] + [f"First line.\n{text}\nLast line." for text in stating]
+    rows = known(license_scan.scan_licenses(documents(spark, list(enumerate(texts)))).collect())
+    assert [rows[i].license for i in range(len(whole))] == [name for name, _ in whole]
+    assert [rows[len(whole) + i].notices for i in range(len(stating))] == list(stating.values())
+    assert {name for name, _ in whole} > {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "CC0-1.0", "CC-BY-SA-4.0"}
+
+
 def test_speakers_over_blocks(spark, monkeypatch):
     # Made-up chat turns; every fourth turn has no marker.
     turns = [(c, t, ["user", "assistant"][t % 2]) for c in range(6) for t in range(20)]
