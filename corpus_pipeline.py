@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.llm.exact_dedup import exact_duplicates
-from stakelens.llm.mixing import mix_sources
+from stakelens.llm.mixing import mix_sources, queue_place
 from stakelens.llm.near_dedup import near_duplicates
 from stakelens.llm.quality_rules import quality_verdicts
 from stakelens.llm.sentencepiece_lattice import Pieces, encode_documents
@@ -43,10 +43,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights, in the order of the mix."""
-    mixed = mix_sources(docs).where("copies > 0 and doc_id is not null").dropDuplicates(["doc_id"])
+    """Repeat or leave out documents so that the sources reach their weights, in the order of the mix.
+
+    Documents without a doc_id are mixed like all others.
+    """
+    mixed = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("id"), "place", "copies", "finish").dropDuplicates(["id", "place"])
+    placed = docs.select(F.struct("*").alias("document"), queue_place().alias("place"))
+    taken = placed.join(mixed, "place").where(F.col("document.doc_id").eqNullSafe(F.col("id")))
     copies = F.explode(F.sequence(F.lit(1), "copies"))
-    return docs.join(mixed.select("doc_id", "copies", "finish"), "doc_id").withColumn("copy", copies).orderBy("copy", "finish").select(docs.columns)
+    return taken.withColumn("copy", copies).orderBy("copy", "finish").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakelens.llm.tables import saved
@@ -61,6 +61,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, mo
     return levels.withColumn("target", target).select("queue", "source_size", "target")
 
 
+def queue_place(seed: int = 7) -> Column:
+    """Where a document stands in the shuffled queue of its source: by its doc_id, or by its text if it has none."""
+    return F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.lit(seed), "doc_id")).otherwise(F.xxhash64(F.lit(seed), "source", "text"))
+
+
 def mix_sources(
     documents: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, most: int = 2, seed: int = 7
 ) -> DataFrame:
@@ -73,8 +78,8 @@ def mix_sources(
     then stops within about a document of its target.
 
     Returns one row per row of ``documents``: ``doc_id``, ``size`` in words,
-    ``source_size``, ``target`` of its source, ``copies``, ``taken`` words and
-    ``finish``, the time of the first copy. Null texts and texts without words
+    ``source_size``, ``target`` of its source, ``copies``, ``taken`` words,
+    ``finish``, the time of the first copy, and ``place``, its ``queue_place``. Null texts and texts without words
     have size 0 and are taken no times. Rows without a source form a source of
     their own; rows that repeat a doc_id are taken alike. Other columns are
     ignored, and an empty table gives an empty result. The same rows and seed
@@ -87,11 +92,12 @@ def mix_sources(
             source.alias("source"),
             F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("queue"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            queue_place(seed).alias("place"),
         )
     )
-    shuffled = sizes.withColumn("place", F.xxhash64(F.lit(seed), "doc_id")).withColumn("slice", F.shiftright("place", 54))
+    shuffled = sizes.withColumn("slice", F.shiftright("place", 54))
     queued = running_sum(shuffled, ["queue"], "slice", "place", "size", "words")
-    queued = saved(queued.join(source_targets(sizes, weights, budget, most), "queue").drop("place", "slice", "source"))
+    queued = saved(queued.join(source_targets(sizes, weights, budget, most), "queue").drop("slice", "source"))
 
     finish = [(F.col("words") + F.col("source_size") * k) / F.nullif("target", F.lit(0.0)) for k in range(most)]
     times = queued.where("size > 0").select("size", F.explode(F.array(*finish)).alias("time"))
@@ -108,7 +114,7 @@ def mix_sources(
         .withColumn("copies", copies)
         .withColumn("taken", F.col("copies") * F.col("size"))
         .withColumn("finish", finish[0])
-        .select("doc_id", "size", "source_size", "target", "copies", "taken", "finish")
+        .select("doc_id", "size", "source_size", "target", "copies", "taken", "finish", "place")
     )
 
 
