@@ -63,6 +63,12 @@ def store_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/stakelens"
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """Folder for intermediate tables that all executors share: ``spark.checkpoint.dir``, else the store's."""
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return folder.rstrip("/") + "/stakelens" if folder else store_root(spark) + "/steps"
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
