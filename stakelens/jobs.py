@@ -248,28 +248,21 @@ def decode_peer_documents(spark: SparkSession, source_dir: str, store: TableStor
     return peer_src.decode_documents(run.table("peer_docs"), run.as_of)
 
 
-def _quarantine_pages(run: JobRun, pages: DataFrame) -> None:
-    """Add pages that cannot load to ``quarantine_feed_pages``, each page once over all runs."""
-    known = run.store.table("quarantine_feed_pages", schemas.QUARANTINED_PAGES).select("page_id")
-    bad = feeds.bad_pages(pages).join(known, "page_id", "left_anti")
-    run.store.append("quarantine_feed_pages", bad.withColumn("quarantined_at", F.lit(run.as_of).cast("timestamp")))
-
-
 def ingest_blocks(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Append new block predictions above the stored slot cursor; quarantine bad pages and keyless elements."""
     run = JobRun(spark, source_dir, store)
     cursor = high_water_mark(run.table("block_guesses"), "slot", ingest.EMPTY_SLOT_CURSOR)
     pages = run.table("feed_pages").where(F.col("feed") == feeds.BLOCKS_FEED)
-    _quarantine_pages(run, pages)
+    ingest.quarantine_pages(run.store, pages, run.as_of)
     elements = ingest.block_elements(pages)
-    run.store.append("quarantine_block_elements", ingest.elements_without_keys(elements))
+    ingest.quarantine_elements(run.store, elements)
     return run.store.append("block_guesses", ingest.new_blocks(elements, cursor, run.as_of))
 
 
 def _ingest_validator_feed(run: JobRun, feed: str, target: str) -> DataFrame:
     cursor = high_water_mark(run.table(target), "validatorindex", ingest.EMPTY_INDEX_CURSOR)
     pages = run.table("feed_pages").where(F.col("feed") == feed)
-    _quarantine_pages(run, pages)
+    ingest.quarantine_pages(run.store, pages, run.as_of)
     records = feeds.decode_validator_feed(pages, feed)
     return run.store.append(target, ingest.new_validator_rows(records, feed, cursor))
 
@@ -293,20 +286,23 @@ def validator_balance_refresh(spark: SparkSession, source_dir: str, store: Table
     run = JobRun(spark, source_dir, store)
     again = run.table("refetched_pages").withColumn("feed", F.lit(feeds.VALIDATOR_INFO_FEED))
     pages = run.table("feed_pages").where(F.col("feed") == feeds.VALIDATOR_INFO_FEED).unionByName(again)
-    _quarantine_pages(run, pages)
+    ingest.quarantine_pages(run.store, pages, run.as_of)
     return run.store.overwrite("validator_records", ingest.refreshed_validators(run.table("validator_records"), pages))
 
 
 def _deposit_table(run: JobRun) -> DataFrame:
     """The normalized deposit table, backfilled from the legacy rows on first use."""
-    if run.store.version("dn_validators") == 0:
+    if not run.store.written("dn_validators"):
         run.store.overwrite("dn_validators", dash.normalize_deposits(run.table("deposits")))
     return run.table("dn_validators")
 
 
-def _whole_deposit_table(run: JobRun) -> DataFrame:
-    """The normalized deposit table as one version, so its row count is that of the table."""
-    return run.store.compact("dn_validators") if run.store.version("dn_validators") else _deposit_table(run)
+def _rebuilt_deposits(run: JobRun) -> DataFrame:
+    """Rebuild the normalized deposit table from all legacy rows and the records appended to it since."""
+    rows = dash.normalize_deposits(run.table("deposits"))
+    if run.store.written("dn_validators"):
+        rows = rows.unionByName(run.table("dn_validators").subtract(rows))
+    return run.store.overwrite("dn_validators", rows)
 
 
 def ingest_new_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -361,15 +357,17 @@ def ingest_deposit_datasets(spark: SparkSession, source_dir: str, store: TableSt
         remote.TOTAL_DEPOSITORS: lambda r: remote.staking_totals_part(r, remote.TOTAL_DEPOSITORS),
     }
     loads = {remote.NEW_DEPOSITS: _append_deposits, remote.LEGACY_DEPOSITS: _append_legacy_deposits, remote.LABELS: _replace_labels}
+    finished = {r[0] for r in remote.completed(results).select("query_id").distinct().collect()}
     summary = []
     for query_id, target, mode in remote.DATASETS:
-        before = run.store.version(target)
+        if query_id not in finished:
+            summary.append((query_id, target, mode, 0))
+            continue
         if query_id in loads:
             loads[query_id](run, results)
         else:
             run.store.overwrite(target, builders[query_id](results))
-        rows = run.store.rows_written(target) if run.store.version(target) > before else 0
-        summary.append((query_id, target, mode, rows))
+        summary.append((query_id, target, mode, run.store.rows_written(target)))
     return spark.createDataFrame(summary, "query_id bigint, target string, mode string, rows_written bigint")
 
 
@@ -508,7 +506,7 @@ def bad_feed_pages(spark: SparkSession, source_dir: str, store: TableStore | Non
     """Landed feed pages that cannot load; those not in ``quarantine_feed_pages`` yet are added."""
     run = JobRun(spark, source_dir, store)
     pages = run.table("feed_pages")
-    _quarantine_pages(run, pages)
+    ingest.quarantine_pages(run.store, pages, run.as_of)
     return feeds.bad_pages(pages)
 
 
@@ -733,7 +731,7 @@ def stream_blocks(
     run = JobRun(spark, source_dir, store)
     folder, glob = _landing(source_dir, landing_dir, pattern, "feed_pages")
     streams.stream_blocks(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
-    return streams.taken_rows(run.store, "blocks", "block_guesses", streams.BLOCK_KEYS).select(*schemas.BLOCKS.fieldNames())
+    return run.store.loaded("block_guesses", "blocks-", schemas.BLOCKS)
 
 
 def stream_proposals_by_month(
@@ -751,8 +749,8 @@ def stream_proposals_by_month(
 
 def _stream_validators(run: JobRun, source_dir, landing_dir, pattern, max_files, feed, target, schema) -> DataFrame:
     folder, glob = _landing(source_dir, landing_dir, pattern, "feed_pages")
-    streams.stream_validator_feed(run.spark, run.store, folder, glob, feed, target, max_files)
-    return streams.taken_rows(run.store, f"{target}_feed", target, ["validatorindex"]).select(*schema.fieldNames())
+    streams.stream_validator_feed(run.spark, run.store, folder, glob, feed, target, run.as_of, max_files)
+    return run.store.loaded(target, f"{target}_feed-", schema)
 
 
 def stream_validator_info(
@@ -788,7 +786,7 @@ def stream_new_deposits(
     _deposit_table(run)
     folder, glob = _landing(source_dir, landing_dir, pattern, "remote_results")
     streams.stream_new_deposits(spark, run.store, folder, glob, max_files_per_trigger)
-    return run.store.tagged_rows("dn_validators", "new_deposits:", schemas.NORMALIZED_DEPOSITS)
+    return run.store.loaded("dn_validators", "new_deposits-", schemas.NORMALIZED_DEPOSITS)
 
 
 def stream_peer_docs(
@@ -810,7 +808,7 @@ def stream_node_pages(
     run = JobRun(spark, source_dir, store)
     folder, glob = _landing(source_dir, landing_dir, pattern, "node_pages")
     streams.stream_node_pages(spark, run.store, folder, glob, run.as_of, max_files_per_trigger)
-    return streams.taken_rows(run.store, "node_pages", "ip_clients", ["ip"]).select(*schemas.IP_CLIENTS.fieldNames())
+    return run.store.loaded("ip_clients", "node_pages-", schemas.IP_CLIENTS)
 
 
 # Whole refreshes -------------------------------------------------------------------
@@ -818,7 +816,7 @@ def stream_node_pages(
 
 def _dataset(run: JobRun, table: str, build) -> DataFrame:
     """A remote dataset's stored table, or its decode from the landed results."""
-    if run.store.version(table) > 0:
+    if run.store.written(table):
         return run.table(table)
     return run.store.overwrite(table, build(run.table("remote_results")))
 
@@ -866,7 +864,7 @@ def refresh_all(run: JobRun) -> dict[str, str]:
     """
     store, as_of = run.store, run.as_of
     shared = _in_parallel({
-        "deposits": lambda: _whole_deposit_table(run),
+        "deposits": lambda: _rebuilt_deposits(run),
         "validators": lambda: _distinct_validators(run),
         "latest": lambda: _latest_clients(run),
         "ip_asn": lambda: store.overwrite("nodewatch_geo_info", _ip_asn(run)),

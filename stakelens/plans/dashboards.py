@@ -102,6 +102,13 @@ def proposals_by_month(blocks: DataFrame, as_of: _dt.datetime) -> DataFrame:
     )
 
 
+def counted_proposals_by_month(counts: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """``proposals_by_month`` from counts of parts of the blocks: ``proposal_month, predicted_client, blocks``."""
+    recent = counts.where(F.col("proposal_month") >= F.lit(trailing_window_start(as_of)))
+    summed = recent.groupBy("proposal_month", "predicted_client").agg(F.sum("blocks").alias("total_proposals"))
+    return summed.withColumn("last_updated", _as_of(as_of))
+
+
 def first_proposals_by_month(blocks: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Validators by month and client of their first block, first blocks in the window only.
 

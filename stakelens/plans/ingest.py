@@ -11,10 +11,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from stakelens.schemas import VALIDATOR_RECORDS, VALIDATOR_RETURNS
+from stakelens.functions import chain
+from stakelens.schemas import BLOCK_MONTHS, KEYLESS_BLOCKS, QUARANTINED_PAGES, VALIDATOR_RECORDS, VALIDATOR_RETURNS
 from stakelens.sources import feeds, pages as page_src, peers as peer_src, remote
+from stakelens.sources.store import LOAD, TableStore
 
 # Cursor seeds: what an empty target table reports as its cursor.
 EMPTY_SLOT_CURSOR = -1
@@ -75,6 +78,51 @@ def new_blocks(elements: DataFrame, cursor: int, as_of: _dt.datetime) -> DataFra
     ).withColumn("last_updated", F.lit(as_of).cast("timestamp"))
 
 
+# What can't load ------------------------------------------------------------------
+
+
+def _add_new_pages(store: TableStore, table: str, schema: StructType, rows: DataFrame, load_id: str | None) -> None:
+    """Add the rows of pages that no other load has put into ``table``."""
+    known = store.with_loads(table, schema).where(~F.col(LOAD).eqNullSafe(F.lit(load_id))).select("page_id").distinct()
+    store.append(table, rows.join(known, "page_id", "left_anti").select(*schema.fieldNames()), load_id)
+
+
+def quarantine_pages(store: TableStore, pages: DataFrame, as_of: _dt.datetime, load_id: str | None = None) -> None:
+    """Add pages that cannot load to ``quarantine_feed_pages``, each page once over all batch and stream loads."""
+    bad = feeds.bad_pages(pages).withColumn("quarantined_at", F.lit(as_of).cast("timestamp"))
+    _add_new_pages(store, "quarantine_feed_pages", QUARANTINED_PAGES, bad, load_id)
+
+
+def quarantine_elements(store: TableStore, elements: DataFrame, load_id: str | None = None) -> None:
+    """Add block predictions without a key to ``quarantine_block_elements``, those of each page once."""
+    _add_new_pages(store, "quarantine_block_elements", KEYLESS_BLOCKS, elements_without_keys(elements), load_id)
+
+
+# Monthly counts, kept for each load of the block table -----------------------------
+
+
+def count_block_months(store: TableStore, loads: list[str]) -> None:
+    """Count the blocks of some loads anew, per month and client; the counts of all others stay."""
+    blocks = store.with_loads("block_guesses").withColumn(LOAD, F.coalesce(LOAD, F.lit("stored")))
+    counted = blocks.where(F.col(LOAD).isin(loads)).groupBy(
+        LOAD, chain.month_start(chain.slot_to_date("slot")).alias("proposal_month"), "predicted_client"
+    )
+    store.replace_loads("block_months", counted.agg(F.count(F.lit(1)).alias("blocks")))
+
+
+def block_months(store: TableStore) -> DataFrame:
+    """Blocks per month and client of each load in the block table.
+
+    Only loads that have no counts yet are read.
+    """
+    loads = store.with_loads("block_guesses").select(F.coalesce(LOAD, F.lit("stored")).alias(LOAD)).distinct()
+    counts = store.with_loads("block_months", BLOCK_MONTHS)
+    new = [r[0] for r in loads.join(counts, LOAD, "left_anti").collect()]
+    if new:
+        count_block_months(store, new)
+    return store.with_loads("block_months", BLOCK_MONTHS).join(loads, LOAD, "left_semi")
+
+
 # Validator feeds ----------------------------------------------------------------
 
 

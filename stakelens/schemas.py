@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -115,6 +116,20 @@ QUARANTINED_PAGES = _struct(
     ("quarantined_at", TimestampType()),
 )
 
+# Block predictions without a key, as their page had them.
+KEYLESS_BLOCKS = _struct(
+    ("page_id", LongType()),
+    ("fetched_at", TimestampType()),
+    ("proposer_index", LongType()),
+    ("slot", LongType()),
+    ("best_guess_single", StringType()),
+    ("best_guess_multi", StringType()),
+    ("best_probability", DoubleType()),
+)
+
+# Blocks per month and client, counted for each load of the block table.
+BLOCK_MONTHS = _struct(("proposal_month", DateType()), ("predicted_client", StringType()), ("blocks", LongType()))
+
 # One element of a block-feed page.
 BLOCK_PREDICTION = _struct(
     ("proposer_index", LongType()),

@@ -11,13 +11,13 @@ CLIENT_ID_KEY = "Client id"
 CLIENT_KEY = "Client"
 
 
-def page_fields(pages: DataFrame) -> DataFrame:
-    """Per page: ``ip, fetched_at, table_ok, client_id, client_name``.
+def page_fields(pages: DataFrame, *kept: str) -> DataFrame:
+    """Per page: ``ip, fetched_at, table_ok, client_id, client_name`` and the ``kept`` columns.
 
     The client fields are NULL when their key is absent or the table is not
     usable.
     """
-    parsed = pages.select("ip", "fetched_at", html.first_table_rows("html").alias("_rows"))
+    parsed = pages.select("ip", "fetched_at", *kept, html.first_table_rows("html").alias("_rows"))
     ok = html.table_ok(F.col("_rows"))
     entries = html.key_values(F.col("_rows"))
     return parsed.select(
@@ -26,6 +26,7 @@ def page_fields(pages: DataFrame) -> DataFrame:
         ok.alias("table_ok"),
         F.when(ok, html.field(entries, CLIENT_ID_KEY)).alias("client_id"),
         F.when(ok, html.field(entries, CLIENT_KEY)).alias("client_name"),
+        *kept,
     )
 
 

@@ -1,49 +1,29 @@
-"""Versioned Parquet table store that the jobs read from and write to.
+"""The tables of a deployment: plain Parquet folders, partitioned by the load that wrote the rows.
 
-A table lives in ``<root>/<name>/`` as numbered version folders plus a small
-commit log (``<root>/<name>/_log``). A *snapshot* version replaces the table;
-an *append* version adds rows to the latest snapshot. The current table is
-the latest snapshot plus every later append. A version only becomes visible
-once its log row is written, so a job that dies half way leaves the table as
-it was, and a table can be rewritten from a plan that reads it (a plain
-Parquet overwrite would delete the files it is reading).
+An append writes one partition, ``load_id=<id>``. A load that runs again under
+the same id replaces its own partition, so a repeated stream batch adds
+nothing twice. Replacing a table writes a new folder beside the old one, since
+the new rows may come from the old; which folder counts is a single row that
+is written last. So a job that dies half way leaves the table as it was.
 
 A store may be seeded from a folder of stored tables (``<name>.parquet``):
-until a table gets its first snapshot, that file is its version 0.
+until a table is replaced, that file is part of it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stakelens.schemas import STORED
 from stakelens.session import new_run_id, store_root
 
-_LOG = StructType(
-    [
-        StructField("version", IntegerType(), False),
-        StructField("kind", StringType(), False),
-        StructField("folder", StringType(), False),
-        StructField("schema_json", StringType(), False),
-        StructField("written_at", TimestampType(), False),
-        StructField("tag", StringType(), True),
-        StructField("rows", LongType(), True),
-    ]
-)
+LOAD = "load_id"
 
 # Tables written sorted within each file by their load cursor, so Parquet
 # row-group statistics let cursor and range filters skip most of the data.
@@ -55,22 +35,29 @@ CLUSTER_COLUMNS = {
     "peers": "nw_last_updated",
 }
 
-SNAPSHOT = "snapshot"
-APPEND = "append"
+# The folder of a table that was only appended to; its seed counts too.
+FIRST = "first"
+
+_REPLACEMENT = "folder string, made_at timestamp"
+
+
+def _with_load(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(LOAD, StringType())])
 
 
 class TableStore:
     """Tables of one deployment, optionally seeded from stored tables."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, fresh: bool = False):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, kept: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
-        # Commit logs read or written through this instance. A store has one
-        # writer at a time, so the cache stays current; ``fresh`` says the
-        # root is new and holds no tables yet.
-        self._logs: dict[str, list] = {}
-        self._fresh = fresh
+        # A store has one writer at a time, so what it knows of its tables stays
+        # current. Without ``kept`` no later run opens the store again.
+        self._kept = kept
+        self._folders: dict[str, str] = {}
+        self._schemas: dict[str, StructType] = {}
+        self._rows: dict[str, int] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, seed_dir: str) -> "TableStore":
@@ -79,123 +66,107 @@ class TableStore:
         Each run writes into its own folder under the shared store root, so
         reruns of a job over the same inputs start from the same tables.
         """
-        return cls(spark, f"{store_root(spark)}/runs/{new_run_id()}", seed_dir, fresh=True)
+        return cls(spark, f"{store_root(spark)}/runs/{new_run_id()}", seed_dir, kept=False)
 
-    def folder(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _log(self, name: str) -> list:
-        if name not in self._logs:
-            rows = []
-            if not self._fresh:
+    def _folder(self, name: str) -> str:
+        """The folder that holds the current loads of ``name``."""
+        if name not in self._folders:
+            latest = None
+            if self._kept:
                 try:
-                    rows = self.spark.read.schema(_LOG).parquet(self.folder(name) + "/_log").collect()
+                    made = self.spark.read.schema(_REPLACEMENT).parquet(f"{self.root}/{name}/_replaced")
+                    latest = made.agg(F.max_by("folder", "made_at")).first()[0]
                 except AnalysisException:
-                    rows = []
-            self._logs[name] = sorted(rows, key=lambda r: r.version)
-        return self._logs[name]
-
-    def version(self, name: str) -> int:
-        log = self._log(name)
-        return log[-1].version if log else 0
-
-    def _read_version(self, entry) -> DataFrame:
-        schema = StructType.fromJson(json.loads(entry.schema_json))
-        return self.spark.read.schema(schema).parquet(entry.folder)
+                    pass
+            self._folders[name] = latest or FIRST
+        return f"{self.root}/{name}/{self._folders[name]}"
+
+    def _loads(self, name: str, schema: StructType | None) -> DataFrame | None:
+        """All rows that this store has written to ``name``, with their load; None if there are none."""
+        folder = self._folder(name)
+        schema = self._schemas.get(name) or schema
+        try:
+            reader = self.spark.read
+            return (reader.schema(_with_load(schema)) if schema else reader).parquet(folder)
+        except AnalysisException:
+            return None
 
-    def _has_seed(self, name: str) -> bool:
+    def _seed(self, name: str, schema: StructType | None) -> DataFrame | None:
         if self.seed_dir is None:
-            return False
+            return None
         try:
-            self.spark.read.parquet(f"{self.seed_dir}/{name}.parquet").schema
-            return True
+            reader = self.spark.read
+            return (reader.schema(schema) if schema else reader).parquet(f"{self.seed_dir}/{name}.parquet")
         except AnalysisException:
-            return False
+            return None
+
+    def written(self, name: str) -> bool:
+        """Whether this store has written rows of ``name``, now or in an earlier run."""
+        return self._loads(name, STORED.get(name)) is not None
 
-    def _seed(self, name: str, schema: StructType | None) -> DataFrame:
+    def with_loads(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current rows of ``name`` with the load that wrote each; NULL for those of the seed."""
         schema = schema or STORED.get(name)
-        if self.seed_dir is not None:
-            path = f"{self.seed_dir}/{name}.parquet"
-            try:
-                reader = self.spark.read
-                if schema is not None:
-                    reader = reader.schema(schema)
-                return reader.parquet(path)
-            except AnalysisException:
-                pass
+        loads = self._loads(name, schema)
+        replaced = self._folders[name] != FIRST
+        seed = None if replaced else self._seed(name, schema)
+        if seed is not None:
+            seed = seed.withColumn(LOAD, F.lit(None).cast("string"))
+            return seed if loads is None else seed.unionByName(loads, allowMissingColumns=True)
+        if loads is not None:
+            return loads
         if schema is None:
             raise ValueError(f"table {name} does not exist and has no declared schema")
-        return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], _with_load(schema))
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of ``name``."""
-        log = self._log(name)
-        snapshots = [e for e in log if e.kind == SNAPSHOT]
-        start = snapshots[-1].version if snapshots else 0
-        # Appends of one schema are read together, so many of them are still one scan.
-        folders: dict[str, list[str]] = {}
-        for e in log:
-            if e.kind == APPEND and e.version > start:
-                folders.setdefault(e.schema_json, []).append(e.folder)
-        appends = [self.spark.read.schema(StructType.fromJson(json.loads(s))).parquet(*f) for s, f in folders.items()]
-        if snapshots:
-            parts = [self._read_version(snapshots[-1])] + appends
-        elif appends and schema is None and name not in STORED and not self._has_seed(name):
-            parts = appends
-        else:
-            parts = [self._seed(name, schema)] + appends
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part, allowMissingColumns=True)
-        return result
-
-    def tagged_rows(self, name: str, prefix: str, schema: StructType) -> DataFrame:
-        """Rows of the appends to ``name`` whose tags start with ``prefix``."""
-        entries = [e for e in self._log(name) if e.kind == APPEND and (e.tag or "").startswith(prefix)]
-        if not entries:
+        return self.with_loads(name, schema).drop(LOAD)
+
+    def loaded(self, name: str, prefix: str, schema: StructType) -> DataFrame:
+        """Rows of ``name`` from loads whose id starts with ``prefix``; only their partitions are read."""
+        loads = self._loads(name, schema)
+        if loads is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[e.folder for e in entries])
+        return loads.where(F.col(LOAD).startswith(prefix)).select(*schema.fieldNames())
 
     def rows_written(self, name: str) -> int | None:
-        """Rows of the latest commit of ``name``, as counted while it was written."""
-        log = self._log(name)
-        return log[-1].rows if log else None
-
-    def has_tag(self, name: str, tag: str) -> bool:
-        """Whether a commit with ``tag`` exists (streams tag commits with their batch id)."""
-        return any(e.tag == tag for e in self._log(name))
-
-    def tagged(self, name: str, tag: str) -> DataFrame | None:
-        """The rows of the commit carrying ``tag``, if any."""
-        for entry in self._log(name):
-            if entry.tag == tag:
-                return self._read_version(entry)
-        return None
-
-    def _commit(self, name: str, df: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
-        version = self.version(name) + 1
-        # A unique folder per attempt: an attempt that died before its log row
-        # leaves an unreferenced folder behind and never blocks the next one.
-        folder = f"{self.folder(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        """Rows of this run's latest write to ``name``, as counted while it was written."""
+        return self._rows.get(name)
+
+    def _write(self, name: str, df: DataFrame, folder: str) -> DataFrame:
         # The row count is observed while writing, so reports cost no extra pass.
         observed = Observation()
-        if name in CLUSTER_COLUMNS and CLUSTER_COLUMNS[name] in df.columns:
+        if CLUSTER_COLUMNS.get(name) in df.columns:
             df = df.sortWithinPartitions(CLUSTER_COLUMNS[name])
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
-        rows = observed.get.get("rows")
-        entry = (version, kind, folder, df.schema.json(), _dt.datetime.now(_dt.timezone.utc), tag, rows)
-        log_row = self.spark.createDataFrame([entry], _LOG)
-        log_row.coalesce(1).write.mode("append").parquet(self.folder(name) + "/_log")
-        self._logs[name] = self._log(name) + [Row(**dict(zip(_LOG.fieldNames(), entry)))]
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(folder)
+        self._rows[name] = observed.get.get("rows")
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Replace ``name`` with ``df``; returns the rows as written."""
-        return self._commit(name, df, SNAPSHOT, tag)
+    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace ``name`` with ``df``, which may read it; returns the rows as written."""
+        made = _dt.datetime.now(_dt.timezone.utc)
+        folder = f"{made:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        rows = self._write(name, df, f"{self.root}/{name}/{folder}/{LOAD}=all-{folder}")
+        if self._kept:
+            row = self.spark.createDataFrame([(folder, made)], _REPLACEMENT).coalesce(1)
+            row.write.mode("append").parquet(f"{self.root}/{name}/_replaced")
+        self._folders[name], self._schemas[name] = folder, df.schema
+        return rows
+
+    def append(self, name: str, df: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` as one load; returns them as written.
+
+        Without ``load_id`` the load is a new one; with it, its former rows are replaced.
+        """
+        return self._write(name, df, f"{self._folder(name)}/{LOAD}={load_id or 'load-' + uuid.uuid4().hex}")
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add the rows of ``df`` to ``name``; returns the appended rows."""
-        return self._commit(name, df, APPEND, tag)
+    def replace_loads(self, name: str, df: DataFrame) -> None:
+        """Replace the loads named in the column ``load_id`` of ``df``, which may read them; others stay."""
+        if CLUSTER_COLUMNS.get(name) in df.columns:
+            df = df.sortWithinPartitions(LOAD, CLUSTER_COLUMNS[name])
+        writer = df.write.partitionBy(LOAD).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder(name))
 
     def stream_checkpoint(self, stream: str) -> str:
         """Checkpoint folder of a stream writing into this store.
@@ -208,14 +179,6 @@ class TableStore:
             return f"{shared.rstrip('/')}/stakelens/{self.root.rsplit('/', 1)[-1]}/{stream}"
         return f"{self.root}/_streams/{stream}"
 
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite the current rows of ``name`` (snapshot plus appends) as one snapshot.
-
-        For an operator to call when a table has gathered many small files; no
-        job does it by itself. Old versions stay on disk until an operator removes them.
-        """
-        return self.overwrite(name, self.table(name))
-
     def report(self, job: str, metrics: dict[str, object]) -> None:
         """Record load metrics of a job run in the ``load_reports`` table."""
         now = _dt.datetime.now(_dt.timezone.utc)

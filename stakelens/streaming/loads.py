@@ -1,15 +1,16 @@
 """The incremental loads as checkpointed Structured Streaming jobs.
 
 Landed files are read with the file source, so the checkpoint records which
-files were consumed; each micro-batch is merged into the table store with
-``foreachBatch``. A micro-batch can run twice (a failure between the store
-commit and the checkpoint commit replays it), so every merge is idempotent:
-commits carry the stream name and batch id as a tag and a replayed batch is
-skipped. Where several landed rows hold one key, the first in page order
-counts, however the files were split or timed: batches only stage their first
-rows with the order, and the target is brought up to date when the run has
-read everything. Cursors are fixed at the first start and kept in the store, so restarts and
-any split into micro-batches give the rows of one batch load over all files.
+files were consumed. Where several landed rows hold one key, the first in page
+order counts, however the files were split or timed: the stream keeps the
+first row of each key as its state, and a batch passes on only the keys whose
+first row came with it. These are merged into the stretches of the table that
+hold their keys; no other rows of earlier runs are read or written. A batch
+that runs again writes the same rows to the same places.
+
+Rows that other jobs stored are never changed. Cursors are fixed at the first
+start and kept in the store, so restarts and any split into micro-batches give
+the rows of one batch load over all files.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +27,10 @@ from stakelens.operators.incremental import high_water_mark
 from stakelens.operators.keys import has_rows
 from stakelens.plans import dashboards as dash
 from stakelens.plans import ingest
-from stakelens.sources import feeds, pages as page_src
-from stakelens.sources.store import TableStore
+from stakelens.sources import feeds, pages as page_src, remote
+from stakelens.sources.store import LOAD, TableStore
+
+Merge = Callable[[DataFrame, int], None]
 
 
 def read_landed(
@@ -44,93 +47,83 @@ def read_landed(
     return reader.parquet(landing_dir)
 
 
-def run_to_end(stream: DataFrame, name: str, store: TableStore, merge: Callable[[DataFrame, int], None]) -> None:
-    """Process everything landed so far, then stop (``availableNow``)."""
-    query = (
-        stream.writeStream.queryName(f"{name}_{store.root.rsplit('/', 1)[-1].replace('-', '_')}")
+def run_to_end(store: TableStore, streams: dict[str, tuple[DataFrame, str, Merge]]) -> None:
+    """Process everything landed so far, then stop (``availableNow``); the streams run side by side.
+
+    Each stream has a name, its rows, the output mode and what to do with a batch.
+    """
+    queries = {
+        name: rows.writeStream.queryName(f"{name}_{store.root.rsplit('/', 1)[-1].replace('-', '_')}")
         .option("checkpointLocation", store.stream_checkpoint(name))
+        .outputMode(mode)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
-    )
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stream {name} failed: {error}")
+        for name, (rows, mode, merge) in streams.items()
+    }
+    for query in queries.values():
+        query.awaitTermination()
+    for name, query in queries.items():
+        if query.exception() is not None:
+            raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
 
-def fixed_value(store: TableStore, stream: str, key: str, compute: Callable[[], object]) -> object:
+def fixed_value(store: TableStore, stream: str, key: str, compute: Callable[[], object]) -> str | None:
     """A value fixed at a stream's first start (its cursor), kept in the store."""
-    table = f"_stream_{stream}_state"
-    if store.version(table) > 0:
-        row = store.table(table).where(F.col("key") == key).first()
-        if row is not None:
-            return row["value"]
-    value = compute()
-    frame = store.spark.createDataFrame([(key, None if value is None else str(value))], "key string, value string")
-    store.append(table, frame)
-    return None if value is None else str(value)
-
+    table, schema = f"_stream_{stream}_state", "key string, value string"
+    row = store.table(table, StructType.fromDDL(schema)).where(F.col("key") == key).first()
+    if row is None:
+        value = compute()
+        row = {"value": None if value is None else str(value)}
+        store.append(table, store.spark.createDataFrame([(key, row["value"])], schema))
+    return row["value"]
 
-class _Batch:
-    """Tags and replay checks of one micro-batch."""
 
-    def __init__(self, store: TableStore, stream: str, batch_id: int):
-        self.store = store
-        self.tag = f"{stream}:{batch_id}"
+# First row per key, whatever the batches ------------------------------------------
 
-    def done(self, table: str) -> bool:
-        return self.store.has_tag(table, self.tag)
 
+def changed_first_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """For each key the row that comes first in ``order``, given out by the batch that brought it.
 
-# First row per key, whatever the batches ------------------------------------------
+    The first rows are the state of the stream. In update mode a batch gives
+    out every key it has rows of; those whose first row came earlier are left
+    out here.
+    """
+    rest = [c for c in rows.columns if c not in keys]
+    timed = rows.withColumn("_arrived", F.current_timestamp())
+    first = timed.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest, "_arrived"), F.struct(*order)).alias("r"), F.max("_arrived").alias("_latest")
+    )
+    return first.where("r._arrived = _latest").select(*keys, *[f"r.{c}" for c in rest])
 
 
-def first_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """For each key the row that comes first in ``order``."""
-    rest = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("r")).select(*keys, "r.*")
+def merge_first_rows(store: TableStore, stream: str, target: str, keys: list[str], stretch: Column, rows: DataFrame) -> list[str]:
+    """Put the changed first rows of a batch into ``target``; returns the loads that were rewritten.
 
+    The stream's rows lie in one load for each value of ``stretch``. Keys that
+    other jobs have stored are left to them.
+    """
+    rows = rows.withColumn(LOAD, F.concat(F.lit(f"{stream}-"), stretch.cast("string"))).persist()
+    touched = [r[0] for r in rows.select(LOAD).distinct().collect()]
+    if touched:
+        low, high = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+        stored = store.with_loads(target)
+        own = F.coalesce(F.col(LOAD).startswith(f"{stream}-"), F.lit(False))
+        others = stored.where(~own & F.col(keys[-1]).between(low, high)).select(*keys)
+        fresh = rows.join(others, keys, "left_anti").select(*stored.columns)
+        kept = stored.where(F.col(LOAD).isin(touched)).join(fresh.select(*keys), keys, "left_anti")
+        store.replace_loads(target, kept.select(*stored.columns).unionByName(fresh))
+    rows.unpersist()
+    return touched
 
-def taken_rows(store: TableStore, stream: str, target: str, keys: list[str]) -> DataFrame:
-    """The rows of ``target`` that the stream put there."""
-    rows = store.table(target)
-    taken = f"_stream_{stream}_taken"
-    return rows.join(store.table(taken), keys, "left_semi") if store.version(taken) else rows.limit(0)
 
+# Numbered keys are kept in stretches of 65,536; addresses in 64 parts.
+def _numbered(key: str) -> Column:
+    return F.shiftright(key, 16)
 
-def publish(
-    store: TableStore, stream: str, target: str, keys: list[str], order: list[str],
-    finish: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Append the staged first rows whose keys are new to ``target``.
 
-    If a row from before an appended one has landed since, it takes its place;
-    only then is the table rewritten. Rows that other jobs stored stay.
-    """
-    staged, taken = f"_stream_{stream}_rows", f"_stream_{stream}_taken"
-    version = store.version(staged)
-    tag = f"{stream}:to:{version}"
-    if version == 0 or store.has_tag(taken, tag):
-        return
-    rows = store.table(staged)
-    winners = finish(first_rows(rows, keys, order))
-    low, high = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
-    stored = store.table(target)
-    near = stored.where(F.col(keys[-1]).between(low, high)) if low is not None else stored.limit(0)
-    own = taken_rows(store, stream, target, keys)
-    values = [c for c in stored.columns if c not in keys and c != "last_updated"]
-    if store.version(taken):
-        changed = winners.join(own.select(*keys, F.struct(*values).alias("_old")), keys).where(
-            ~F.struct(*values).eqNullSafe(F.col("_old"))
-        ).drop("_old")
-        if has_rows(changed):
-            stored = store.overwrite(target, stored.join(changed, keys, "left_anti").unionByName(changed.select(stored.columns)))
-            near = stored.where(F.col(keys[-1]).between(low, high))
-    fresh = store.tagged(target, tag)
-    if fresh is None:
-        fresh = store.append(target, winners.join(near.select(*keys), keys, "left_anti").select(stored.columns), tag)
-    store.append(taken, fresh.select(*keys), tag)
+def _addressed(key: str) -> Column:
+    return F.crc32(F.col(key).cast("binary")) % 64
 
 
 # Block predictions ------------------------------------------------------------
@@ -148,31 +141,31 @@ def stream_blocks(
     keep_dashboard: bool = False,
     name: str = "blocks",
 ) -> None:
-    """Append new block predictions from arriving pages; optionally bring the monthly counts up to date."""
+    """Append new block predictions from arriving pages; optionally keep the monthly counts up to date."""
     cursor = int(
         fixed_value(store, name, "slot_cursor", lambda: high_water_mark(store.table("block_guesses"), "slot", -1))
     )
+    pages = read_landed(spark, landing_dir, pattern, schemas.FEED_PAGES, max_files_per_trigger)
+    pages = pages.where(F.col("feed") == feeds.BLOCKS_FEED)
+    keyed = ingest.block_elements(pages).where(F.col("proposer_index").isNotNull() & (F.col("slot") > F.lit(cursor)))
+    rows = keyed.select(*BLOCK_KEYS, "page_id", F.col("best_guess_single").alias("predicted_client"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(store, name, batch_id)
-        pages = batch.where(F.col("feed") == feeds.BLOCKS_FEED)
-        if not b.done("quarantine_feed_pages"):
-            store.append("quarantine_feed_pages", feeds.bad_pages(pages), b.tag)
-        elements = ingest.block_elements(pages)
-        if not b.done("quarantine_block_elements"):
-            store.append("quarantine_block_elements", ingest.elements_without_keys(elements), b.tag)
-        if not b.done(f"_stream_{name}_rows"):
-            keyed = elements.where(F.col("proposer_index").isNotNull() & (F.col("slot") > F.lit(cursor)))
-            rows = keyed.select(*BLOCK_KEYS, "page_id", F.col("best_guess_single").alias("predicted_client"))
-            store.append(f"_stream_{name}_rows", first_rows(rows, BLOCK_KEYS, ["page_id"]), b.tag)
-
-    stream = read_landed(spark, landing_dir, pattern, schemas.FEED_PAGES, max_files_per_trigger)
-    run_to_end(stream, name, store, merge)
-    stamp = F.lit(as_of).cast("timestamp")
-    publish(store, name, "block_guesses", BLOCK_KEYS, ["page_id"], lambda rows: rows.drop("page_id").withColumn("last_updated", stamp))
+        stamped = batch.withColumn("last_updated", F.lit(as_of).cast("timestamp"))
+        touched = merge_first_rows(store, name, "block_guesses", BLOCK_KEYS, _numbered("slot"), stamped)
+        if keep_dashboard and touched:
+            ingest.count_block_months(store, touched)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        ingest.quarantine_pages(store, batch, as_of, f"{name}-{batch_id}")
+        ingest.quarantine_elements(store, ingest.block_elements(batch), f"{name}-{batch_id}")
+
+    run_to_end(store, {
+        name: (changed_first_rows(rows, BLOCK_KEYS, ["page_id"]), "update", merge),
+        f"{name}_quarantine": (pages, "append", report),
+    })
     if keep_dashboard:
-        # Counted from the table, so blocks that other loads stored count and past months leave the window.
-        store.overwrite("ui_proposals_by_client", dash.proposals_by_month(store.table("block_guesses"), as_of))
+        store.overwrite("ui_proposals_by_client", dash.counted_proposals_by_month(ingest.block_months(store), as_of))
 
 
 # Validator feeds ----------------------------------------------------------------
@@ -185,28 +178,26 @@ def stream_validator_feed(
     pattern: str,
     feed: str,
     target: str,
+    as_of: _dt.datetime,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Append records of arriving validator-feed pages above the index cursor, each index once."""
-    name = f"{target}_feed"
+    name, keys = f"{target}_feed", ["validatorindex"]
     cursor = int(
         fixed_value(store, name, "index_cursor", lambda: high_water_mark(store.table(target), "validatorindex", -1))
     )
-    columns = schemas.STORED[target].fieldNames()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(store, name, batch_id)
-        pages = batch.where(F.col("feed") == feed)
-        if not b.done("quarantine_feed_pages"):
-            store.append("quarantine_feed_pages", feeds.bad_pages(pages), b.tag)
-        if not b.done(f"_stream_{name}_rows"):
-            above = feeds.decode_validator_feed(pages, feed).where(F.col("validatorindex") > F.lit(cursor))
-            rows = above.select(*columns, "page_id")
-            store.append(f"_stream_{name}_rows", first_rows(rows, ["validatorindex"], ["page_id"]), b.tag)
-
-    stream = read_landed(spark, landing_dir, pattern, schemas.FEED_PAGES, max_files_per_trigger)
-    run_to_end(stream, name, store, merge)
-    publish(store, name, target, ["validatorindex"], ["page_id"], lambda rows: rows.drop("page_id"))
+    pages = read_landed(spark, landing_dir, pattern, schemas.FEED_PAGES, max_files_per_trigger).where(F.col("feed") == feed)
+    above = feeds.decode_validator_feed(pages, feed).where(F.col("validatorindex") > F.lit(cursor))
+    rows = above.select(*schemas.STORED[target].fieldNames(), "page_id")
+    run_to_end(store, {
+        name: (
+            changed_first_rows(rows, keys, ["page_id"]), "update",
+            lambda batch, _: merge_first_rows(store, name, target, keys, _numbered("validatorindex"), batch),
+        ),
+        f"{name}_quarantine": (
+            pages, "append", lambda batch, batch_id: ingest.quarantine_pages(store, batch, as_of, f"{name}-{batch_id}"),
+        ),
+    })
 
 
 # Deposits ----------------------------------------------------------------------
@@ -221,8 +212,6 @@ def stream_new_deposits(
 ) -> None:
     """Append each new deposit record of arriving completed executions once."""
     name = "new_deposits"
-    if store.version("dn_validators") == 0:
-        store.overwrite("dn_validators", dash.normalize_deposits(store.table("deposits")))
     cursor = int(
         fixed_value(
             store,
@@ -231,20 +220,21 @@ def stream_new_deposits(
             lambda: high_water_mark(store.table("dn_validators"), "block_number", ingest.EMPTY_BLOCK_NUMBER_CURSOR),
         )
     )
+    landed = read_landed(spark, landing_dir, pattern, schemas.REMOTE_RESULTS, max_files_per_trigger)
+    # The records seen are the stream's state; NULL fields are equal too.
+    records = remote.new_deposit_records(landed).where(F.col("block_number") > F.lit(cursor)).dropDuplicates()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(store, name, batch_id)
-        if b.done("dn_validators"):
-            return
-        candidates = ingest.new_deposits(batch, cursor)
-        seen = store.table("dn_validators").where(F.col("block_number") > F.lit(cursor)).alias("seen")
-        # A record with a NULL field equals its repetition too.
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in candidates.columns]
-        fresh = candidates.alias("new").join(seen, same, "left_anti")
-        store.append("dn_validators", fresh, b.tag)
+        load = f"{name}-{batch_id}"
+        batch = batch.persist()
+        low, high = batch.agg(F.min("block_number"), F.max("block_number")).first()
+        if low is not None:
+            near = store.with_loads("dn_validators").where(F.col("block_number").between(low, high))
+            others = near.where(~F.col(LOAD).eqNullSafe(load)).select(*batch.columns)
+            store.append("dn_validators", batch.subtract(others), load)
+        batch.unpersist()
 
-    stream = read_landed(spark, landing_dir, pattern, schemas.REMOTE_RESULTS, max_files_per_trigger)
-    run_to_end(stream, name, store, merge)
+    run_to_end(store, {name: (records, "append", merge)})
 
 
 # Peers -------------------------------------------------------------------------
@@ -258,7 +248,11 @@ def stream_peer_docs(
     as_of: _dt.datetime,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Upsert arriving documents into ``peers``: the newest document per node wins."""
+    """Upsert arriving documents into ``peers``: the newest document per node wins.
+
+    Batches collect the nodes that changed; the table is merged once, when
+    the run has read everything.
+    """
     name = "peer_docs"
     stored_cursor = fixed_value(
         store, name, "peer_cursor", lambda: high_water_mark(store.table("peers"), "nw_last_updated", None)
@@ -266,20 +260,17 @@ def stream_peer_docs(
     cursor = _dt.datetime.fromisoformat(stored_cursor) if stored_cursor else ingest.EMPTY_PEER_CURSOR
     if cursor.tzinfo is None:
         cursor = cursor.replace(tzinfo=_dt.timezone.utc)
+    landed = read_landed(spark, landing_dir, pattern, schemas.PEER_DOC, max_files_per_trigger)
+    newest = ingest.peer_candidates(landed, cursor, as_of).select(*schemas.PEERS.fieldNames())
+    changes, merged = f"_stream_{name}_changes", f"_stream_{name}_merged"
+    run_to_end(store, {name: (newest, "update", lambda batch, batch_id: store.append(changes, batch, f"batch-{batch_id}"))})
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(store, name, batch_id)
-        if b.done("peers"):
-            return
-        candidates = ingest.peer_candidates(batch, cursor, as_of)
-        if not has_rows(candidates):
-            # Only unchanged or unconnectable documents: the table stays as it is.
-            return
-        merged = ingest.merge_newest(store.table("peers").select(*schemas.PEERS.fieldNames()), candidates)
-        store.overwrite("peers", merged, b.tag)
-
-    stream = read_landed(spark, landing_dir, pattern, schemas.PEER_DOC, max_files_per_trigger)
-    run_to_end(stream, name, store, merge)
+    loads = StructType.fromDDL("load string")
+    done = store.table(merged, loads)
+    waiting = store.with_loads(changes, schemas.PEERS).join(done, F.col(LOAD) == F.col("load"), "left_anti")
+    if has_rows(waiting):
+        store.overwrite("peers", ingest.merge_newest(store.table("peers").select(*schemas.PEERS.fieldNames()), waiting.drop(LOAD)))
+        store.append(merged, waiting.select(F.col(LOAD).alias("load")).distinct())
 
 
 # Node pages ----------------------------------------------------------------------
@@ -294,26 +285,21 @@ def stream_node_pages(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Resolve each worklist IP from its first fetched page, once."""
-    name = "node_pages"
-    worklist_table = "_stream_node_pages_worklist"
-    if store.version(worklist_table) == 0:
+    name, worklist_table = "node_pages", "_stream_node_pages_worklist"
+    if not store.written(worklist_table):
         store.overwrite(worklist_table, ingest.unmapped_ips(store.table("peers"), store.table("ip_clients")))
-    worklist = store.table(worklist_table)
+    landed = read_landed(spark, landing_dir, pattern, schemas.NODE_PAGES, max_files_per_trigger)
+    wanted = landed.join(store.table(worklist_table), "ip", "left_semi")
+    rows = page_src.page_fields(wanted, "html").select(
+        "ip",
+        F.coalesce("client_id", F.lit("")).alias("client_id"),
+        F.coalesce("client_name", F.lit("")).alias("client_name"),
+        "fetched_at",
+        "html",
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(store, name, batch_id)
-        if not b.done(f"_stream_{name}_rows"):
-            wanted = batch.select("ip", "fetched_at", "html").join(worklist, "ip", "left_semi")
-            store.append(f"_stream_{name}_rows", first_rows(wanted, ["ip"], ["fetched_at", "html"]), b.tag)
-
-    def resolve(pages: DataFrame) -> DataFrame:
-        return page_src.page_fields(pages).select(
-            "ip",
-            F.coalesce("client_id", F.lit("")).alias("client_id"),
-            F.coalesce("client_name", F.lit("")).alias("client_name"),
-            F.lit(as_of).cast("timestamp").alias("last_updated"),
-        )
+        stamped = batch.withColumn("last_updated", F.lit(as_of).cast("timestamp"))
+        merge_first_rows(store, name, "ip_clients", ["ip"], _addressed("ip"), stamped)
 
-    stream = read_landed(spark, landing_dir, pattern, schemas.NODE_PAGES, max_files_per_trigger)
-    run_to_end(stream, name, store, merge)
-    publish(store, name, "ip_clients", ["ip"], ["fetched_at", "html"], resolve)
+    run_to_end(store, {name: (changed_first_rows(rows, ["ip"], ["fetched_at", "html"]), "update", merge)})

@@ -1,4 +1,4 @@
-"""The versioned table store: rewrite-in-place, appends, compaction, failed writes, reruns."""
+"""The table store: rewrite-in-place, appends, repeated loads, failed writes, reopening."""
 
 from __future__ import annotations
 
@@ -30,17 +30,28 @@ def test_seed_then_rewrite_from_itself(spark, store):
     assert store.table("block_guesses").count() == current.count() <= n
 
 
-def test_appends_and_compaction(spark, store):
+def test_appends_add_to_the_seed(spark, store):
     base = store.table("depositor_labels").count()
     extra = spark.createDataFrame([("0xabc", "Made Up", None)], "depositor string, label string, depositor_type string")
     store.append("depositor_labels", extra)
     store.append("depositor_labels", extra)
     assert store.table("depositor_labels").count() == base + 2
-    store.compact("depositor_labels")
+    store.overwrite("depositor_labels", store.table("depositor_labels"))
     assert store.table("depositor_labels").count() == base + 2
     assert store.rows_written("depositor_labels") == base + 2
 
 
+def test_a_repeated_load_replaces_its_rows(spark, store):
+    for value in (1, 2):
+        store.append("probe", spark.createDataFrame([(value,)], "x int"), "batch-0")
+    store.append("probe", spark.createDataFrame([(3,)], "x int"), "batch-1")
+    assert _ids(store.table("probe")) == [2, 3]
+    # The new rows of a load may come from its old ones; other loads stay.
+    store.replace_loads("probe", store.with_loads("probe").where("load_id = 'batch-0'").withColumn("x", F.col("x") * 10))
+    assert _ids(store.table("probe")) == [3, 20]
+    assert _ids(store.loaded("probe", "batch-1", store.table("probe").schema)) == [3]
+
+
 def test_failed_write_keeps_previous_version(spark, store):
     before = store.table("deposits").count()
     bad = store.table("deposits").withColumn("amount_gwei", F.raise_error(F.lit("boom")))
@@ -52,8 +63,11 @@ def test_failed_write_keeps_previous_version(spark, store):
 def test_reopened_store_sees_commits(spark, store):
     store.append("load_reports_probe", spark.createDataFrame([(1,)], "x int"))
     again = TableStore(spark, store.root, store.seed_dir)
-    assert again.version("load_reports_probe") == 1
+    assert again.written("load_reports_probe") and not again.written("other_probe")
     assert _ids(again.table("load_reports_probe")) == [1]
+    again.overwrite("load_reports_probe", spark.createDataFrame([(2,)], "x int"))
+    again.append("load_reports_probe", spark.createDataFrame([(3,)], "x int"))
+    assert _ids(TableStore(spark, store.root, store.seed_dir).table("load_reports_probe")) == [2, 3]
 
 
 def test_many_appends_are_one_scan(spark, store):
