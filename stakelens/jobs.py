@@ -20,7 +20,8 @@ from stakelens.operators.joins import network_prefixes
 from stakelens.operators.incremental import high_water_mark, index_batches
 from stakelens.operators.keys import has_rows
 from stakelens.operators.staking import distinct_validators
-from stakelens.plans import analytics, ingest, network
+from stakelens.plans import analytics, client_estimates, ingest, network
+from stakelens.plans import validators as validator_views
 from stakelens.plans import dashboards as dash
 from stakelens.session import job_as_of, use_utc
 from stakelens.sources import feeds, remote
@@ -259,6 +260,22 @@ def ingest_blocks(spark: SparkSession, source_dir: str, store: TableStore | None
     return run.store.append("block_guesses", ingest.new_blocks(elements, cursor, run.as_of))
 
 
+def backfill_validator_gaps(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Append the landed records of indexes missing between the stored ones; report ranges still missing.
+
+    The regular load only asks for indexes above its cursor, so what a failed
+    page left out stays missing until this job finds it in a later page.
+    """
+    run = JobRun(spark, source_dir, store)
+    again = run.table("refetched_pages").withColumn("feed", F.lit(feeds.VALIDATOR_INFO_FEED)).withColumn("again", F.lit(True))
+    regular = run.table("feed_pages").where(F.col("feed") == feeds.VALIDATOR_INFO_FEED).withColumn("again", F.lit(False))
+    pages = regular.unionByName(again)
+    ingest.quarantine_pages(run.store, pages, run.as_of)
+    added = run.store.append("validator_records", validator_views.gap_records(run.table("validator_records"), pages))
+    run.store.overwrite("validator_index_gaps", analytics.validator_index_gaps(run.table("validator_records"), "validator_records"))
+    return added
+
+
 def _ingest_validator_feed(run: JobRun, feed: str, target: str) -> DataFrame:
     cursor = high_water_mark(run.table(target), "validatorindex", ingest.EMPTY_INDEX_CURSOR)
     pages = run.table("feed_pages").where(F.col("feed") == feed)
@@ -305,6 +322,11 @@ def _rebuilt_deposits(run: JobRun) -> DataFrame:
     return run.store.overwrite("dn_validators", rows)
 
 
+def _landed_results(run: JobRun) -> DataFrame:
+    """Landed executions of all remote datasets."""
+    return run.table("remote_results").unionByName(run.table("large_results"))
+
+
 def ingest_new_deposits(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Append completed deposit-query records above the stored block cursor to ``dn_validators``."""
     run = JobRun(spark, source_dir, store)
@@ -348,7 +370,7 @@ def ingest_deposit_datasets(spark: SparkSession, source_dir: str, store: TableSt
     dataset that was never completed writes nothing to its table.
     """
     run = JobRun(spark, source_dir, store)
-    results = run.table("remote_results")
+    results = _landed_results(run)
     builders = {
         remote.WEEKLY_VALIDATOR_SIGNUPS: remote.weekly_validator_signups,
         remote.WEEKLY_DEPOSITOR_SIGNUPS: remote.weekly_depositor_signups,
@@ -929,6 +951,68 @@ def payloads_to_dashboards(spark: SparkSession, source_dir: str, store: TableSto
     )
 
 
+def deposits_to_dashboards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load all landed deposits and depositor labels, then rebuild the dashboards of staking entities.
+
+    Both cursors are read before either load writes, so neither hides rows
+    from the other. Returns the distribution of clients over entities.
+    """
+    run = JobRun(spark, source_dir, store)
+    recent = ingest.new_deposits(run.table("remote_results"), high_water_mark(_deposit_table(run), "block_number", ingest.EMPTY_BLOCK_NUMBER_CURSOR))
+    _append_legacy_deposits(run, run.table("large_results"))
+    run.store.append("dn_validators", recent)
+    _replace_labels(run, run.table("large_results"))
+    deposits, labels = _rebuilt_deposits(run), run.table("depositor_labels")
+    validators = distinct_validators(run.table("validator_records"))
+    dashboards = {
+        "ui_depositor_staking": lambda: dash.depositor_staking(remote.depositor_totals(run.table("remote_results")), labels),
+        "ui_depositor_performance": lambda: dash.depositor_returns(deposits, labels, validators, run.table("validator_returns"), run.as_of),
+        "ui_staking_client_distribution": lambda: dash.staking_client_distribution(deposits, labels, validators, run.latest_client(), run.as_of),
+    }
+    return _in_parallel({name: (lambda n=name, build=build: run.store.overwrite(n, build())) for name, build in dashboards.items()})["ui_staking_client_distribution"]
+
+
+# The validator set over time ---------------------------------------------------------
+
+
+def active_validators_by_day(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Activations, exits and active validators on every day since genesis."""
+    run = JobRun(spark, source_dir, store)
+    return validator_views.active_validators_by_day(run.table("validator_records"), run.as_of)
+
+
+def withdrawal_schedule(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """First payout of each validator if withdrawals open now, and what is released before it."""
+    run = JobRun(spark, source_dir, store)
+    return validator_views.withdrawal_schedule(run.table("validator_records"), run.as_of)
+
+
+def depositor_clusters(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Depositors linked by shared withdrawal credentials, with the entity that most of them are labelled with."""
+    run = JobRun(spark, source_dir, store)
+    return validator_views.depositor_clusters(run.table("deposits"), run.table("depositor_labels"))
+
+
+def _entity_tables(run: JobRun) -> list[DataFrame]:
+    return [run.table(name) for name in ("block_guesses", "validator_records", "deposits", "depositor_labels")]
+
+
+def entity_clients_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Validators of each staking entity per month and client."""
+    return validator_views.entity_clients_by_month(*_entity_tables(JobRun(spark, source_dir, store)))
+
+
+def entity_block_luck(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Blocks that each staking entity proposed against those expected by chance."""
+    return validator_views.entity_block_luck(*_entity_tables(JobRun(spark, source_dir, store)))
+
+
+def infer_unseen_clients(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Estimated client of validators without a block, and of held-out ones to judge the estimate by."""
+    blocks, *others = _entity_tables(JobRun(spark, source_dir, store))
+    return client_estimates.infer_unseen_clients(others[0], blocks, *others[1:])
+
+
 # Further client-diversity views ----------------------------------------------------
 
 

@@ -84,21 +84,21 @@ def decode_block_feed(pages: DataFrame) -> DataFrame:
     )
 
 
-def validator_feed_elements(pages: DataFrame, feed: str) -> DataFrame:
-    """Records of every loadable page of a validator feed: ``page_id, fetched_at, place, r``.
+def validator_feed_elements(pages: DataFrame, feed: str, *kept: str) -> DataFrame:
+    """Records of every loadable page of a validator feed: ``page_id, fetched_at, place, r`` and the ``kept`` columns.
 
     ``data`` may be an array of records or a single record object. Epochs
     decode into ``decimal(20,0)``, so the "never" epoch 2**64-1 is exact.
     """
     schema: StructType = FEED_RECORDS[feed]
     ok = pages.where((F.col("feed") == feed) & (F.col("http_status") == 200)).select(
-        "page_id", "fetched_at", F.ltrim(_data_text(F.col("body"))).alias("data")
+        "page_id", "fetched_at", *kept, F.ltrim(_data_text(F.col("body"))).alias("data")
     )
     records = (
         F.when(F.col("data").startswith("["), F.from_json("data", ArrayType(schema)))
         .when(F.col("data").startswith("{"), F.array(F.from_json("data", schema)))
     )
-    return ok.select("page_id", "fetched_at", F.posexplode(records).alias("place", "r"))
+    return ok.select("page_id", "fetched_at", *kept, F.posexplode(records).alias("place", "r"))
 
 
 def decode_validator_feed(pages: DataFrame, feed: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_every_dataset_lands_in_its_table(spark):
         _execution("d", remote.TOTAL_VALIDATORS, [{"num_validators": 5}]),
     ]
     old = (100, datetime.datetime(2022, 1, 1), "\\x01", "\\x02", "\\x03", 32)
-    store = _store_with(spark, deposits=[old], depositor_labels=[], remote_results=results)
+    store = _store_with(spark, deposits=[old], depositor_labels=[], remote_results=results, large_results=[])
     first = {r.target: r.rows_written for r in jobs.ingest_deposit_datasets(spark, data_dir("sf0.001"), store).collect()}
     again = {r.target: r.rows_written for r in jobs.ingest_deposit_datasets(spark, data_dir("sf0.001"), store).collect()}
     assert (first["dn_validators"], first["deposits"], first["depositor_labels"], first["dn_total_validators"]) == (1, 2, 1, 1)
