@@ -83,13 +83,7 @@ def latest_block_client(spark: SparkSession, source_dir: str, store: TableStore
 def validator_latest_client(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Latest client per validator, written as ``bp_client`` only when the index is unique."""
     run = JobRun(spark, source_dir, store)
-    latest = run.latest_client()
-    violations = dash.latest_client_violations(latest)
-    if has_rows(violations):
-        run.store.overwrite("bp_client_violations", violations)
-        run.store.report("validator_latest_client", {"key_violations": violations.count(), "written": False})
-        return latest
-    return run.store.overwrite("bp_client", latest)
+    return _latest_clients(run)[0]
 
 
 def client_pair_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -870,10 +864,22 @@ def _distinct_validators(run: JobRun) -> tuple[str, DataFrame]:
     return name, run.store.overwrite(name, dash.dedup_validator_info(records))
 
 
-def _latest_clients(run: JobRun) -> tuple[str, DataFrame]:
-    latest = dash.validator_latest_client(run.table("block_guesses"))
-    name = "bp_client_violations_rows" if has_rows(dash.latest_client_violations(latest)) else "bp_client"
-    return name, run.store.overwrite(name, latest)
+def _latest_clients(run: JobRun) -> tuple[DataFrame, bool]:
+    """The latest client per validator, and whether ``bp_client`` was replaced by it.
+
+    The keys are checked on the written rows, so the clients are found once.
+    """
+    repeated = []
+
+    def unique(rows: DataFrame) -> bool:
+        repeated.extend(dash.latest_client_violations(rows).take(1))
+        return not repeated
+
+    latest = run.store.overwrite("bp_client", run.latest_client(), unique)
+    if repeated:
+        violations = run.store.overwrite("bp_client_violations", dash.latest_client_violations(latest))
+        run.store.report("validator_latest_client", {"key_violations": violations.count(), "written": False})
+    return latest, not repeated
 
 
 def refresh_all(run: JobRun) -> dict[str, str]:
@@ -896,12 +902,12 @@ def refresh_all(run: JobRun) -> dict[str, str]:
         "totals_row": lambda: _totals_row(run),
     })
     validators_table, validators = shared["validators"]
-    latest_table, latest = shared["latest"]
+    latest, latest_written = shared["latest"]
     deposits, ip_asn = shared["deposits"], shared["ip_asn"]
     blocks, peers = run.table("block_guesses"), run.table("peers")
     labels, returns = run.table("depositor_labels"), run.table("validator_returns")
     dashboards = {
-        "blockprint_client": lambda: dash.latest_block_client(blocks),
+        "blockprint_client": lambda: latest.withColumnsRenamed({"validator_index": "proposer_index", "client": "predicted_client"}),
         "ui_client_info": lambda: dash.client_pair_counts(peers, run.table("ip_clients")),
         "ui_consensus_hosting_info": lambda: dash.consensus_hosting_counts(peers, ip_asn),
         "ui_validator_first_proposals": lambda: dash.first_proposals_by_month(blocks, as_of),
@@ -917,8 +923,7 @@ def refresh_all(run: JobRun) -> dict[str, str]:
         ),
     }
     _in_parallel({name: (lambda n=name, build=build: store.overwrite(n, build())) for name, build in dashboards.items()})
-    written = ["dn_validators"]
-    written += [t for t in (validators_table, latest_table) if t in ("bc_validator_info", "bp_client")]
+    written = ["dn_validators"] + ["bc_validator_info"] * (validators_table == "bc_validator_info") + ["bp_client"] * latest_written
     written += ["nodewatch_geo_info", *dashboards]
     return {name: name for name in written}
 

@@ -3,9 +3,9 @@
 Hex identifiers arrive with different prefixes and cases; every join key
 here is '0x' + lower-case hex, so joins are plain equi-joins.
 
-Skew: a few depositors make most deposits, so deposits are never shuffled
-on ``depositor``. The label table is joined by broadcast when its size check
-passes; otherwise adaptive execution splits the hot partitions.
+Skew: a few depositors make most deposits. Spark broadcasts the labels as long
+as they are small, so deposits then aren't shuffled on ``depositor``; beyond
+that, adaptive execution splits the hot partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.chain import hex_key
-from stakelens.operators.joins import broadcast_if_small
 
 DEPOSIT_COLUMNS = ["block_number", "block_time", "depositor", "validator", "withdrawal_credential"]
 
@@ -55,7 +54,7 @@ def with_labels(deposits: DataFrame, labels: DataFrame, how: str = "left") -> Da
 
     ``how='left'`` keeps unlabelled deposits with a NULL label.
     """
-    keyed = broadcast_if_small(label_keys(labels))
+    keyed = label_keys(labels)
     return deposits.join(keyed, deposits["depositor"] == keyed["_depositor_key"], how).drop("_depositor_key")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stakelens.functions import chain
 from stakelens.functions.hosting import hosting_provider
 from stakelens.operators import staking
-from stakelens.operators.joins import broadcast_if_small
 from stakelens.operators.keys import distinct_row_violations, key_violations
 from stakelens.operators.ranking import earliest_per_key, latest_per_key
 
@@ -210,7 +209,7 @@ def depositor_returns(
 
 def depositor_staking(totals: DataFrame, labels: DataFrame) -> DataFrame:
     """ETH per raw label; the NULL label shows as 'Others' beside a real 'Others'."""
-    keyed = broadcast_if_small(staking.label_keys(labels))
+    keyed = staking.label_keys(labels)
     joined = totals.join(keyed, F.lower(totals["depositor"]) == keyed["_depositor_key"], "left")
     grouped = joined.groupBy("label").agg(
         F.min("depositor_type").alias("depositor_type"),

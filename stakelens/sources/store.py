@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -143,11 +144,16 @@ class TableStore:
         self._rows[name] = observed.get.get("rows")
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace ``name`` with ``df``, which may read it; returns the rows as written."""
+    def overwrite(self, name: str, df: DataFrame, accept: Callable[[DataFrame], bool] | None = None) -> DataFrame:
+        """Replace ``name`` with ``df``, which may read it; returns the rows as written.
+
+        If ``accept`` turns the written rows down, the table stays as it was.
+        """
         made = _dt.datetime.now(_dt.timezone.utc)
         folder = f"{made:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         rows = self._write(name, df, f"{self.root}/{name}/{folder}/{LOAD}=all-{folder}")
+        if accept is not None and not accept(rows):
+            return rows
         if self._kept:
             row = self.spark.createDataFrame([(folder, made)], _REPLACEMENT).coalesce(1)
             row.write.mode("append").parquet(f"{self.root}/{name}/_replaced")
