@@ -14,11 +14,11 @@ the edges of the lattice in that order.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.llm.tables import saved
-from stakelens.llm.words import text_slices
+from stakelens.llm.words import SLICE_BYTES, string_hashes, text_slices
 
 SPACE = "▁"
 
@@ -37,6 +37,10 @@ FREQUENT = 300_000
 # A longer word is encoded in parts, cut where no piece can span.
 LONG_WORD = 48
 
+# The lattice of a word grows with the square of its length. What is longer
+# than this without such a cut, as a line of dashes, is merged step by step.
+UNBROKEN = 512
+
 
 def word_pattern(pairs: frozenset[str]) -> re.Pattern:
     """Matches the words of a text, given all pairs of neighbours that pieces contain.
@@ -64,7 +68,8 @@ class Pieces:
     unused: frozenset[int]
     pairs: frozenset[str]
     split: re.Pattern
-    raw: list[bytes]
+    raw: pa.Array
+    _known: dict[str, tuple[float, int]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -78,7 +83,7 @@ class Pieces:
         pairs = frozenset(name[k : k + 2] for i, name in enumerate(names) if i not in special for k in range(len(name) - 1))
         first = names.index("<0x00>")
         raw = [bytes([i - first]) if model.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
-        return cls(names, [model.get_score(i) for i in ids], first, special, pairs, word_pattern(pairs), raw)
+        return cls(names, [model.get_score(i) for i in ids], first, special, pairs, word_pattern(pairs), pa.array(raw, pa.large_binary()))
 
     def words(self, text: str) -> list[str]:
         """The words of a text as the model sees it: a space is put in front, and spaces are marked."""
@@ -99,7 +104,34 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that a sequence of piece ids stands for."""
-        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        return b"".join(self.raw.take(pa.array(ids)).to_pylist()).decode("utf-8", "replace")[1:]
+
+    def merge(self, word: str) -> list[int]:
+        """The piece ids of one unbroken word, found by merging neighbours in the order of the scores."""
+        if not self._known:
+            self._known.update((name, (-self.scores[i], i)) for i, name in enumerate(self.names) if i not in self.unused)
+        ends, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+        queue = [(self._known[word[k : k + 2]][0], k, k + 2) for k in range(len(word) - 1) if word[k : k + 2] in self._known]
+        heapq.heapify(queue)
+        while queue:
+            _, start, end = heapq.heappop(queue)
+            middle = ends[start]
+            if not start < middle < end or ends[middle] != end:
+                continue  # one of the two has been merged with another
+            ends[start], ends[middle] = end, 0
+            neighbours = [(before[start], end)] if start else []
+            if end < len(word):
+                before[end] = start
+                neighbours.append((start, ends[end]))
+            for left, right in neighbours:
+                if word[left:right] in self._known:
+                    heapq.heappush(queue, (self._known[word[left:right]][0], left, right))
+        ids, start = [], 0
+        while start < len(word):
+            piece = word[start : ends[start]]
+            ids += [self._known[piece][1]] if piece in self._known else [self.bytes_from + byte for byte in piece.encode()]
+            start = ends[start]
+        return ids
 
 
 class Edges:
@@ -199,61 +231,142 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     )
 
 
-def known_ids(words: pa.Array, ids: pa.ListArray) -> dict[str, bytes]:
-    """The ids of each word as the bytes of 32-bit numbers.
+class WordTable:
+    """Words with their piece ids, looked up many at a time in Arrow columns."""
+
+    def __init__(self, words: pa.Array, ids: pa.ListArray):
+        hashes = string_hashes(words)
+        self.hashes, first = np.unique(hashes, return_index=True)
+        self.words = words.take(pa.array(first))
+        bounds = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids), np.int64))])
+        self.ids = np.asarray(ids.flatten(), np.int32)
+        self.starts, self.sizes = bounds[:-1][first], np.diff(bounds)[first]
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the table; -1 if it isn't there."""
+        if not len(self.hashes):
+            return np.full(len(words), -1)
+        places = np.minimum(np.searchsorted(self.hashes, string_hashes(words)), len(self.hashes) - 1)
+        equal = pc.equal(self.words.take(pa.array(places)), words)
+        return np.where(np.asarray(equal), places, -1)
 
-    Tasks make this from the Arrow columns that they are sent, so the driver
-    never holds an object for each word.
-    """
-    values = np.asarray(ids.flatten(), np.int32).tobytes()
-    bounds = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids)))]) * 4
-    return {word: values[a:b] for word, a, b in zip(words.to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist())}
+
+def _split(pieces: Pieces, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of a slice of texts, one after the other, and how many each text has."""
+    words = [pieces.words(text) for text in texts.to_pylist()]
+    flat = pa.array([word for text in words for word in text], pa.large_string())
+    return flat.dictionary_encode(), np.array([len(text) for text in words], np.int64)
+
+
+def _broken(words: pa.Array) -> np.ndarray:
+    """Which words are short enough for a lattice."""
+    return np.asarray(pc.less_equal(pc.utf8_length(words), UNBROKEN))
 
 
 def _count_words(pieces: Pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        waiting: list[pa.Table] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            if waiting:
+                sums = pa.concat_tables(waiting).group_by("word").aggregate([("uses", "sum")])
+                yield from sums.select(["word", "uses_sum"]).rename_columns(["word", "uses"]).to_batches()
+                waiting.clear()
+
         for batch in batches:
             for _, texts in text_slices(batch.column("text")):
-                for text in texts.to_pylist():
-                    counts.update(pieces.words(text))
-                if len(counts) > FREQUENT:
-                    yield pa.RecordBatch.from_pydict({"word": list(counts), "uses": list(counts.values())})
-                    counts.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "uses"])
+                words, _ = _split(pieces, texts)
+                uses = np.bincount(np.asarray(words.indices), minlength=len(words.dictionary))
+                waiting.append(pa.table({"word": words.dictionary.cast(pa.string()), "uses": uses}).filter(pa.array(_broken(words.dictionary))))
+                if sum(map(len, waiting)) > FREQUENT:
+                    yield from counted()
+        yield from counted()
 
     return run
 
 
 def _rare_words(pieces: Pieces, frequent: pa.RecordBatch):
+    """The words of each text that aren't frequent, and the text itself, compressed."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_ids(*frequent.columns)
+        known = WordTable(*frequent.columns)
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
-                ids = batch.column("doc_id").slice(start, len(texts)).to_pylist()
-                pairs = [(i, word) for i, text in zip(ids, texts.to_pylist()) for word in set(pieces.words(text)) if word not in known]
+                words, sizes = _split(pieces, texts)
+                rare = (known.find(words.dictionary) < 0) & _broken(words.dictionary)
+                place, row = np.asarray(words.indices), np.repeat(np.arange(len(texts)), sizes)
+                wanted = np.unique(row[rare[place]] * len(rare) + place[rare[place]])
+                names = batch.column("name").slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([i for i, _ in pairs], pa.int64()), pa.array([word for _, word in pairs], pa.string())], names=["doc_id", "word"]
+                    [names.take(pa.array(wanted // max(len(rare), 1))), words.dictionary.take(pa.array(wanted % max(len(rare), 1))).cast(pa.string())], names=["name", "word"]
                 )
 
     return run
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, so that less of it is shuffled."""
+    for batch in batches:
+        for start, texts in text_slices(batch.column("text")):
+            raw = [text.encode() for text in texts.to_pylist()]
+            packed = pa.array([pa.compress(text, codec="zstd", asbytes=True) for text in raw], pa.binary())
+            kept = batch.slice(start, len(texts))
+            yield pa.RecordBatch.from_arrays(
+                [kept.column("doc_id"), kept.column("name"), pa.array([len(text) for text in raw], pa.int64()), packed], names=["doc_id", "name", "n_bytes", "packed"]
+            )
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def _encode_slice(pieces: Pieces, known: WordTable, texts: pa.Array, rare: pa.Array) -> tuple[pa.ListArray, list[bool]]:
+    """Piece ids of whole texts, and whether they decode to the text."""
+    words, counts = _split(pieces, texts)
+    own = WordTable(rare.field("word").cast(pa.large_string()), rare.field("ids"))
+    unbroken = np.flatnonzero(~_broken(words.dictionary))
+    merged = [pieces.merge(word) for word in words.dictionary.take(pa.array(unbroken)).to_pylist()]
+    values, starts, sizes = [], np.zeros(len(words.dictionary), np.int64), np.zeros(len(words.dictionary), np.int64)
+    offset = 0
+    for table in (known, own):
+        places = table.find(words.dictionary)
+        found = places >= 0
+        starts[found], sizes[found] = table.starts[places[found]] + offset, table.sizes[places[found]]
+        values.append(table.ids)
+        offset += len(table.ids)
+    for place, ids in zip(unbroken, merged):
+        starts[place], sizes[place] = offset, len(ids)
+        values.append(np.array(ids, np.int32))
+        offset += len(ids)
+    if not sizes.all():
+        raise ValueError("a word was not encoded")
+    place = np.asarray(words.indices)
+    ids = _gather(np.concatenate(values), starts[place], sizes[place])
+    last_word = np.concatenate([[0], np.cumsum(counts)])
+    bounds = np.concatenate([[0], np.cumsum(sizes[place])])[last_word]
+
+    raw_bounds = np.frombuffer(pieces.raw.buffers()[1], np.int64)[: len(pieces.raw) + 1]
+    lengths = np.diff(raw_bounds)[ids]
+    raw = _gather(np.frombuffer(pieces.raw.buffers()[2], np.uint8), raw_bounds[:-1][ids], lengths)
+    ends = np.concatenate([[0], np.cumsum(lengths)])[bounds]
+    exact = [raw[a:b].tobytes()[1:] == text.replace(SPACE, " ").encode() for text, a, b in zip(texts.to_pylist(), ends[:-1], ends[1:])]
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), exact
+
+
 def _put_together(pieces: Pieces, frequent: pa.RecordBatch):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_ids(*frequent.columns)
+        known = WordTable(*frequent.columns)
         for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                part = batch.slice(start, len(texts))
-                encoded, exact = [], []
-                found = part.column("rare").flatten()
-                own = known_ids(found.field("word"), found.field("ids"))
-                for text in texts.to_pylist():
-                    encoded.append(np.frombuffer(b"".join([known.get(word) or own[word] for word in pieces.words(text)]), np.int32))
-                    exact.append(pieces.decode(encoded[-1]) == text.replace(SPACE, " "))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(encoded, pa.list_(pa.int32())), pa.array(exact)], names=["doc_id", "ids", "round_trip"]
-                )
+            sizes = np.asarray(batch.column("n_bytes"))
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                rows = batch.slice(start, end - start)
+                packed = zip(rows.column("packed").to_pylist(), sizes[start:end].tolist())
+                texts = [pa.decompress(text, size, codec="zstd", asbytes=True).decode() if size else "" for text, size in packed]
+                encoded, exact = _encode_slice(pieces, known, pa.array(texts, pa.large_string()), rows.column("rare").flatten())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), encoded, pa.array(exact, pa.bool_())], names=["doc_id", "ids", "round_trip"])
 
     return run
 
@@ -267,20 +380,23 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
     encoded too; rows that repeat a doc_id are encoded each. Other columns
     are ignored; an empty table gives an empty result.
     """
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    # Rows without a doc_id go by their text. Rows that share a name share their rare words, which does no harm.
+    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = texts.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("name"), "text")
     counted = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
     encoded = saved(encode_words(counted, pieces))
     top = encoded.orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word", "ids").toArrow()
-    frequent = pa.RecordBatch.from_arrays([column.combine_chunks() for column in top.columns], names=top.column_names)
+    words, ids = [column.combine_chunks() for column in top.columns]
+    frequent = pa.RecordBatch.from_arrays([words.cast(pa.large_string()), ids], names=["word", "ids"])
 
-    named = F.coalesce("doc_id", F.lit(-1))
     rare = (
-        texts.withColumn("doc_id", named).mapInArrow(_rare_words(pieces, frequent), "doc_id long, word string").distinct()
+        texts.select("name", "text").mapInArrow(_rare_words(pieces, frequent), "name long, word string")
         .join(encoded.select("word", "ids"), "word")
-        .groupBy(F.col("doc_id").alias("name"))
-        .agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+        .groupBy("name")
+        .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
     )
-    joined = texts.join(rare, named == F.col("name"), "left").select("doc_id", "text", "rare")
+    packed = texts.mapInArrow(_pack, "doc_id long, name long, n_bytes long, packed binary")
+    joined = packed.join(rare, "name", "left").select("doc_id", "n_bytes", "packed", "rare")
     return joined.mapInArrow(_put_together(pieces, frequent), "doc_id long, ids array<int>, round_trip boolean").select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids", "round_trip"
     )

@@ -140,6 +140,21 @@ def test_sentencepiece_equals_the_library(odd_documents):
         assert got[i].round_trip
 
 
+def test_unbroken_text_and_rows_without_an_id(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    model, pieces = SentencePieceProcessor(model_file=path), sentencepiece_lattice.Pieces.load(path)
+    long = ["-" * 100_000, "=-" * 3000, "a" * 5001 + " b", "x" + "é漢" * 900 + "__" * 700, "ab" * 257 + "the" * 200]
+    texts = long + [f"{sentence(k, 40)} own{k}" for k in range(20)] + ["", None]
+    rows = sentencepiece_lattice.encode_documents(documents(spark, [(None, text) for text in texts * 2]), pieces).collect()
+    assert sorted(r.ids for r in rows) == sorted([model.encode(text or "") for text in texts] * 2)
+    assert all(r.round_trip for r in rows)
+    for text in long + [sentence(1, 5).replace(" ", "")]:
+        word = "▁" + text.replace(" ", "▁")
+        assert pieces.merge(word) == model.encode(text)
+
+
 def test_quality_counts(odd_documents):
     rows = known(quality_rules.quality_verdicts(odd_documents).collect())
     assert (rows[14].n_words, rows[14].n_repeat_words, rows[14].base_failed, rows[14].kept) == (300, 300, True, False)
