@@ -310,9 +310,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, texts in text_slices(batch.column("text")):
             raw = [text.encode() for text in texts.to_pylist()]
             packed = pa.array([pa.compress(text, codec="zstd", asbytes=True) for text in raw], pa.binary())
-            kept = batch.slice(start, len(texts))
+            kept = batch.select(["doc_id", "position", "name"]).slice(start, len(texts))
             yield pa.RecordBatch.from_arrays(
-                [kept.column("doc_id"), kept.column("name"), pa.array([len(text) for text in raw], pa.int64()), packed], names=["doc_id", "name", "n_bytes", "packed"]
+                [*kept.columns, pa.array([len(text) for text in raw], pa.int64()), packed], names=[*kept.schema.names, "n_bytes", "packed"]
             )
 
 
@@ -366,14 +366,17 @@ def _put_together(pieces: Pieces, frequent: pa.RecordBatch):
                 packed = zip(rows.column("packed").to_pylist(), sizes[start:end].tolist())
                 texts = [pa.decompress(text, size, codec="zstd", asbytes=True).decode() if size else "" for text, size in packed]
                 encoded, exact = _encode_slice(pieces, known, pa.array(texts, pa.large_string()), rows.column("rare").flatten())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), encoded, pa.array(exact, pa.bool_())], names=["doc_id", "ids", "round_trip"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("position"), encoded, pa.array(exact, pa.bool_())], names=["doc_id", "position", "ids", "round_trip"])
 
     return run
 
 
-def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
+def encode_documents(documents: DataFrame, pieces: Pieces, position: Column | None = None) -> DataFrame:
     """Encode every whole text: ``doc_id, n_pieces, ids, round_trip``.
 
+    With ``position``, a whole number for each row such as its place in a
+    training order, the result has it as a column.
+
     ``ids`` are those of the sentencepiece library, without begin and end
     pieces; ``round_trip`` says that decoding them gives the text again.
     Null and empty texts have no pieces. Documents without a doc_id are
@@ -381,8 +384,9 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
     are ignored; an empty table gives an empty result.
     """
     # Rows without a doc_id go by their text. Rows that share a name share their rare words, which does no harm.
-    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("name"), "text")
+    place = F.lit(None).cast("long") if position is None else position.cast("long")
+    texts = documents.select("doc_id", place.alias("position"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = texts.select("doc_id", "position", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("name"), "text")
     counted = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
     encoded = saved(encode_words(counted, pieces))
     top = encoded.orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word", "ids").toArrow()
@@ -395,11 +399,10 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
         .groupBy("name")
         .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
     )
-    packed = texts.mapInArrow(_pack, "doc_id long, name long, n_bytes long, packed binary")
-    joined = packed.join(rare, "name", "left").select("doc_id", "n_bytes", "packed", "rare")
-    return joined.mapInArrow(_put_together(pieces, frequent), "doc_id long, ids array<int>, round_trip boolean").select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids", "round_trip"
-    )
+    packed = texts.mapInArrow(_pack, "doc_id long, position long, name long, n_bytes long, packed binary")
+    joined = packed.join(rare, "name", "left").select("doc_id", "position", "n_bytes", "packed", "rare")
+    made = joined.mapInArrow(_put_together(pieces, frequent), "doc_id long, position long, ids array<int>, round_trip boolean")
+    return made.select("doc_id", *["position"] * (position is not None), F.size("ids").alias("n_pieces"), "ids", "round_trip")
 
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,3 +18,19 @@ def test_mix_takes_documents_without_an_id(spark):
     for row in mix_sources(docs).collect():
         planned[row.doc_id is None] += row.copies
     assert taken == planned and taken[True] > 0
+
+
+def test_the_order_of_the_mix_reaches_the_encoded_corpus(spark, tmp_path):
+    rows = [(i, sentence(i, 20), "en", f"s{min(i % 10, 3)}") for i in range(1, 1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    plan = {r.doc_id: r for r in mix_sources(docs).collect()}
+    corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "").orderBy("position").collect()
+    order = [r.doc_id for r in encoded]
+    assert Counter(order) == Counter({i: r.copies for i, r in plan.items() if r.copies})
+    # Until the first source runs out, each stretch has the sources in their target shares.
+    total = sum({s: plan[i].target for i, _, _, s in rows}.values())
+    source = {i: (s, plan[i].target / total) for i, _, _, s in rows}
+    for start in range(0, 1500, 300):
+        stretch = Counter(source[i] for i in order[start : start + 300])
+        assert len(stretch) == 4 and all(abs(n / 300 - share) < 0.03 for (_, share), n in stretch.items())
