@@ -45,18 +45,29 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their weights, in the order of the mix.
 
+    The rows are sorted by the time at which each copy leaves its source's
+    queue, so every stretch of them has the sources in their target shares.
     Documents without a doc_id are mixed like all others.
     """
-    mixed = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("id"), "place", "copies", "finish").dropDuplicates(["id", "place"])
+    mixed = mix_sources(docs).where("copies > 0").select(
+        F.col("doc_id").alias("id"), "place", "copies", "finish", (F.col("source_size") / F.col("target")).alias("round")
+    ).dropDuplicates(["id", "place"])
     placed = docs.select(F.struct("*").alias("document"), queue_place().alias("place"))
     taken = placed.join(mixed, "place").where(F.col("document.doc_id").eqNullSafe(F.col("id")))
     copies = F.explode(F.sequence(F.lit(1), "copies"))
-    return taken.withColumn("copy", copies).orderBy("copy", "finish").select("document.*")
+    time = F.col("finish") + (F.col("copy") - 1) * F.col("round")
+    return taken.withColumn("copy", copies).orderBy(time, "place").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Encode the corpus with the 32k SentencePiece model in ``$TOKENIZER_DIR``."""
-    return encode_documents(docs, Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    """Encode the corpus with the 32k SentencePiece model in ``$TOKENIZER_DIR``.
+
+    ``position`` keeps the order in which the rows lie in the files of the
+    stage before: sort by it to train in the order of the mix.
+    """
+    part = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).try_cast("long")
+    position = F.shiftleft(F.coalesce(part, F.lit(0)), 40) + F.col("_metadata.row_index")
+    return encode_documents(docs, Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), position)
 
 
 STAGES = [
