@@ -269,7 +269,7 @@ def _count_words(pieces: Pieces):
 
         def counted() -> Iterator[pa.RecordBatch]:
             if waiting:
-                sums = pa.concat_tables(waiting).group_by("word").aggregate([("uses", "sum")])
+                sums = pa.concat_tables(waiting).group_by("word", use_threads=False).aggregate([("uses", "sum")])
                 yield from sums.select(["word", "uses_sum"]).rename_columns(["word", "uses"]).to_batches()
                 waiting.clear()
 
@@ -387,7 +387,10 @@ def encode_documents(documents: DataFrame, pieces: Pieces, position: Column | No
     place = F.lit(None).cast("long") if position is None else position.cast("long")
     texts = documents.select("doc_id", place.alias("position"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.select("doc_id", "position", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("name"), "text")
-    counted = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    # A word has some 15 edges, so its lattice is sorted in smaller parts than other rows.
+    parts = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").repartition(parts, "word")
+    counted = found.groupBy("word").agg(F.sum("uses").alias("uses"))
     encoded = saved(encode_words(counted, pieces))
     top = encoded.orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word", "ids").toArrow()
     words, ids = [column.combine_chunks() for column in top.columns]
