@@ -147,15 +147,17 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
     return estimates
 
 
-def quality_verdicts(documents: DataFrame, cutoff: float = 20.0, least_group: int = 200) -> DataFrame:
+def quality_verdicts(documents: DataFrame, cutoff: float = 20.0) -> DataFrame:
     """Judge every document by its whole text.
 
     A text fails at once with fewer than 10 words, or if over 20% of its words
     lie in 5-word windows that it holds more than once. The others are
     compared with their language and source: a text whose statistics lie
     beyond ``cutoff`` (squared Mahalanobis distance from the robust centre) is
-    an outlier. Groups of fewer than ``least_group`` texts are compared with
-    all texts of such groups together.
+    an outlier. Each language and source has estimates of its own, however
+    few texts it has, so a verdict doesn't depend on other sources. Ordinary
+    spreads are added to those of the group; the texts of a small group so are
+    outliers only if they are far apart.
 
     Returns one row per row of ``documents``: ``doc_id``, the counts,
     ``base_failed``, ``distance`` (null if base_failed) and ``kept``. A null
@@ -163,13 +165,11 @@ def quality_verdicts(documents: DataFrame, cutoff: float = 20.0, least_group: in
     groups like any other; rows that repeat a doc_id are judged each on its
     own. Other columns are ignored; an empty table gives an empty result.
     """
-    key = F.concat_ws("\n", *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in ("lang", "source")])
-    rows = documents.select("doc_id", key.alias("key"), F.col("text").cast("string").alias("text"))
+    group = F.concat_ws("\n", *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in ("lang", "source")])
+    rows = documents.select("doc_id", group.alias("group"), F.col("text").cast("string").alias("text"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counted = saved(map_texts(rows, text_statistics, STATISTICS).withColumn("base_failed", failed))
-    passing = counted.where("not base_failed")
-    large = passing.groupBy("key").count().where(F.col("count") >= least_group).select("key", F.col("key").alias("group"))
-    judged = counted.join(large, "key", "left").withColumn("group", F.coalesce("group", F.lit(""))).withColumns(_shares())
+    judged = counted.withColumns(_shares())
     estimates = robust_estimates(judged.where("not base_failed").select("group", "n_words", *SPREADS))
     return (
         judged.join(estimates, "group", "left")

@@ -87,7 +87,11 @@ def fit_speakers(lines: DataFrame) -> SpeakerModel:
     follow = np.ones((STATES + 1, STATES))
     for first, count in moves.where("first is not null").groupBy("first").count().collect():
         follow[-1, first] += count
-    for old, new, count in moves.select(F.inline("moves")).groupBy("old", "new").count().collect():
+    # Moves from the last line of a stretch to the first of the next one.
+    last = pairs.select("conv_id", (F.col("part") + 1).alias("part"), F.element_at("line", -1)["state"].alias("old"))
+    following = pairs.select(F.col("conv_id").alias("id"), F.col("part").alias("next"), F.get("line", F.lit(0))["state"].alias("new"))
+    across = last.join(following, F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("part") == F.col("next"))).select("old", "new")
+    for old, new, count in moves.select(F.inline("moves")).union(across).groupBy("old", "new").count().collect():
         follow[old, new] += count
     return SpeakerModel(*(np.log(x / x.sum(axis=1, keepdims=True)) for x in (follow, emit)))
 

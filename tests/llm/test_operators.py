@@ -166,12 +166,24 @@ def test_quality_counts(odd_documents):
 def test_repeated_lines_and_outliers(spark):
     texts = [(i, sentence(i, 60 + i % 40)) for i in range(300)]
     texts += [(1000, "\n".join(["a b", "c", "a b", "", "", "c", "c d"] + sentence(5, 30).split())), (1001, " ".join(w + "###" for w in sentence(6, 80).split()))]
-    rows = known(quality_rules.quality_verdicts(documents(spark, texts), least_group=20).collect())
+    rows = known(quality_rules.quality_verdicts(documents(spark, texts)).collect())
     assert rows[1000].n_dup_lines == 2
     assert rows[1001].n_symbols == 240 and not rows[1001].base_failed and not rows[1001].kept
     assert all(rows[i].kept for i in range(300))
 
 
+def test_other_sources_leave_a_verdict_alone(spark):
+    schema = "doc_id long, text string, lang string, source string"
+    own = [(i, sentence(i, 60) + (" ###$$$" * 20 if i % 9 == 0 else ""), "en", "small") for i in range(40)]
+    others = [(1000 + i, sentence(i, 30) + " # # #" * 5, "en", "other") for i in range(300)]
+    alone, among = [
+        {r.doc_id: (r.kept, r.distance) for r in quality_rules.quality_verdicts(spark.createDataFrame(rows, schema)).where("doc_id < 1000").collect()}
+        for rows in (own, own + others)
+    ]
+    assert {i: kept for i, (kept, _) in alone.items()} == {i: kept for i, (kept, _) in among.items()}
+    assert all(among[i][1] == pytest.approx(distance) for i, (_, distance) in alone.items() if distance is not None)
+
+
 def test_mix_reaches_targets(spark):
     texts = [(i, sentence(i, 20)) for i in range(1, 400)]
     rows = mixing.mix_sources(documents(spark, texts), (3, 1, 2))
