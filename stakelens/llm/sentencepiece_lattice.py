@@ -1,11 +1,11 @@
 """SentencePiece encoding as a relation of words and pieces, and decoding.
 
 Pieces never span a space that follows another character, so a text is a
-sequence of words, each with the spaces in front of it. Every distinct word is
-encoded once: its substrings up to the longest piece are joined to the piece
-table, the matches of a word are its lattice, and a higher-order aggregate
-folds the lattice into the word's pieces. Texts are then put together from
-their words.
+sequence of words, each with the spaces in front of it. Every word is
+encoded by a lattice: its substrings up to the longest piece are joined to the
+piece table, the matches of a word are its edges, and a higher-order aggregate
+folds them into the word's pieces. This is done once for frequent words and
+once a text for its others. Between the steps a text is a row of word numbers.
 
 The models are of the BPE kind, whose result is not the path of the highest
 total score: pieces are merged in the order of their scores. The fold takes
@@ -14,6 +14,7 @@ the edges of the lattice in that order.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
@@ -26,13 +27,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelens.llm.tables import saved
 from stakelens.llm.words import SLICE_BYTES, string_hashes, text_slices
 
 SPACE = "▁"
 
-# Words this frequent are looked up in memory; the others are joined.
-FREQUENT = 300_000
+# So many of the most frequent words are encoded once and then looked up in
+# memory. They have at most LONG_WORD characters, which bounds the table.
+FREQUENT = 500_000
+
+# A task passes its word counts on when it holds so many.
+COUNTED = 300_000
+
+# Word numbers that are turned into pieces at a time.
+NUMBERS = 500_000
 
 # A longer word is encoded in parts, cut where no piece can span.
 LONG_WORD = 48
@@ -189,22 +196,23 @@ class Edges:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """The piece ids of each distinct ``word``: ``word, uses, ids``.
+    """Add the piece ``ids`` of each row's ``word``; an empty word has none.
 
     Characters that are no piece become the pieces of their UTF-8 bytes.
     """
     lattice = Edges(pieces)
     length = F.length("word")
     # Numbered rows come to the grouping in its order, which makes its sort cheap.
-    numbered = words.select(F.monotonically_increasing_id().alias("row"), "word", "uses")
-    starts = numbered.select("*", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-    ends = F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + lattice.longest, length)))
-    parts = starts.select("*", ends.alias("end")).withColumn("piece", F.substr("word", F.col("start") + 1, F.col("end") - F.col("start")))
+    numbered = words.select(F.monotonically_increasing_id().alias("number"), "*")
+    starts = numbered.select("*", F.explode(F.sequence(F.lit(0), F.greatest(length, F.lit(1)) - 1)).alias("start"))
+    last = F.greatest(F.least(F.col("start") + lattice.longest, length), F.col("start") + 1)
+    parts = starts.select("*", F.explode(F.sequence(F.col("start") + 1, last)).alias("end"))
+    parts = parts.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("end") - F.col("start")))
     edge = F.col("edge") + F.shiftleft(F.col("end").cast("long"), lattice.end_from)
     folded = (
         parts.join(F.broadcast(lattice.table(words.sparkSession)), "piece", "left")
         .where("edge is not null or end = 1")  # the first character keeps a word without edges
-        .groupBy("row", "word", "uses")
+        .groupBy(*numbered.columns)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
         .withColumn("borders", lattice.fold(F.col("edges"), length))
     )
@@ -227,28 +235,24 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     complete = F.size("path") == F.size("borders") - 1
     with_bytes = F.flatten(F.transform(F.slice("borders", F.lit(1), F.size("borders") - 1), ids))
     return folded.withColumn("path", path).select(
-        "word", "uses", F.when(complete, F.transform("path", lattice.id)).otherwise(with_bytes).alias("ids")
+        *words.columns, F.when(complete, F.transform("path", lattice.id)).otherwise(with_bytes).alias("ids")
     )
 
 
 class WordTable:
-    """Words with their piece ids, looked up many at a time in Arrow columns."""
+    """Words whose places are looked up many at a time in Arrow columns."""
 
-    def __init__(self, words: pa.Array, ids: pa.ListArray):
+    def __init__(self, words: pa.Array):
         hashes = string_hashes(words)
-        self.hashes, first = np.unique(hashes, return_index=True)
-        self.words = words.take(pa.array(first))
-        bounds = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids), np.int64))])
-        self.ids = np.asarray(ids.flatten(), np.int32)
-        self.starts, self.sizes = bounds[:-1][first], np.diff(bounds)[first]
+        self.order = np.argsort(hashes).astype(np.int32)
+        self.hashes, self.words = hashes[self.order], words
 
     def find(self, words: pa.Array) -> np.ndarray:
         """The place of each word in the table; -1 if it isn't there."""
         if not len(self.hashes):
             return np.full(len(words), -1)
-        places = np.minimum(np.searchsorted(self.hashes, string_hashes(words)), len(self.hashes) - 1)
-        equal = pc.equal(self.words.take(pa.array(places)), words)
-        return np.where(np.asarray(equal), places, -1)
+        places = self.order[np.minimum(np.searchsorted(self.hashes, string_hashes(words)), len(self.hashes) - 1)]
+        return np.where(np.asarray(pc.equal(self.words.take(pa.array(places)), words)), places, -1)
 
 
 def _split(pieces: Pieces, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -278,99 +282,117 @@ def _count_words(pieces: Pieces):
                 words, _ = _split(pieces, texts)
                 uses = np.bincount(np.asarray(words.indices), minlength=len(words.dictionary))
                 waiting.append(pa.table({"word": words.dictionary.cast(pa.string()), "uses": uses}).filter(pa.array(_broken(words.dictionary))))
-                if sum(map(len, waiting)) > FREQUENT:
+                if sum(map(len, waiting)) > COUNTED:
                     yield from counted()
         yield from counted()
 
     return run
 
 
-def _rare_words(pieces: Pieces, frequent: pa.RecordBatch):
-    """The words of each text that aren't frequent, and the text itself, compressed."""
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTable(*frequent.columns)
-        for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                words, sizes = _split(pieces, texts)
-                rare = (known.find(words.dictionary) < 0) & _broken(words.dictionary)
-                place, row = np.asarray(words.indices), np.repeat(np.arange(len(texts)), sizes)
-                wanted = np.unique(row[rare[place]] * len(rare) + place[rare[place]])
-                names = batch.column("name").slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(wanted // max(len(rare), 1))), words.dictionary.take(pa.array(wanted % max(len(rare), 1))).cast(pa.string())], names=["name", "word"]
-                )
 
-    return run
+def _digest(text: bytes) -> bytes:
+    return hashlib.blake2b(text, digest_size=16).digest()
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress each text, so that less of it is shuffled."""
-    for batch in batches:
-        for start, texts in text_slices(batch.column("text")):
-            raw = [text.encode() for text in texts.to_pylist()]
-            packed = pa.array([pa.compress(text, codec="zstd", asbytes=True) for text in raw], pa.binary())
-            kept = batch.select(["doc_id", "position", "name"]).slice(start, len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array([len(text) for text in raw], pa.int64()), packed], names=[*kept.schema.names, "n_bytes", "packed"]
-            )
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress small numbers, all their lowest bytes first."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Stretches of ``values``, one after the other."""
-    ends = np.cumsum(sizes)
-    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    raw = pa.decompress(packed, 4 * count, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, count).T).view("<i4").ravel()
 
 
-def _encode_slice(pieces: Pieces, known: WordTable, texts: pa.Array, rare: pa.Array) -> tuple[pa.ListArray, list[bool]]:
-    """Piece ids of whole texts, and whether they decode to the text."""
+def _number_slice(pieces: Pieces, frequent: WordTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """The word numbers of some texts, where each text starts in them, and its own words.
+
+    First come the numbers of frequent words, then those of the pieces, then
+    those of the text's own words, from 1. A word too long for a lattice
+    stands as its pieces.
+    """
     words, counts = _split(pieces, texts)
-    own = WordTable(rare.field("word").cast(pa.large_string()), rare.field("ids"))
-    unbroken = np.flatnonzero(~_broken(words.dictionary))
-    merged = [pieces.merge(word) for word in words.dictionary.take(pa.array(unbroken)).to_pylist()]
-    values, starts, sizes = [], np.zeros(len(words.dictionary), np.int64), np.zeros(len(words.dictionary), np.int64)
-    offset = 0
-    for table in (known, own):
-        places = table.find(words.dictionary)
-        found = places >= 0
-        starts[found], sizes[found] = table.starts[places[found]] + offset, table.sizes[places[found]]
-        values.append(table.ids)
-        offset += len(table.ids)
-    for place, ids in zip(unbroken, merged):
-        starts[place], sizes[place] = offset, len(ids)
-        values.append(np.array(ids, np.int32))
+    known, broken = frequent.find(words.dictionary), _broken(words.dictionary)
+    place, row = np.asarray(words.indices), np.repeat(np.arange(len(texts)), counts)
+    own = ((known < 0) & broken)[place]
+    distinct, which = np.unique(row[own] * len(known) + place[own], return_inverse=True)
+    first = np.searchsorted(distinct, np.arange(len(texts) + 1) * len(known))
+    numbers = known[place].astype(np.int64)
+    numbers[own] = len(frequent.words) + len(pieces.names) + 1 + which - first[row[own]]
+
+    starts, sizes, values = np.arange(len(numbers)), np.ones(len(numbers), np.int64), [numbers]
+    offset = len(numbers)
+    for long in np.flatnonzero(~broken):
+        ids = np.array(pieces.merge(words.dictionary[int(long)].as_py())) + len(frequent.words)
+        starts[place == long], sizes[place == long] = offset, len(ids)
+        values.append(ids)
         offset += len(ids)
-    if not sizes.all():
-        raise ValueError("a word was not encoded")
-    place = np.asarray(words.indices)
-    ids = _gather(np.concatenate(values), starts[place], sizes[place])
-    last_word = np.concatenate([[0], np.cumsum(counts)])
-    bounds = np.concatenate([[0], np.cumsum(sizes[place])])[last_word]
-
-    raw_bounds = np.frombuffer(pieces.raw.buffers()[1], np.int64)[: len(pieces.raw) + 1]
-    lengths = np.diff(raw_bounds)[ids]
-    raw = _gather(np.frombuffer(pieces.raw.buffers()[2], np.uint8), raw_bounds[:-1][ids], lengths)
-    ends = np.concatenate([[0], np.cumsum(lengths)])[bounds]
-    exact = [raw[a:b].tobytes()[1:] == text.replace(SPACE, " ").encode() for text, a, b in zip(texts.to_pylist(), ends[:-1], ends[1:])]
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), exact
-
-
-def _put_together(pieces: Pieces, frequent: pa.RecordBatch):
+    bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+    own_words = words.dictionary.take(pa.array(distinct % max(len(known), 1))).cast(pa.string())
+    return _gather(np.concatenate(values), starts, sizes), bounds, pa.ListArray.from_arrays(pa.array(first, pa.int32()), own_words)
+
+
+def _number_words(pieces: Pieces, frequent: WordTable):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTable(*frequent.columns)
         for batch in batches:
-            sizes = np.asarray(batch.column("n_bytes"))
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+            for start, texts in text_slices(batch.column("text")):
+                numbers, bounds, own = _number_slice(pieces, frequent, texts)
+                packed = [_pack(numbers[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                digests = [_digest(text.replace(SPACE, " ").encode()) for text in texts.to_pylist()]
+                kept = batch.select(["row", "doc_id", "position"]).slice(start, len(texts))
+                columns = [*kept.columns, pa.array(np.diff(bounds)), pa.array(packed, pa.binary()), pa.array(digests, pa.binary()), own]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept.schema.names, "count", "packed", "digest", "words"])
+
+    return run
+
+
+def _fill_in(raw: pa.Array, known: pa.ListArray):
+    """Turn word numbers into pieces: ``known`` has those of frequent words and of single pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raw_bounds = np.frombuffer(raw.buffers()[1], np.int64)[: len(raw) + 1]
+        raw_bytes = np.frombuffer(raw.buffers()[2], np.uint8)
+        known_ids, known_sizes = np.asarray(known.flatten()), np.asarray(pc.list_value_length(known))
+        for batch in batches:
+            cuts = np.flatnonzero(np.diff(np.cumsum(np.asarray(batch.column("count"))) // NUMBERS)) + 1
             for start, end in zip([0, *cuts], [*cuts, len(batch)]):
                 rows = batch.slice(start, end - start)
-                packed = zip(rows.column("packed").to_pylist(), sizes[start:end].tolist())
-                texts = [pa.decompress(text, size, codec="zstd", asbytes=True).decode() if size else "" for text, size in packed]
-                encoded, exact = _encode_slice(pieces, known, pa.array(texts, pa.large_string()), rows.column("rare").flatten())
+                counts, own = np.asarray(rows.column("count")), rows.column("own")
+                numbers = np.concatenate([_unpack(*text) for text in zip(rows.column("packed").to_pylist(), counts.tolist())] or [np.zeros(0, np.int32)]).astype(np.int64)
+                before = np.cumsum(np.asarray(pc.list_value_length(own))) - np.asarray(pc.list_value_length(own))
+                numbers += np.where(numbers >= len(known), np.repeat(before, counts), 0)
+
+                own_ids = own.flatten()
+                sizes = np.concatenate([known_sizes, np.asarray(pc.list_value_length(own_ids))]).astype(np.int64)
+                starts = np.cumsum(sizes) - sizes
+                ids = _gather(np.concatenate([known_ids, np.asarray(own_ids.flatten())]), starts[numbers], sizes[numbers])
+                bounds = np.concatenate([[0], np.cumsum(sizes[numbers])])[np.concatenate([[0], np.cumsum(counts)])]
+
+                lengths = np.diff(raw_bounds)[ids]
+                text = _gather(raw_bytes, raw_bounds[:-1][ids], lengths)
+                ends = np.concatenate([[0], np.cumsum(lengths)])[bounds]
+                exact = [_digest(text[a:b].tobytes()[1:]) == digest for a, b, digest in zip(ends[:-1], ends[1:], rows.column("digest").to_pylist())]
+                encoded = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("position"), encoded, pa.array(exact, pa.bool_())], names=["doc_id", "position", "ids", "round_trip"])
 
     return run
 
 
+def frequent_words(texts: DataFrame, pieces: Pieces, parts: int) -> tuple[pa.Array, pa.ListArray]:
+    """The most frequent words of all texts and their piece ids, most frequent first."""
+    found = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").repartition(parts, "word")
+    counted = found.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.length("word") <= LONG_WORD)
+    top = counted.orderBy(F.desc("uses"), "word").limit(FREQUENT).repartition(parts, "word")
+    table = encode_words(top, pieces).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    words, ids = (table.column(name).combine_chunks() for name in ("word", "ids"))
+    return words.cast(pa.large_string()), ids.cast(pa.list_(pa.int32()))
+
+
 def encode_documents(documents: DataFrame, pieces: Pieces, position: Column | None = None) -> DataFrame:
     """Encode every whole text: ``doc_id, n_pieces, ids, round_trip``.
 
@@ -381,30 +403,32 @@ def encode_documents(documents: DataFrame, pieces: Pieces, position: Column | No
     pieces; ``round_trip`` says that decoding them gives the text again.
     Null and empty texts have no pieces. Documents without a doc_id are
     encoded too; rows that repeat a doc_id are encoded each. Other columns
-    are ignored; an empty table gives an empty result.
+    are ignored; an empty table gives an empty result. Rows are told apart by
+    their place in the table, so it must come from files or another source
+    that gives its rows in the same order when a lost task is run again.
     """
-    # Rows without a doc_id go by their text. Rows that share a name share their rare words, which does no harm.
     place = F.lit(None).cast("long") if position is None else position.cast("long")
-    texts = documents.select("doc_id", place.alias("position"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.select("doc_id", "position", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("name"), "text")
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), place.alias("position"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
     # A word has some 15 edges, so its lattice is sorted in smaller parts than other rows.
     parts = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").repartition(parts, "word")
-    counted = found.groupBy("word").agg(F.sum("uses").alias("uses"))
-    encoded = saved(encode_words(counted, pieces))
-    top = encoded.orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word", "ids").toArrow()
-    words, ids = [column.combine_chunks() for column in top.columns]
-    frequent = pa.RecordBatch.from_arrays([words.cast(pa.large_string()), ids], names=["word", "ids"])
-
-    rare = (
-        texts.select("name", "text").mapInArrow(_rare_words(pieces, frequent), "name long, word string")
-        .join(encoded.select("word", "ids"), "word")
-        .groupBy("name")
-        .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+    words, word_ids = frequent_words(texts, pieces, parts)
+    single = pa.ListArray.from_arrays(pa.array(range(len(pieces.names) + 1), pa.int32()), pa.array(range(len(pieces.names)), pa.int32()))
+
+    numbered = texts.mapInArrow(
+        _number_words(pieces, WordTable(words)),
+        "row long, doc_id long, position long, count long, packed binary, digest binary, words array<string>",
+    ).repartition(parts, "row")
+    # An empty word in front carries the text itself.
+    own = numbered.select("*", F.posexplode(F.concat(F.array(F.lit("")), "words")).alias("place", "word"))
+    text = F.when(F.col("place") == 0, F.struct("doc_id", "position", "count", "packed", "digest"))
+    encoded = encode_words(own.select("row", "place", "word", text.alias("text")), pieces)
+    together = encoded.groupBy("row").agg(F.first("text", True).alias("text"), F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("own"))
+    made = together.select("text.*", F.col("own.ids").alias("own")).mapInArrow(
+        _fill_in(pieces.raw, pa.concat_arrays([word_ids, single])), "doc_id long, position long, ids array<int>, round_trip boolean"
     )
-    packed = texts.mapInArrow(_pack, "doc_id long, position long, name long, n_bytes long, packed binary")
-    joined = packed.join(rare, "name", "left").select("doc_id", "position", "n_bytes", "packed", "rare")
-    made = joined.mapInArrow(_put_together(pieces, frequent), "doc_id long, position long, ids array<int>, round_trip boolean")
     return made.select("doc_id", *["position"] * (position is not None), F.size("ids").alias("n_pieces"), "ids", "round_trip")
 
 
