@@ -35,8 +35,9 @@ SPACE = "▁"
 # memory. They have at most LONG_WORD characters, which bounds the table.
 FREQUENT = 500_000
 
-# A task passes its word counts on when it holds so many.
-COUNTED = 300_000
+# A task adds up its word counts when it holds so many, and passes them on if
+# more than half of them are of different words.
+COUNTED = 1_000_000
 
 # Word numbers that are turned into pieces at a time.
 NUMBERS = 500_000
@@ -268,23 +269,23 @@ def _broken(words: pa.Array) -> np.ndarray:
 
 
 def _count_words(pieces: Pieces):
+    def added(counts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("uses", "sum")])
+        return sums.select(["word", "uses_sum"]).rename_columns(["word", "uses"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Table] = []
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            if waiting:
-                sums = pa.concat_tables(waiting).group_by("word", use_threads=False).aggregate([("uses", "sum")])
-                yield from sums.select(["word", "uses_sum"]).rename_columns(["word", "uses"]).to_batches()
-                waiting.clear()
-
         for batch in batches:
             for _, texts in text_slices(batch.column("text")):
                 words, _ = _split(pieces, texts)
                 uses = np.bincount(np.asarray(words.indices), minlength=len(words.dictionary))
                 waiting.append(pa.table({"word": words.dictionary.cast(pa.string()), "uses": uses}).filter(pa.array(_broken(words.dictionary))))
                 if sum(map(len, waiting)) > COUNTED:
-                    yield from counted()
-        yield from counted()
+                    waiting = [added(waiting)]
+                    if len(waiting[0]) > COUNTED // 2:
+                        yield from waiting.pop().to_batches()
+        if waiting:
+            yield from added(waiting).to_batches()
 
     return run
 
