@@ -387,7 +387,8 @@ def _fill_in(raw: pa.Array, known: pa.ListArray):
 def frequent_words(texts: DataFrame, pieces: Pieces, parts: int) -> tuple[pa.Array, pa.ListArray]:
     """The most frequent words of all texts and their piece ids, most frequent first."""
     found = texts.select("text").mapInArrow(_count_words(pieces), "word string, uses long").repartition(parts, "word")
-    counted = found.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.length("word") <= LONG_WORD)
+    # A table gains nothing from a word that is used once, and half of all words are.
+    counted = found.groupBy("word").agg(F.sum("uses").alias("uses")).where((F.length("word") <= LONG_WORD) & (F.col("uses") > 1))
     top = counted.orderBy(F.desc("uses"), "word").limit(FREQUENT).repartition(parts, "word")
     table = encode_words(top, pieces).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
     words, ids = (table.column(name).combine_chunks() for name in ("word", "ids"))
