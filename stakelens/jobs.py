@@ -20,7 +20,7 @@ from stakelens.operators.joins import network_prefixes
 from stakelens.operators.incremental import high_water_mark, index_batches
 from stakelens.operators.keys import has_rows
 from stakelens.operators.staking import distinct_validators
-from stakelens.plans import analytics, client_estimates, ingest, network
+from stakelens.plans import analytics, client_corrections, client_estimates, ingest, network
 from stakelens.plans import validators as validator_views
 from stakelens.plans import dashboards as dash
 from stakelens.session import job_as_of, use_utc
@@ -1018,6 +1018,12 @@ def infer_unseen_clients(spark: SparkSession, source_dir: str, store: TableStore
     return client_estimates.infer_unseen_clients(others[0], blocks, *others[1:])
 
 
+def corrected_block_clients(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every stored block with its guessed client and the one corrected by the validator's other blocks."""
+    run = JobRun(spark, source_dir, store)
+    return client_corrections.corrected_block_clients(run.table("block_guesses"))
+
+
 # Further client-diversity views ----------------------------------------------------
 
 
