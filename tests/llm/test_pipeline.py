@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from stakelens.llm.mixing import mix_sources
 from tests.llm.texts import documents, sentence
@@ -34,3 +36,21 @@ def test_the_order_of_the_mix_reaches_the_encoded_corpus(spark, tmp_path):
     for start in range(0, 1500, 300):
         stretch = Counter(source[i] for i in order[start : start + 300])
         assert len(stretch) == 4 and all(abs(n / 300 - share) < 0.03 for (_, share), n in stretch.items())
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_filter_and_mix_stages_take_odd_rows(spark, tmp_path, name, stage):
+    # The texts are made up for the test; the extra columns bear names that the stages use themselves.
+    text = "the river carries boats past the old mill while children watch from the bridge and wave at them"
+    rows = [(1, text), (1, text), (2, text), (3, None), (4, ""), (5, f"{text} again"), (None, text), (None, None), (6, text.replace("river", "canal"))]
+    schema = "doc_id long, text string, source string, lang string, kept boolean, place long, copies int"
+    made = [(key, body, "web", "en", False, 7, 3) for key, body in rows]
+    for folder, part in (("some", made), ("none", [])):
+        path = str(tmp_path / folder)
+        spark.createDataFrame(part, schema).write.parquet(path)
+        docs = spark.read.parquet(path)
+        result = stage(spark, docs, str(tmp_path))
+        assert result.columns == docs.columns
+        found = {tuple(r) for r in result.collect()}
+        assert found <= set(made)
+        assert bool(found) == bool(part)
