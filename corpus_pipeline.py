@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, source_dir) and works on all that the stage
 before kept; its result is written as Parquet and read again as the next
 stage's documents. All but the last return the columns of ``documents``.
+
+Null texts count as empty, and an empty table gives an empty result. Columns
+may have any names. Verdicts belong to a doc_id, so the filters keep rows without
+one; of rows with equal doc_id and text, the exact stage keeps one.
 """
 
 from __future__ import annotations
