@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,9 @@ SALTS = 32
 # ordinary in any group of texts however alike the rest of the group is.
 SPREADS = {"word_length": 0.6, "symbols": 0.05, "capitals": 0.05, "punctuation": 0.05, "repeats": 0.1, "line_repeats": 0.2}
 
+# Pairs of statistics, each once: products and precisions are the same both ways round.
+PAIRS = list(combinations_with_replacement(range(len(SPREADS)), 2))
+
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """Counts of a slice of texts; words are runs of anything but ASCII white space."""
@@ -91,26 +95,27 @@ def _shares() -> dict[str, Column]:
 
 def _distance(centre: str, precision: str) -> Column:
     """Squared Mahalanobis distance; short texts vary more, so their deviations count less."""
-    names = list(SPREADS)
-    off = [F.col(name) - F.col(centre)[i] for i, name in enumerate(names)]
-    total = sum(
-        (off[i] * off[j] * F.col(precision)[i * len(names) + j] for i in range(len(names)) for j in range(len(names))),
-        F.lit(0.0),
-    )
+    off = [F.col(name) - F.col(centre)[i] for i, name in enumerate(SPREADS)]
+    total = sum((off[i] * off[j] * F.col(precision)[k] for k, (i, j) in enumerate(PAIRS)), F.lit(0.0))
     return total * F.col("n_words") / (F.col("n_words") + 50)
 
 
 def _precisions(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn sums and sums of products of each group into its centre and inverse covariance."""
-    size = len(SPREADS)
+    """Turn sums and sums of products of each group into its centre and inverse covariance.
+
+    The latter is given by ``PAIRS``; a pair of two statistics stands for both its entries.
+    """
     floor = np.diag(np.square(list(SPREADS.values())))
+    rows, columns = np.array(PAIRS).T
     for frame in groups:
         centres, precisions = [], []
         for count, sums, products in zip(frame["count"], frame["sums"], frame["products"]):
             centre = np.asarray(sums) / count
-            spread = np.asarray(products).reshape(size, size) / count - np.outer(centre, centre)
+            spread = np.zeros_like(floor)
+            spread[rows, columns] = spread[columns, rows] = np.asarray(products) / count
+            inverse = np.linalg.inv(spread - np.outer(centre, centre) + floor)
             centres.append(centre.tolist())
-            precisions.append(np.linalg.inv(spread + floor).ravel().tolist())
+            precisions.append((inverse[rows, columns] * np.where(rows == columns, 1, 2)).tolist())
         yield pd.DataFrame({"group": frame["group"], "centre": centres, "precision": precisions})
 
 
@@ -128,20 +133,23 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
     over groups are gathered, so a group may have any number of rows.
     """
     names = list(SPREADS)
-    diagonal = [F.lit(1 / SPREADS[a] ** 2 if a == b else 0.0) for a in names for b in names]
+    diagonal = [F.lit(1 / SPREADS[names[i]] ** 2 if i == j else 0.0) for i, j in PAIRS]
     estimates = rows.groupBy("group").agg(
         F.array(*[F.percentile_approx(name, 0.5, 1000) for name in names]).alias("centre"),
         F.array(*diagonal).alias("precision"),
     )
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*names), F.lit(SALTS)).cast("int"))
+    distance = _distance("centre", "precision")
     for _ in range(steps):
-        measured = _with_group(salted, estimates).withColumn("distance", _distance("centre", "precision")).drop("centre", "precision")
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
-        nearest = _with_group(measured, limits).where("distance <= limit")
+        limits = _with_group(salted, estimates).groupBy("group").agg(
+            F.first("centre").alias("centre"), F.first("precision").alias("precision"),
+            F.percentile_approx(distance, share, 1000).alias("limit"),
+        )
+        nearest = _with_group(salted, limits).where(distance <= F.col("limit"))
         sums = nearest.groupBy("group").agg(
             F.count(F.lit(1)).alias("count"),
             F.array(*[F.sum(name) for name in names]).alias("sums"),
-            F.array(*[F.sum(F.col(a) * F.col(b)) for a in names for b in names]).alias("products"),
+            F.array(*[F.sum(F.col(names[i]) * F.col(names[j])) for i, j in PAIRS]).alias("products"),
         )
         estimates = saved(sums.mapInPandas(_precisions, "group string, centre array<double>, precision array<double>"))
     return estimates

@@ -138,14 +138,23 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def string_hashes(texts: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string of a column of large strings without nulls."""
+def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string of a column of large strings without nulls starts, and the end; and their bytes."""
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values(False, 0)[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    return range_hashes(sums, offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
+    return offsets - offsets[0], data
+
+
+def string_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string of a column of large strings without nulls."""
+    hashes = [np.zeros(0, np.uint64)]
+    for _, part in text_slices(texts):  # the running sums take many times the memory of the strings
+        bounds, data = string_bytes(part)
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_byte_values(False, 0)[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
+        hashes.append(range_hashes(sums, bounds[:-1], bounds[1:]))
+    return np.concatenate(hashes)
 
 
 def word_hashes(words: Words, lower: bool = False, seed: int = 0) -> np.ndarray:

@@ -6,6 +6,7 @@ import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from stakelens.llm import (
     substring_dedup,
     token_counts,
     transcripts,
+    words,
 )
 from tests.conftest import data_dir
 from tests.llm.texts import SCHEMA, WORD, documents, odd_texts, sentence
@@ -155,6 +157,24 @@ def test_unbroken_text_and_rows_without_an_id(spark):
         assert pieces.merge(word) == model.encode(text)
 
 
+def test_hashing_many_strings_keeps_little_memory(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {})
+    strings = pa.array([f"string {k}" for k in range(400_000)], pa.large_string())
+    hashes = words.string_hashes(strings)
+    assert len(set(hashes.tolist())) == len(strings)
+    assert all(words.string_hashes(strings.slice(k, 1))[0] == hashes[k] for k in range(0, len(strings), 9999))
+    assert max(map(len, words._powers.values())) <= words.SLICE_BYTES + 1
+
+
+def test_each_estimate_joins_the_rows_twice(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality_rules, "saved", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or rows)
+    shares = ", ".join(f"id / 100 as {name}" for name in quality_rules.SPREADS)
+    rows = spark.range(100).selectExpr("'a' as group", "id as n_words", *shares.split(", "))
+    assert len(quality_rules.robust_estimates(rows, steps=1).collect()) == 1
+    assert [plan.count("Join Inner") for plan in plans] == [2]
+
+
 def test_quality_counts(odd_documents):
     rows = known(quality_rules.quality_verdicts(odd_documents).collect())
     assert (rows[14].n_words, rows[14].n_repeat_words, rows[14].base_failed, rows[14].kept) == (300, 300, True, False)
