@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelens.llm.words import SLICE_BYTES, string_hashes, text_slices
+from stakelens.llm.words import SLICE_BYTES, string_bytes, string_hashes, text_slices
 
 SPACE = "▁"
 
@@ -94,11 +94,9 @@ class Pieces:
         return cls(names, [model.get_score(i) for i in ids], first, special, pairs, word_pattern(pairs), pa.array(raw, pa.large_binary()))
 
     def words(self, text: str) -> list[str]:
-        """The words of a text as the model sees it: a space is put in front, and spaces are marked."""
-        if not text:
-            return []
-        words = self.split.findall(SPACE + text.replace(" ", SPACE))
-        if max(map(len, words)) <= LONG_WORD:
+        """The words of a text in which spaces are marked."""
+        words = self.split.findall(text)
+        if max(map(len, words), default=0) <= LONG_WORD:
             return words
         return [part for word in words for part in (self._parts(word) if len(word) > LONG_WORD else [word])]
 
@@ -256,11 +254,45 @@ class WordTable:
         return np.where(np.asarray(pc.equal(self.words.take(pa.array(places)), words)), places, -1)
 
 
+def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Stretches of a slice of texts that no word leaves, and how many each text has.
+
+    A text is taken as the model sees it, with a space in front. A stretch
+    begins with a new line or with the spaces that follow another character.
+    """
+    one, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    spaced = pc.binary_join_element_wise(one, pc.replace_substring(texts, SPACE, " "), none)
+    bounds, data = string_bytes(pc.if_else(pc.equal(texts, none), none, spaced))
+    space = data == 32
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = (space[1:] & ~space[:-1]) | (data[1:] == 10)
+    begins[bounds] = True
+    cuts = np.flatnonzero(begins)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return stretches.dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
+
+
 def _split(pieces: Pieces, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of a slice of texts, one after the other, and how many each text has."""
-    words = [pieces.words(text) for text in texts.to_pylist()]
-    flat = pa.array([word for text in words for word in text], pa.large_string())
-    return flat.dictionary_encode(), np.array([len(text) for text in words], np.int64)
+    """The words of a slice of texts, one after the other, and how many each text has.
+
+    Most stretches come again and again, so each is split only once.
+    """
+    stretches, counts = _stretches(texts)
+    distinct, which = stretches.dictionary, np.asarray(stretches.indices)
+    # A new line keeps spaces at the end of a stretch apart from those of the next.
+    mark = pc.if_else(pc.ends_with(distinct, " "), pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string()))
+    marked = pc.binary_join_element_wise(distinct, mark, pa.scalar("", pa.large_string()))
+    words = pa.array(pieces.words(string_bytes(marked)[1].tobytes().decode().replace(" ", SPACE)), pa.large_string())
+    ends = np.cumsum(np.asarray(pc.utf8_length(marked)))
+    starts = ends - np.asarray(pc.utf8_length(marked))
+    word_ends = np.cumsum(np.asarray(pc.utf8_length(words)))
+    first = np.searchsorted(word_ends, starts, side="right")
+    sizes = np.searchsorted(word_ends, starts + np.asarray(pc.utf8_length(distinct)), side="right") - first
+
+    flat = words.dictionary_encode()
+    places = _gather(np.asarray(flat.indices), first[which], sizes[which])
+    before = np.concatenate([[0], np.cumsum(sizes[which])])[np.concatenate([[0], np.cumsum(counts)])]
+    return pa.DictionaryArray.from_arrays(pa.array(places, pa.int32()), flat.dictionary), np.diff(before)
 
 
 def _broken(words: pa.Array) -> np.ndarray:
@@ -344,7 +376,7 @@ def _number_words(pieces: Pieces, frequent: WordTable):
             for start, texts in text_slices(batch.column("text")):
                 numbers, bounds, own = _number_slice(pieces, frequent, texts)
                 packed = [_pack(numbers[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                digests = [_digest(text.replace(SPACE, " ").encode()) for text in texts.to_pylist()]
+                digests = [_digest(text) for text in pc.replace_substring(texts, SPACE, " ").cast(pa.large_binary()).to_pylist()]
                 kept = batch.select(["row", "doc_id", "position"]).slice(start, len(texts))
                 columns = [*kept.columns, pa.array(np.diff(bounds)), pa.array(packed, pa.binary()), pa.array(digests, pa.binary()), own]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept.schema.names, "count", "packed", "digest", "words"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -157,6 +158,23 @@ def test_unbroken_text_and_rows_without_an_id(spark):
         assert pieces.merge(word) == model.encode(text)
 
 
+def test_stretches_that_repeat_are_split_once():
+    pieces = sentencepiece_lattice.Pieces.load(tokenizer_file("piece_bpe_32k.model"))
+    taken = []
+
+    class Split:
+        def findall(self, text: str) -> list[str]:
+            taken.append(len(text))
+            return pieces.split.findall(text)
+
+    texts = [f"{sentence(k % 3, 40)}  \n\n  a▁b ▁ c\td {'-' * 60}\n" for k in range(600)] + ["", " ", "\n", "  \n", "▁"]
+    found, counts = sentencepiece_lattice._split(replace(pieces, split=Split()), pa.array(texts, pa.large_string()))
+    whole = [pieces.words("▁" + text.replace(" ", "▁")) if text else [] for text in texts]
+    assert found.dictionary_decode().to_pylist() == [word for text in whole for word in text]
+    assert counts.tolist() == [len(text) for text in whole]
+    assert 50 * sum(taken) < sum(map(len, texts))
+
+
 def test_hashing_many_strings_keeps_little_memory(monkeypatch):
     monkeypatch.setattr(words, "_powers", {})
     strings = pa.array([f"string {k}" for k in range(400_000)], pa.large_string())
